@@ -63,7 +63,7 @@ def syn_flood_alerts(packets: DataFrame, count: int = 10, seconds: float = 2.0,
                       F.lit(action).alias("action"), *keep)
 
 
-def content_alerts(packets: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def content_alerts(packets: DataFrame, rules: DataFrame, keep: tuple[str, ...] = (), dedup: bool = True) -> DataFrame:
     """One alert per (packet, content rule) whose signature is a literal substring of the payload.
 
     Protocol must be equal, the rule's port equal or NULL, and ``nocase``
@@ -79,7 +79,7 @@ def content_alerts(packets: DataFrame, rules: DataFrame, keep: tuple[str, ...] =
     cond = ((p["protocol"] == r["_r_protocol"]) & (r["_r_port"].isNull() | (p["dst_port"] == r["_r_port"]))
             & match)
     alerts = p.join(r, cond, "inner").select("packet_id", "ts", "src_ip", "sid", "action", *keep)
-    return alerts.dropDuplicates(["packet_id", "sid"])
+    return alerts.dropDuplicates(["packet_id", "sid"]) if dedup else alerts
 
 
 def all_alerts(syn_alerts: DataFrame, content: DataFrame) -> DataFrame:

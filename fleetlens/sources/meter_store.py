@@ -42,23 +42,18 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_meter_store(samples: DataFrame, root: str) -> None:
-    """Write every sample once into the hour folder of its own counter_name and timestamp.
-
-    Rewriting data for an hour replaces that hour's folder only. The list of
-    (meter, hour) folders is gathered with one aggregation; it grows with
-    the time span and the number of meters, not with the row count.
-    """
-    spark = samples.sparkSession
+def _with_folders(samples: DataFrame) -> DataFrame:
     rows = conform(samples, METER_SAMPLES, "meter_samples").where(F.col("timestamp").isNotNull())
     ts = F.col("timestamp")
-    parts = rows.select(
+    return rows.select(
         "*", F.col("counter_name").alias("_meter"), F.date_format(ts, "yyyy").alias("_yyyy"),
         F.date_format(ts, "MM").alias("_mm"), F.date_format(ts, "dd").alias("_dd"),
         F.date_format(ts, "HH").alias("_hh"))
-    folders = parts.select(*_PARTS).distinct().collect()
-    if not folders:
-        return
+
+
+def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool) -> None:
+    """Insert rows into their hour folders through a session table with one partition per folder."""
+    spark = parts.sparkSession
     table = f"fleetlens_meter_store_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in METER_SAMPLES.fields)
     spark.sql(f"CREATE TABLE {table} ({columns}, {', '.join(p + ' string' for p in _PARTS)}) "
@@ -72,12 +67,49 @@ def write_meter_store(samples: DataFrame, root: str) -> None:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i:i + 500]))
         (parts.select(*[f.name for f in METER_SAMPLES.fields], *_PARTS)
          .repartition(*_PARTS)
-         .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+         .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=overwrite))
     finally:
         # The table is external: dropping it forgets the catalog entry and keeps the files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def write_meter_store(samples: DataFrame, root: str) -> None:
+    """Write every sample once into the hour folder of its own counter_name and timestamp.
+
+    Rewriting data for an hour replaces that hour's folder only. The list of
+    (meter, hour) folders is gathered with one aggregation; it grows with
+    the time span and the number of meters, not with the row count.
+    """
+    parts = _with_folders(samples)
+    folders = parts.select(*_PARTS).distinct().collect()
+    if folders:
+        _insert(parts, folders, root, overwrite=True)
+
+
+def insert_new_messages(samples: DataFrame, root: str) -> None:
+    """Append the samples whose message_id is not yet stored in the hour folders they belong to.
+
+    Copies of a message share its meter and sample time, hence its folder,
+    so only those folders are read for the check. Inserting the same rows
+    twice leaves the store unchanged.
+    """
+    spark = samples.sparkSession
+    parts = _with_folders(samples).dropDuplicates(["message_id"]).persist()
+    try:
+        folders = parts.select(*_PARTS).distinct().collect()
+        if not folders:
+            return
+        present = [hour_folder(root, *[f[p] for p in _PARTS]) for f in folders]
+        present = [p for p in present if path_exists(spark, p)]
+        fresh = parts
+        if present:
+            stored = spark.read.schema(METER_SAMPLES).parquet(*present).select("message_id")
+            fresh = parts.join(stored, "message_id", "left_anti")
+        _insert(fresh, folders, root, overwrite=False)
+    finally:
+        parts.unpersist()
+
+
 def day_paths(spark: SparkSession, root: str, meter: str, start: dt.datetime, end: dt.datetime,
               skip_missing: bool = True) -> list[str]:
     """One glob per calendar day of [start, end] that has a folder, without repeats."""
