@@ -57,7 +57,8 @@ def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool) -> None
     table = f"fleetlens_meter_store_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in METER_SAMPLES.fields)
     spark.sql(f"CREATE TABLE {table} ({columns}, {', '.join(p + ' string' for p in _PARTS)}) "
-              f"USING parquet PARTITIONED BY ({', '.join(_PARTS)}) LOCATION {_sql_text(root)}")
+              f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+              f"PARTITIONED BY ({', '.join(_PARTS)}) LOCATION {_sql_text(root)}")
     try:
         specs = []
         for f in folders:
@@ -67,7 +68,7 @@ def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool) -> None
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i:i + 500]))
         (parts.select(*[f.name for f in METER_SAMPLES.fields], *_PARTS)
          .repartition(*_PARTS)
-         .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=overwrite))
+         .write.insertInto(table, overwrite=overwrite))
     finally:
         # The table is external: dropping it forgets the catalog entry and keeps the files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
