@@ -27,8 +27,13 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
+        if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        # One DataFrame per table: the footer is read and checked once, and
+        # repeated uses of a table share one relation in the plan.
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
