@@ -90,12 +90,53 @@ def neighborhood_vertices(members: DataFrame, vertices: DataFrame) -> DataFrame:
     return members.join(vertices, "id", "inner").select("target_vm", "id", *VERTEX_ATTRS)
 
 
-def neighborhood_links(members: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges whose two ends are both attributed members of the target's neighbourhood (an induced subgraph)."""
-    kept = members.join(vertices.select("id"), "id", "left_semi").select("target_vm", "id")
-    by_src = kept.withColumnRenamed("id", "src").join(edges.select("src", "dst", "bandwidth"), "src", "inner")
-    links = by_src.join(kept.withColumnRenamed("id", "dst"), ["target_vm", "dst"], "left_semi")
-    return links.select("target_vm", F.col("src").alias("source"), F.col("dst").alias("target"), "bandwidth")
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Distinct undirected adjacency (a, b), a != b."""
+    e = edges.where(F.col("src") != F.col("dst"))
+    return (e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+            .unionByName(e.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct())
+
+
+def _links_of_targets(e: DataFrame, targets: DataFrame, adj: DataFrame) -> DataFrame:
+    """(target_vm, source, target, bandwidth) for attributed edges ``e`` and targets (target_vm, _tid)."""
+    out = ["target_vm", F.col("src").alias("source"), F.col("dst").alias("target"), "bandwidth"]
+    # Edges touching the target (its self-loop once).
+    by_src = e.join(targets, e["src"] == targets["_tid"]).select(*out)
+    by_dst = e.where(F.col("src") != F.col("dst")).join(targets, e["dst"] == targets["_tid"]).select(*out)
+    # A neighbour's self-loop: every target adjacent to it.
+    loops = (e.where(F.col("src") == F.col("dst")).join(adj, e["src"] == adj["a"])
+             .join(targets, F.col("b") == targets["_tid"]).select(*out))
+    # Triangles: expand from the end of lower degree, keep targets adjacent to the other end too.
+    deg = adj.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
+    pairs = (e.where(F.col("src") != F.col("dst"))
+             .join(deg.select(F.col("a").alias("src"), F.col("deg").alias("_ds")), "src")
+             .join(deg.select(F.col("a").alias("dst"), F.col("deg").alias("_dd")), "dst"))
+    low_first = F.col("_ds") <= F.col("_dd")
+    pairs = pairs.select("src", "dst", "bandwidth",
+                         F.when(low_first, F.col("src")).otherwise(F.col("dst")).alias("_pivot"),
+                         F.when(low_first, F.col("dst")).otherwise(F.col("src")).alias("_other"))
+    cand = (pairs.join(adj.select(F.col("a").alias("_pivot"), F.col("b").alias("_t")), "_pivot")
+            .where(F.col("_t") != F.col("_other")))
+    cand = cand.join(adj.select(F.col("a").alias("_other"), F.col("b").alias("_t")), ["_other", "_t"], "left_semi")
+    tri = cand.join(targets, cand["_t"] == targets["_tid"]).select(*out)
+    return by_src.unionByName(by_dst).unionByName(loops).unionByName(tri)
+
+
+def neighborhood_links(targets: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per resolved target (target_vm, target_id): every edge whose two ends are attributed members of
+    its neighbourhood (the target and its one-hop neighbours), i.e. the induced subgraph.
+
+    An edge belongs to target t when it touches t, or when t is a common
+    neighbour of both ends (a triangle, or a neighbour's self-loop).
+    Triangles are listed from the end of lower degree and checked against
+    the other end's neighbours, so a hub never pairs up its whole
+    neighbour list.
+    """
+    attributed = vertices.select("id")
+    e = (edges.select("src", "dst", "bandwidth")
+         .join(attributed.withColumnRenamed("id", "src"), "src", "left_semi")
+         .join(attributed.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    return _links_of_targets(e, targets.select("target_vm", F.col("target_id").alias("_tid")), _neighbours(edges))
 
 
 def node_link_documents(targets: DataFrame, nvertices: DataFrame, nlinks: DataFrame) -> DataFrame:
@@ -126,4 +167,4 @@ def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, v
     resolved = known_targets(targets, vm_ids)
     members = neighborhood_members(edges, resolved)
     return node_link_documents(resolved, neighborhood_vertices(members, vertices),
-                               neighborhood_links(members, vertices, edges))
+                               neighborhood_links(resolved, vertices, edges))

@@ -159,10 +159,13 @@ def validate_samples(samples: DataFrame) -> DataFrame:
     return samples.withColumn("problem", problem)
 
 
-def _ordered_pairs(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row with its predecessor in (timestamp, message_id) order per key, bucketed by day."""
-    return with_previous(rows, keys, ["timestamp", "message_id"], ["counter_volume"],
-                         floor_to("timestamp", "1 day"))
+# Time bucket of the per-key ordering: one task handles one key's samples of one bucket.
+ORDER_BUCKET = "15 minutes"
+
+
+def _ordered_pairs(rows: DataFrame, keys: list[str], bucket: str = ORDER_BUCKET) -> DataFrame:
+    """Each row with its predecessor in (timestamp, message_id) order per key."""
+    return with_previous(rows, keys, ["timestamp", "message_id"], ["counter_volume"], floor_to("timestamp", bucket))
 
 
 def cumulative_rates(samples: DataFrame) -> DataFrame:

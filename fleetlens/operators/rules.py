@@ -206,17 +206,18 @@ def distinct_sources_per_host(packets: DataFrame, rsd: float = 0.01) -> DataFram
                  F.count_distinct("packet_id").alias("packet_count")))
 
 
-def flood_episodes(syn_alerts: DataFrame, gap: dt.timedelta = dt.timedelta(seconds=60)) -> DataFrame:
+def flood_episodes(syn_alerts: DataFrame, gap: dt.timedelta = dt.timedelta(seconds=60),
+                   bucket: str = "1 minute") -> DataFrame:
     """Group each source's alerts into episodes separated by more than ``gap`` of quiet.
 
     Each alert learns its predecessor and its position within the source
-    from hour buckets (see ``with_sequence``); episode starts are then few
+    from time buckets (see ``with_sequence``); episode starts are then few
     enough to be ordered per source, and an episode ends just before the
     next one starts.
     """
     gap_us = int(gap.total_seconds() * 1_000_000)
     seq = with_sequence(syn_alerts.select("src_ip", "ts", "packet_id"), ["src_ip"], ["ts", "packet_id"], [],
-                        floor_to("ts", "1 hour"))
+                        floor_to("ts", bucket))
     is_start = F.col("prev_ts").isNull() | (F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts")) > gap_us)
     starts = seq.where(is_start).select("src_ip", "ts", "seq", "prev_ts")
     totals = syn_alerts.groupBy("src_ip").agg(F.max("ts").alias("_last_ts"), F.count(F.lit(1)).alias("_total"))

@@ -108,9 +108,7 @@ def neighborhood_links(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
                        targets: DataFrame | None = None) -> DataFrame:
     """Edges between attributed members of each target's neighbourhood."""
     t = Tables(spark, root)
-    edges = _edges(t, as_of)
-    members = graph.neighborhood_members(edges, _resolved(t, targets))
-    return graph.neighborhood_links(members, _vertices(t, as_of), edges)
+    return graph.neighborhood_links(_resolved(t, targets), _vertices(t, as_of), _edges(t, as_of))
 
 
 def connection_graph_documents(spark: SparkSession, root: str, targets: DataFrame,
