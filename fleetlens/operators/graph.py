@@ -18,11 +18,23 @@ from pyspark.sql import functions as F
 from fleetlens.functions.timeutil import TimeLike, trailing_bounds
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.operators.meters import CPU_METER, meter_average
+from fleetlens.session import shared_dir
 
 TWO_HOURS = dt.timedelta(hours=2)
 VERTEX_ATTRS = ["resource_id", "cpu_utilization", "project", "user_name", "hostname"]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small, reused intermediate (edges, vertices) once to the checkpoint folder.
+
+    The graph jobs read the edge and vertex sets many times; computing them
+    once keeps each later plan small and the flow aggregation from running
+    again in every branch, and a lost executor does not recompute them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def attach_vm_info(averages: DataFrame, vm_info: DataFrame) -> DataFrame:
     """Inner join of per-VM averages with the de-duplicated inventory (exact ids)."""
     return averages.join(vm_info_dedup(vm_info), "resource_id", "inner")
@@ -162,8 +174,8 @@ def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, v
                      vm_macs: DataFrame, targets: DataFrame, as_of: TimeLike) -> DataFrame:
     """One-hop traffic graph document of every requested VM that has an id."""
     from fleetlens.operators.traffic import vm_edges
-    edges = vm_edges(flows, vm_macs, vm_ids, as_of)
-    vertices = vm_vertices(samples, vm_info, vm_ids, as_of)
+    edges = materialize(vm_edges(flows, vm_macs, vm_ids, as_of))
+    vertices = materialize(vm_vertices(samples, vm_info, vm_ids, as_of))
     resolved = known_targets(targets, vm_ids)
     members = neighborhood_members(edges, resolved)
     return node_link_documents(resolved, neighborhood_vertices(members, vertices),

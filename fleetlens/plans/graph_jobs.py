@@ -24,6 +24,15 @@ def _vertices(t: Tables, as_of: TimeLike) -> DataFrame:
     return graph.vm_vertices(t.meter_samples, t.vm_info, t.vm_ids, as_of)
 
 
+def _shared_edges(t: Tables, as_of: TimeLike) -> DataFrame:
+    """Edges computed once for jobs that read them several times."""
+    return graph.materialize(_edges(t, as_of))
+
+
+def _shared_vertices(t: Tables, as_of: TimeLike) -> DataFrame:
+    return graph.materialize(_vertices(t, as_of))
+
+
 def all_vm_targets(t: Tables) -> DataFrame:
     """Every distinct resource_id of the id map, as targets."""
     return t.vm_ids.select("resource_id").distinct()
@@ -68,7 +77,7 @@ def vm_vertices(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> Data
 def graph_vertex_set(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> DataFrame:
     """All graph vertices including unattributed edge ends."""
     t = Tables(spark, root)
-    return graph.vertex_set(_vertices(t, as_of), _edges(t, as_of))
+    return graph.vertex_set(_shared_vertices(t, as_of), _shared_edges(t, as_of))
 
 
 def resolve_targets(spark: SparkSession, root: str, targets: DataFrame | None = None,
@@ -100,15 +109,15 @@ def neighborhood_vertices(spark: SparkSession, root: str, as_of: TimeLike = AS_O
                           targets: DataFrame | None = None) -> DataFrame:
     """Attributed members of each target's neighbourhood."""
     t = Tables(spark, root)
-    members = graph.neighborhood_members(_edges(t, as_of), _resolved(t, targets))
-    return graph.neighborhood_vertices(members, _vertices(t, as_of))
+    members = graph.neighborhood_members(_shared_edges(t, as_of), _resolved(t, targets))
+    return graph.neighborhood_vertices(members, _shared_vertices(t, as_of))
 
 
 def neighborhood_links(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
                        targets: DataFrame | None = None) -> DataFrame:
     """Edges between attributed members of each target's neighbourhood."""
     t = Tables(spark, root)
-    return graph.neighborhood_links(_resolved(t, targets), _vertices(t, as_of), _edges(t, as_of))
+    return graph.neighborhood_links(_resolved(t, targets), _shared_vertices(t, as_of), _shared_edges(t, as_of))
 
 
 def connection_graph_documents(spark: SparkSession, root: str, targets: DataFrame,
@@ -182,7 +191,7 @@ def k_hop_neighborhood(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
     """Vertices within k undirected hops of the target (default: the busiest VM)."""
     t = Tables(spark, root)
     wanted = targets if targets is not None else busiest_vm_target(t)
-    return k_hop(_edges(t, as_of), graph.known_targets(wanted, t.vm_ids), k)
+    return k_hop(_shared_edges(t, as_of), graph.known_targets(wanted, t.vm_ids), k)
 
 
 def traffic_components(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> DataFrame:
