@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.timeutil import TimeLike, trailing_bounds
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.operators.meters import CPU_METER, meter_average
-from fleetlens.session import shared_dir
+from fleetlens.session import checkpoint
 
 TWO_HOURS = dt.timedelta(hours=2)
 VERTEX_ATTRS = ["resource_id", "cpu_utilization", "project", "user_name", "hostname"]
@@ -31,8 +31,7 @@ def materialize(df: DataFrame) -> DataFrame:
     once keeps each later plan small and the flow aggregation from running
     again in every branch, and a lost executor does not recompute them.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def attach_vm_info(averages: DataFrame, vm_info: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import shared_dir
+from fleetlens.session import checkpoint
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -22,8 +22,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def k_hop(edges: DataFrame, targets: DataFrame, k: int) -> DataFrame:
@@ -48,7 +47,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(id, component_id, component_size): component_id is the least id in the component.
 
     Min-label propagation with pointer jumping (a label also takes its own
-    label's label), which shortens long chains; stops when no label changes.
+    label's label), which shortens long chains. Each round is written once
+    with a per-vertex "changed" flag, so the stop test only scans that
+    round's checkpoint.
     """
     adj = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     adj = _cut(adj.unionByName(adj.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
@@ -57,12 +58,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         from_neighbours = adj.join(labels, adj["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
         jumped = labels.alias("l").join(labels.alias("m"), F.col("l.label") == F.col("m.id")) \
                        .select(F.col("l.id").alias("id"), F.col("m.label").alias("label"))
-        new = (labels.unionByName(from_neighbours).unionByName(jumped)
-               .groupBy("id").agg(F.min("label").alias("label")))
-        new = _cut(new)
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+        best = (labels.unionByName(from_neighbours).unionByName(jumped)
+                .groupBy("id").agg(F.min("label").alias("label")))
+        new = _cut(best.join(labels.withColumnRenamed("label", "_old"), "id")
+                   .select("id", "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        labels = new.select("id", "label")
+        if new.where("_changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component_id"), "component_size")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import inventory
-from fleetlens.session import shared_dir, work_path
+from fleetlens.session import checkpoint, work_path
 from fleetlens.sources import sinks
 from fleetlens.sources.inventory import read_inventory
 from fleetlens.sources.tables import Tables
@@ -49,8 +49,7 @@ def merge_into(spark: SparkSession, table_path: str, source: DataFrame) -> DataF
     The merged rows are checkpointed first, so the overwrite never reads the
     files it is replacing.
     """
-    shared_dir(spark)
     current = spark.read.parquet(table_path)
-    merged = inventory.merge_attributes(current, source).checkpoint(eager=True)
+    merged = checkpoint(inventory.merge_attributes(current, source))
     sinks.write_table(merged, table_path)
     return spark.read.parquet(table_path)

@@ -74,3 +74,17 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def checkpoint(df):
+    """Reliable checkpoint in the shared folder, computing the plan only once.
+
+    A reliable checkpoint writes its files in a second pass; persisting the
+    rows first lets that pass read them back instead of recomputing the plan.
+    """
+    shared_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
