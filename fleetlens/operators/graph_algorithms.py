@@ -43,30 +43,61 @@ def k_hop(edges: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     return visited.select("target_vm", "id", F.col("hops").cast("int"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the least vertex of u's closed neighbourhood."""
+    both = _both_ways(pairs)
+    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    out = both.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return out.where(F.col("a") != F.col("b")).distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the least of them."""
+    low = _both_ways(pairs).where(F.col("b") < F.col("a"))
+    m = low.groupBy("a").agg(F.min("b").alias("m"))
+    spokes = low.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    centre = m.select("a", F.col("m").alias("b"))
+    out = spokes.unionByName(centre)
+    return out.where(F.col("a") != F.col("b")).distinct()
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """(count, sum of 64-bit hashes) of a set of pairs: equal sets give equal fingerprints."""
+    row = pairs.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).collect()[0]
+    return row["n"], row["h"]
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(id, component_id, component_size): component_id is the least id in the component.
 
-    Min-label propagation with pointer jumping (a label also takes its own
-    label's label), which shortens long chains. Each round is written once
-    with a per-vertex "changed" flag, so the stop test only scans that
-    round's checkpoint.
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) turn each component into a
+    star around its least vertex in O(log^2 n) rounds, whatever the
+    diameter. Each step is an aggregation and a join over the edge list;
+    every round is checkpointed, and the loop stops when the edge set no
+    longer changes (compared by count and a sum of 64-bit hashes).
     """
-    adj = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    adj = _cut(adj.unionByName(adj.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = _cut(adj.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    pairs = _cut(edges.where(F.col("src") != F.col("dst"))
+                 .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    seen = _fingerprint(pairs)
     for _ in range(max_rounds):
-        from_neighbours = adj.join(labels, adj["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
-        jumped = labels.alias("l").join(labels.alias("m"), F.col("l.label") == F.col("m.id")) \
-                       .select(F.col("l.id").alias("id"), F.col("m.label").alias("label"))
-        best = (labels.unionByName(from_neighbours).unionByName(jumped)
-                .groupBy("id").agg(F.min("label").alias("label")))
-        new = _cut(best.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .select("id", "label", (F.col("label") != F.col("_old")).alias("_changed")))
-        labels = new.select("id", "label")
-        if new.where("_changed").limit(1).count() == 0:
+        pairs = _cut(_small_star(_large_star(pairs)))
+        current = _fingerprint(pairs)
+        if current == seen:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component_id"), "component_size")
+        seen = current
+    # A star: every non-centre vertex has one edge to its centre, the least vertex of the component.
+    centre = pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component_id"))
+    labels = ends.join(centre, "id", "left").select(
+        "id", F.coalesce("component_id", F.col("id")).alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,

@@ -66,8 +66,10 @@ def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool) -> None
             specs.append(f"PARTITION ({spec}) LOCATION {_sql_text(hour_folder(root, *[f[p] for p in _PARTS]))}")
         for i in range(0, len(specs), 500):
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i:i + 500]))
+        # Rebalance by folder: rows of one folder meet in few tasks, and adaptive
+        # execution splits a folder that holds a large share of the data.
         (parts.select(*[f.name for f in METER_SAMPLES.fields], *_PARTS)
-         .repartition(*_PARTS)
+         .hint("rebalance", *_PARTS)
          .write.insertInto(table, overwrite=overwrite))
     finally:
         # The table is external: dropping it forgets the catalog entry and keeps the files.

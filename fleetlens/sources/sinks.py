@@ -14,7 +14,7 @@ def write_per_key_text(df: DataFrame, key: str, value: str, path: str) -> None:
     ``df`` are replaced, and a key without rows gets no folder.
     """
     (df.select(F.col(value).cast("string").alias("value"), F.col(key))
-     .repartition(key)
+     .hint("rebalance", key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).text(path))
 
