@@ -116,25 +116,57 @@ def host_allow_rules(host_groups: DataFrame, group_rules: DataFrame) -> DataFram
     return out.select("host_ip", F.size("rules").cast("int").alias("rule_count"), "rules")
 
 
-def _rules_with_networks(host_rules: DataFrame) -> DataFrame:
-    """Host rule lists with each CIDR parsed once into its first and last address value."""
-    parsed = F.transform("rules", lambda r: F.struct(
-        r["protocol"].alias("protocol"), r["port_min"].alias("port_min"), r["port_max"].alias("port_max"),
-        r["remote_cidr"].alias("remote_cidr"), cidr_bounds(r["remote_cidr"])[0].alias("first"),
-        cidr_bounds(r["remote_cidr"])[1].alias("last")))
-    return host_rules.select(F.col("host_ip").alias("_host"), parsed.alias("_rules"))
-
-
 def audit_status(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame,
                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per packet row: 'unbound' (no group on the destination), 'allowed' (a rule matches) or 'unmatched'.
+    """One row per packet_id: 'unbound' (no group on the destination), 'allowed' (a rule of one of
+    its groups matches) or 'unmatched'; also src_ip, protocol, dst_port and ``keep``.
 
-    The host rule lists are small and fixed, so they are broadcast after a
-    size check and evaluated with ``exists`` inside generated code.
+    The host and rule tables are small and fixed, so both are broadcast after
+    a size check and matched with hash joins on (destination, protocol) plus
+    range conditions on port and source address. The aggregation by
+    packet_id both removes copies and folds several matching rules into one.
     """
-    hosts = broadcast_if_small(_rules_with_networks(host_allow_rules(host_groups, group_rules)))
+    hosts = broadcast_if_small(host_groups.select(F.col("host_ip").alias("_host")).distinct())
+    first, last = cidr_bounds(F.col("remote_cidr"))
+    rules_by_host = broadcast_if_small(
+        host_groups.select("host_ip", "group_name").dropDuplicates()
+        .join(group_rules.select(*RULE_FIELDS).dropDuplicates(), "group_name", "inner")
+        .select(F.col("host_ip").alias("_r_host"), F.col("protocol").alias("_r_protocol"),
+                F.col("port_min").alias("_r_min"), F.col("port_max").alias("_r_max"),
+                F.col("remote_cidr").alias("_r_cidr"), first.alias("_r_first"), last.alias("_r_last")))
     p = packets.select("packet_id", "dst_ip", "src_ip", "protocol", "dst_port", *keep) \
                .withColumn("_src", ipv4_to_long("src_ip"))
+    known = p.join(hosts, p["dst_ip"] == hosts["_host"], "left")
+    r = rules_by_host
+    any_port = r["_r_min"].isNull() & r["_r_max"].isNull()
+    port_ok = any_port | (F.col("dst_port").isNotNull() & (r["_r_min"] <= F.col("dst_port"))
+                          & (F.col("dst_port") <= r["_r_max"]))
+    cidr_ok = r["_r_cidr"].isNull() | in_range(F.col("_src"), r["_r_first"], r["_r_last"])
+    cond = (known["dst_ip"] == r["_r_host"]) & (known["protocol"] == r["_r_protocol"]) & port_ok & cidr_ok
+    matched = known.join(r, cond, "left")
+    per_packet = matched.groupBy("packet_id").agg(
+        F.max("dst_ip").alias("dst_ip"), F.max(F.col("_host").isNotNull()).alias("_bound"),
+        F.max(F.col("_r_host").isNotNull()).alias("_allowed"),
+        *[F.max(c).alias(c) for c in ("src_ip", "protocol", "dst_port", *keep)])
+    status = (F.when(~F.col("_bound"), F.lit("unbound")).when(F.col("_allowed"), F.lit("allowed"))
+              .otherwise(F.lit("unmatched")))
+    return per_packet.select("packet_id", "dst_ip", status.alias("status"), "src_ip", "protocol", "dst_port", *keep)
+
+
+def audit_rows(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame) -> DataFrame:
+    """Per packet row (no aggregation, so it also runs on streams): (packet_id, dst_ip, status).
+
+    Each destination's sorted rule list is broadcast after a size check and
+    tested with ``exists``.
+    """
+    parsed = F.transform("rules", lambda r: F.struct(
+        r["protocol"].alias("protocol"), r["port_min"].alias("port_min"), r["port_max"].alias("port_max"),
+        r["remote_cidr"].alias("remote_cidr"), cidr_bounds(r["remote_cidr"])[0].alias("first"),
+        cidr_bounds(r["remote_cidr"])[1].alias("last")))
+    hosts = broadcast_if_small(host_allow_rules(host_groups, group_rules)
+                               .select(F.col("host_ip").alias("_host"), parsed.alias("_rules")))
+    p = packets.select("packet_id", "dst_ip", "src_ip", "protocol", "dst_port") \
+               .withColumn("_src", ipv4_to_long("src_ip"))
     j = p.join(hosts, p["dst_ip"] == hosts["_host"], "left")
 
     def allows(r: Column) -> Column:
@@ -147,20 +179,19 @@ def audit_status(packets: DataFrame, host_groups: DataFrame, group_rules: DataFr
     status = (F.when(F.col("_host").isNull(), F.lit("unbound"))
               .when(F.coalesce(F.exists("_rules", allows), F.lit(False)), F.lit("allowed"))
               .otherwise(F.lit("unmatched")))
-    return j.select("packet_id", "dst_ip", status.alias("status"), "src_ip", "protocol", "dst_port", *keep)
+    return j.select("packet_id", "dst_ip", status.alias("status"))
 
 
 def security_group_audit(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame) -> DataFrame:
     """(packet_id, dst_ip, status), one row per packet_id."""
-    return audit_status(packets, host_groups, group_rules).select("packet_id", "dst_ip", "status") \
-        .dropDuplicates(["packet_id"])
+    return audit_status(packets, host_groups, group_rules).select("packet_id", "dst_ip", "status")
 
 
 def unmatched_summary(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame) -> DataFrame:
     """Packets no rule allows, per (dst_ip, protocol, dst_port): count and distinct sources."""
     a = audit_status(packets, host_groups, group_rules).where(F.col("status") == "unmatched")
     return (a.groupBy("dst_ip", "protocol", "dst_port")
-            .agg(F.count_distinct("packet_id").alias("packet_count"),
+            .agg(F.count(F.lit(1)).alias("packet_count"),
                  F.count_distinct("src_ip").alias("distinct_sources")))
 
 

@@ -100,8 +100,7 @@ def content_alerts_stream(packets: DataFrame, content_rules: DataFrame, lateness
 def audit_stream(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame,
                  lateness: str = "1 hour") -> DataFrame:
     """Security-group status of each packet on a stream, once per packet_id."""
-    return rules.audit_status(_dedup(packets, lateness), host_groups, group_rules).select(
-        "packet_id", "dst_ip", "status")
+    return rules.audit_rows(_dedup(packets, lateness), host_groups, group_rules)
 
 
 def alert_log_stream(packets: DataFrame, content_rules: DataFrame, lateness: str = "1 hour") -> DataFrame:

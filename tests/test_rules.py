@@ -130,3 +130,12 @@ def test_flood_episodes(spark):
     alerts = rules.syn_flood_alerts(packets(spark, rows))
     eps = sorted((e.episode_start, e.episode_end, e.alert_count) for e in rules.flood_episodes(alerts).collect())
     assert [c for _, _, c in eps] == [5, 5]
+
+
+def test_row_audit_equals_batch_audit(spark):
+    from fleetlens.sources.tables import Tables
+    from tests.conftest import data_dir
+    t = Tables(spark, f"{data_dir()}/odd")
+    batch = sorted(tuple(r) for r in rules.security_group_audit(t.packets, t.host_groups, t.group_rules).collect())
+    rows = sorted(set(tuple(r) for r in rules.audit_rows(t.packets, t.host_groups, t.group_rules).collect()))
+    assert batch == rows
