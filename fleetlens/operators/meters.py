@@ -146,6 +146,15 @@ def late_samples(samples: DataFrame, threshold: dt.timedelta = dt.timedelta(minu
             .where(F.col("late_count") > 0))
 
 
+def meter_view(samples: DataFrame, meter: str, start: str, end: str) -> str:
+    """Register one meter's rows as a session view named 'VmTable_<meter>_<start>_to_<end>'
+    (time characters turned into '_'); the view is not filtered by time. Returns the name."""
+    from fleetlens.functions.timeutil import view_name
+    name = view_name(meter, start, end)
+    filter_meter(samples, meter).createOrReplaceTempView(name)
+    return name
+
+
 def dedup_samples(samples: DataFrame) -> DataFrame:
     """One row per message_id; copies of a message are equal in every column."""
     return samples.dropDuplicates(["message_id"])

@@ -78,8 +78,12 @@ def vm_edges(flows: DataFrame, vm_macs: DataFrame, vm_ids: DataFrame, as_of: Tim
              duration: dt.timedelta = TWO_HOURS) -> DataFrame:
     """Directed VM traffic edges (src, dst, bandwidth, link_type) over the window before as_of."""
     pairs = mac_pair_bandwidth(flows, as_of, duration).drop("sample_count")
-    edges = resolve_pairs(pairs, mac_id_map(vm_macs, vm_ids))
-    return edges.withColumn("link_type", F.lit(LINK_TYPE))
+    return label_edges(resolve_pairs(pairs, mac_id_map(vm_macs, vm_ids)))
+
+
+def label_edges(edges: DataFrame, link_type: str = LINK_TYPE) -> DataFrame:
+    """Add the constant edge type."""
+    return edges.withColumn("link_type", F.lit(link_type))
 
 
 def hourly_edges(flows: DataFrame, vm_macs: DataFrame, vm_ids: DataFrame) -> DataFrame:

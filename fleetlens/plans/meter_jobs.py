@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import TimeLike, view_name
+from fleetlens.functions.timeutil import TimeLike
 from fleetlens.operators import meters
 from fleetlens.operators.forecast import hourly_forecast
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
@@ -57,8 +57,7 @@ def top_busy_vms(spark: SparkSession, root: str, as_of: TimeLike = AS_OF, k: int
 def meter_sql_view(spark: SparkSession, root: str, meter: str = "cpu_util", start: str = HOUR_START,
                    end: str = HOUR_END) -> DataFrame:
     """Register one meter's rows as a SQL view named after the meter and range (the view is not time-filtered)."""
-    name = view_name(meter, start, end)
-    meters.filter_meter(_samples(spark, root), meter).createOrReplaceTempView(name)
+    name = meters.meter_view(_samples(spark, root), meter, start, end)
     return spark.sql(f"SELECT * FROM `{name}`")
 
 

@@ -25,3 +25,18 @@ def read_inventory(spark: SparkSession, name: str, root: str | None = None, jdbc
     if root is None:
         raise ValueError("give either root or jdbc_url")
     return read_table(spark, root, name)
+
+
+def read_vm_info(spark: SparkSession, **source) -> DataFrame:
+    """Owner project, user and hypervisor host per VM."""
+    return read_inventory(spark, "vm_info", **source)
+
+
+def read_vm_ids(spark: SparkSession, **source) -> DataFrame:
+    """Resource id to numeric vertex id."""
+    return read_inventory(spark, "vm_ids", **source)
+
+
+def read_vm_macs(spark: SparkSession, **source) -> DataFrame:
+    """Interface address to resource id."""
+    return read_inventory(spark, "vm_macs", **source)

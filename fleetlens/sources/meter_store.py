@@ -145,3 +145,67 @@ def read_meter_range(spark: SparkSession, root: str, meter: str, start: TimeLike
 def read_meter_store(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the store."""
     return spark.read.schema(METER_SAMPLES).option("recursiveFileLookup", "true").parquet(root)
+
+
+METER_PLACEHOLDER = "METER_NAME_HERE"
+
+
+def meter_paths(spark: SparkSession, paths: str | list[str], meter: str, start: TimeLike | None = None,
+                end: TimeLike | None = None, zero_pad: bool = True) -> list[str]:
+    """Expand path templates into the paths to scan for one meter.
+
+    ``paths`` is a list, or a comma-separated text (a comma inside ``{...}``
+    stays part of its glob). ``METER_NAME_HERE`` is replaced by the meter.
+    Given a window, the placeholders ``<year>``, ``<month>`` and ``<day>`` are
+    expanded for every day the window touches, zero-padded or not. Repeated
+    paths are kept once, and concrete paths that do not exist are skipped.
+    """
+    from fleetlens.functions.timeutil import to_datetime
+    items = _split_paths(paths) if isinstance(paths, str) else list(paths)
+    items = [p.replace(METER_PLACEHOLDER, meter) for p in items]
+    out = []
+    for p in items:
+        if start is not None and end is not None and "<day>" in p:
+            for day in days_covering(to_datetime(start), to_datetime(end)):
+                fmt = (lambda v, w: f"{v:0{w}d}") if zero_pad else (lambda v, w: str(v))
+                out.append(p.replace("<year>", str(day.year)).replace("<month>", fmt(day.month, 2))
+                           .replace("<day>", fmt(day.day, 2)))
+        else:
+            out.append(p)
+    out = list(dict.fromkeys(out))
+    return [p for p in out if any(ch in p for ch in "*?[{") or path_exists(spark, p)]
+
+
+def _split_paths(text: str) -> list[str]:
+    parts, depth, cur = [], 0, []
+    for ch in text:
+        if ch == "{":
+            depth += 1
+        elif ch == "}":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    parts.append("".join(cur).strip())
+    return [p for p in parts if p]
+
+
+def read_meter(spark: SparkSession, paths: str | list[str], meter: str, start: TimeLike | None = None,
+               end: TimeLike | None = None, zero_pad: bool = True) -> DataFrame:
+    """Scan all expanded paths of one meter as one table with the declared schema.
+
+    Globs that match nothing are dropped first, since Spark fails on them.
+    """
+    expanded = meter_paths(spark, paths, meter, start, end, zero_pad)
+    present = [p for p in expanded if _glob_matches(spark, p)]
+    if not present:
+        return spark.createDataFrame([], METER_SAMPLES)
+    return spark.read.schema(METER_SAMPLES).parquet(*present)
+
+
+def _glob_matches(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0

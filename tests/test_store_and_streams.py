@@ -109,3 +109,14 @@ def test_report_rerun_replaces_only_its_own_vms(spark, scratch):
     sinks.write_cpu_report(spark.createDataFrame([("b", 5.0)], "resource_id string, cpu_utilization double"), path)
     got = sorted((r.resource_id, r.value) for r in sinks.read_per_key_text(spark, "resource_id", path).collect())
     assert got == [("a", "1.0"), ("b", "5.0")]
+
+
+def test_read_meter_expands_templates(spark, scratch):
+    store = f"{scratch}/store"
+    meter_store.write_meter_store(_store_rows(spark), store)
+    template = f"{store}/METER_NAME_HERE/<year>/<month>/<day>/*,{store}/METER_NAME_HERE/<year>/<month>/<day>/*"
+    paths = meter_store.meter_paths(spark, template, "cpu_util", "2023-12-31 23:00:00", "2024-01-02 01:00:00")
+    assert paths == [f"{store}/cpu_util/2023/12/31/*", f"{store}/cpu_util/2024/01/01/*", f"{store}/cpu_util/2024/01/02/*"]
+    df = meter_store.read_meter(spark, template, "cpu_util", "2023-12-31 23:00:00", "2024-01-02 01:00:00")
+    assert sorted(r.counter_volume for r in df.collect()) == [1.0, 2.0]
+    assert meter_store._split_paths("a/{x,y}/*,b") == ["a/{x,y}/*", "b"]
