@@ -33,6 +33,15 @@ def _micros(c: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
+def with_context_buckets(rows: DataFrame, t_us: Column, span_us: int, context_us: int) -> DataFrame:
+    """Each row in its own time bucket ``_b`` (``_ctx`` false) and, when it lies in the last
+    ``context_us`` of that bucket, also in the next one as context (``_ctx`` true); one pass."""
+    b = F.floor(t_us / span_us)
+    buckets = F.when((t_us % span_us) >= span_us - context_us, F.array(b, b + 1)).otherwise(F.array(b))
+    return (rows.withColumn("_b", F.explode(buckets))
+            .withColumn("_ctx", F.col("_b") != F.floor(t_us / span_us)))
+
+
 def syn_flood_alerts(packets: DataFrame, count: int = 10, seconds: float = 2.0,
                      sid: int = SYN_FLOOD_SID, action: str = SYN_FLOOD_ACTION,
                      bucket_seconds: int = 60, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -49,10 +58,7 @@ def syn_flood_alerts(packets: DataFrame, count: int = 10, seconds: float = 2.0,
     window_us = int(seconds * 1_000_000)
     syn = syn_packets(packets).select("packet_id", "ts", "src_ip", *keep)
     t = _micros(F.col("ts"))
-    own = syn.withColumn("_b", F.floor(t / span_us)).withColumn("_ctx", F.lit(False))
-    ctx = (syn.where((t % span_us) >= span_us - window_us)
-           .withColumn("_b", F.floor(t / span_us) + 1).withColumn("_ctx", F.lit(True)))
-    rows = (own.unionByName(ctx).repartition("src_ip", "_b")
+    rows = (with_context_buckets(syn, t, span_us, window_us).repartition("src_ip", "_b")
             .dropDuplicates(["src_ip", "_b", "packet_id"]))
     w = Window.partitionBy("src_ip", "_b").orderBy("ts", "packet_id")
     earlier = F.lag("ts", count).over(w)

@@ -15,52 +15,40 @@ from fleetlens.schemas import PACKETS
 from fleetlens.streaming.common import event_time, read_stream, start_file_sink
 
 ALERT_SCHEMA = "packet_id long, ts timestamp_ntz, src_ip string, sid int, action string"
-SYN_STATE_SCHEMA = "pending_us array<long>, pending_id array<long>, history_us array<long>"
+SYN_STATE_SCHEMA = "ts_us array<long>, packet_ids array<long>, context array<boolean>"
 
 
-def _syn_rule(count: int, seconds: float, sid: int, action: str):
+def _syn_bucket_rule(count: int, seconds: float, sid: int, action: str, bucket_us: int):
     window_us = int(seconds * 1_000_000)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per source: buffer SYNs until the watermark passes them, then release them in
-        (ts, packet_id) order against the times of the last ``count`` released SYNs."""
-        src_ip = key[0]
+        """One (source, bucket): collect its SYNs and the previous bucket's last ``seconds`` as
+        context; once the watermark passes the bucket's end, decide them in (ts, packet_id) order."""
+        src_ip, bucket = key
         if state.exists:
-            pending_us, pending_id, history = (list(v) for v in state.get)
+            ts_us, ids, ctx = (list(v) for v in state.get)
         else:
-            pending_us, pending_id, history = [], [], []
-        known = set(pending_id)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+            ts_us, ids, ctx = [], [], []
         if not state.hasTimedOut:
+            known = set(ids)
             for pdf in batches:
-                us = (pdf["ts"].astype("datetime64[us]").astype("int64")).tolist()
-                for t, pid in zip(us, pdf["packet_id"].tolist()):
-                    if pid in known or t < watermark_us:
-                        continue
-                    known.add(pid)
-                    pending_us.append(t)
-                    pending_id.append(pid)
-        order = sorted(range(len(pending_us)), key=lambda i: (pending_us[i], pending_id[i]))
-        ready = [i for i in order if pending_us[i] < watermark_us]
-        keep = [i for i in order if pending_us[i] >= watermark_us]
+                us = pdf["ts"].astype("datetime64[us]").astype("int64").tolist()
+                for t, pid, c in zip(us, pdf["packet_id"].tolist(), pdf["_ctx"].tolist()):
+                    if pid not in known:
+                        known.add(pid)
+                        ts_us.append(t)
+                        ids.append(pid)
+                        ctx.append(bool(c))
+            state.update((ts_us, ids, ctx))
+            state.setTimeoutTimestamp((int(bucket) + 1) * bucket_us // 1000)
+            return
+        order = sorted(range(len(ts_us)), key=lambda i: (ts_us[i], ids[i]))
         flagged_us, flagged_id = [], []
-        for i in ready:
-            t = pending_us[i]
-            if len(history) >= count and t - history[-count] < window_us:
-                flagged_us.append(t)
-                flagged_id.append(pending_id[i])
-            history.append(t)
-            history = history[-count:]
-        pending_us = [pending_us[i] for i in keep]
-        pending_id = [pending_id[i] for i in keep]
-        if pending_us:
-            state.update((pending_us, pending_id, history))
-            state.setTimeoutTimestamp(min(pending_us) // 1000 + 1)
-        elif history and history[-1] + window_us >= watermark_us:
-            state.update((pending_us, pending_id, history))
-            state.setTimeoutTimestamp((history[-1] + window_us) // 1000 + 1)
-        else:
-            state.remove()
+        for pos, i in enumerate(order):
+            if not ctx[i] and pos >= count and ts_us[i] - ts_us[order[pos - count]] < window_us:
+                flagged_us.append(ts_us[i])
+                flagged_id.append(ids[i])
+        state.remove()
         if flagged_us:
             yield pd.DataFrame({
                 "packet_id": flagged_id,
@@ -72,18 +60,23 @@ def _syn_rule(count: int, seconds: float, sid: int, action: str):
 
 def syn_flood_stream(packets: DataFrame, count: int = 10, seconds: float = 2.0,
                      sid: int = rules.SYN_FLOOD_SID, action: str = rules.SYN_FLOOD_ACTION,
-                     lateness: str = "1 hour") -> DataFrame:
-    """The SYN flood rule on a stream, with per-source state bounded by the lateness allowance.
-
-    A SYN is decided once the watermark has passed it, when every earlier
-    SYN of its source is known; packets behind the watermark are dropped,
-    and copies of a pending packet are ignored. Idle sources are evicted by
-    an event-time timeout.
+                     lateness: str = "1 hour", bucket_seconds: int = 60) -> DataFrame:
+    """The SYN flood rule on a stream, with state per (source, time bucket).
+
+    As in the batch rule, each bucket also receives the last ``seconds`` of
+    the previous bucket as context, so a bucket can be decided on its own
+    once the watermark passes its end; a flooding source is spread over
+    many small groups. Packets behind the watermark are dropped by Spark,
+    copies within a group are ignored, and a decided group's state is removed.
     """
-    syn = (rules.syn_packets(packets).select("packet_id", "ts", "src_ip")
-           .withColumn("_event", event_time("ts")).withWatermark("_event", lateness))
-    return syn.groupBy("src_ip").applyInPandasWithState(
-        _syn_rule(count, seconds, sid, action), ALERT_SCHEMA, SYN_STATE_SCHEMA, "append",
+    bucket_us = int(bucket_seconds * 1_000_000)
+    window_us = int(seconds * 1_000_000)
+    t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+    syn = rules.syn_packets(packets).select("packet_id", "ts", "src_ip")
+    rows = (rules.with_context_buckets(syn, t, bucket_us, window_us)
+            .withColumn("_event", event_time("ts")).withWatermark("_event", lateness))
+    return rows.groupBy("src_ip", "_b").applyInPandasWithState(
+        _syn_bucket_rule(count, seconds, sid, action, bucket_us), ALERT_SCHEMA, SYN_STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
