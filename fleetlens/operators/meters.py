@@ -193,6 +193,32 @@ def cumulative_rates(samples: DataFrame) -> DataFrame:
         ((F.col("counter_volume") - F.col("prev_counter_volume")) / secs).alias("rate"))
 
 
+NETWORK_IN, NETWORK_OUT = "network.incoming.bytes", "network.outgoing.bytes"
+
+
+def network_rates_hourly(samples: DataFrame) -> DataFrame:
+    """Per VM and hour of interval end: time-weighted inbound and outbound byte rates.
+
+    Built on ``cumulative_rates`` of the two network counters (resets and
+    equal timestamps skipped): bytes added over the hour's intervals divided
+    by their seconds, per direction; NULL for a direction with no interval.
+    """
+    net = samples.where(F.col("counter_name").isin(NETWORK_IN, NETWORK_OUT))
+    r = cumulative_rates(net)
+    secs = seconds_between(F.col("interval_start"), F.col("interval_end"))
+    r = r.select("resource_id", "counter_name", floor_to("interval_end", "1 hour").alias("hour_start"),
+                 (F.col("rate") * secs).alias("_bytes"), secs.alias("_secs"))
+
+    def direction(name: str):
+        is_dir = F.col("counter_name") == name
+        return F.sum(F.when(is_dir, F.col("_bytes"))) / F.sum(F.when(is_dir, F.col("_secs")))
+
+    return (r.groupBy("resource_id", "hour_start")
+            .agg(direction(NETWORK_IN).alias("incoming_bytes_per_sec"),
+                 direction(NETWORK_OUT).alias("outgoing_bytes_per_sec"),
+                 F.count(F.lit(1)).alias("interval_count")))
+
+
 def reboot_events(samples: DataFrame, meter: str = CPU_TIME_METER) -> DataFrame:
     """VM restarts: a drop of the running CPU-time counter between neighbouring samples."""
     rows = (filter_meter(samples, meter)

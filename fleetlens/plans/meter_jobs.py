@@ -152,6 +152,11 @@ def cumulative_meter_rates(spark: SparkSession, root: str) -> DataFrame:
     return meters.cumulative_rates(_samples(spark, root))
 
 
+def vm_network_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly inbound and outbound byte rates per VM from the cumulative network counters."""
+    return meters.network_rates_hourly(_samples(spark, root))
+
+
 def meter_store_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Lay the samples out as a meter store and return the whole store read back."""
     store = store or work_path(spark, "meter_store")
