@@ -11,8 +11,10 @@ from fleetlens.plans.defaults import TOP_K
 from fleetlens.sources.tables import Tables
 
 
-def _alerts(t: Tables) -> DataFrame:
-    return rules.all_alerts(rules.syn_flood_alerts(t.packets), rules.content_alerts(t.packets, t.content_rules))
+def _alerts(t: Tables, dedup: bool = True) -> DataFrame:
+    """Both rule families; ``dedup=False`` leaves copies of content alerts for callers that aggregate by packet."""
+    return rules.all_alerts(rules.syn_flood_alerts(t.packets),
+                            rules.content_alerts(t.packets, t.content_rules, dedup=dedup))
 
 
 def syn_flood_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -29,13 +31,13 @@ def content_alerts(spark: SparkSession, root: str) -> DataFrame:
 def packet_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per packet: drop, reject or pass."""
     t = Tables(spark, root)
-    return rules.packet_verdicts(t.packets, _alerts(t))
+    return rules.packet_verdicts(t.packets, _alerts(t, dedup=False))
 
 
 def verdict_summary_by_host(spark: SparkSession, root: str) -> DataFrame:
     """Dropped, rejected and passed packets per destination."""
     t = Tables(spark, root)
-    return rules.verdict_summary(rules.packet_verdicts(t.packets, _alerts(t), keep=("dst_ip",)))
+    return rules.verdict_summary(rules.packet_verdicts(t.packets, _alerts(t, dedup=False), keep=("dst_ip",)))
 
 
 def flood_targets(spark: SparkSession, root: str) -> DataFrame:

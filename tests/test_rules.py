@@ -139,3 +139,20 @@ def test_row_audit_equals_batch_audit(spark):
     batch = sorted(tuple(r) for r in rules.security_group_audit(t.packets, t.host_groups, t.group_rules).collect())
     rows = sorted(set(tuple(r) for r in rules.audit_rows(t.packets, t.host_groups, t.group_rules).collect()))
     assert batch == rows
+
+
+def test_host_allow_rules_sorted_null_first(spark):
+    from fleetlens.sources.tables import Tables
+    from tests.conftest import data_dir
+    t = Tables(spark, f"{data_dir()}/odd")
+    groups = {}
+    for r in t.host_groups.collect():
+        groups.setdefault(r.host_ip, set()).add(r.group_name)
+    rule_rows = set(tuple(r) for r in t.group_rules.collect())
+
+    def key(rule):
+        return tuple((v is not None, v if v is not None else "") for v in rule)
+    for r in rules.host_allow_rules(t.host_groups, t.group_rules).collect():
+        expected = sorted((x for x in rule_rows if x[0] in groups[r.host_ip]), key=key)
+        assert [tuple(x) for x in r.rules] == expected and r.rule_count == len(expected)
+    assert rules.host_allow_rules(t.host_groups, t.group_rules).count() == len(groups)
