@@ -11,7 +11,7 @@ from fleetlens.operators.common import top_k
 from fleetlens.operators.graph_algorithms import connected_components, k_hop, pagerank
 from fleetlens.operators.inventory import vm_info_dedup
 from fleetlens.plans.defaults import AS_OF, EARLIER_AS_OF, TOP_K
-from fleetlens.session import work_path
+from fleetlens.session import checkpoint, work_path
 from fleetlens.sources import sinks
 from fleetlens.sources.tables import Tables
 
@@ -132,12 +132,9 @@ def connection_graph_document(spark: SparkSession, root: str, as_of: TimeLike =
     """Node-link documents of the requested VMs (default: the busiest VM), one file folder per VM."""
     t = Tables(spark, root)
     wanted = targets if targets is not None else busiest_vm_target(t)
-    docs = connection_graph_documents(spark, root, wanted, as_of)
-    path = out_path or work_path(spark, "connection_graph")
-    sinks.write_graph_documents(docs, path)
-    names = wanted.select(F.col("resource_id").alias("target_vm")).distinct()
-    back = sinks.read_per_key_text(spark, "target_vm", path).join(names, "target_vm", "left_semi")
-    return back.select("target_vm", F.col("value").alias("document"))
+    docs = checkpoint(connection_graph_documents(spark, root, wanted, as_of))
+    sinks.write_graph_documents(docs, out_path or work_path(spark, "connection_graph"))
+    return docs
 
 
 def connection_graph_fleet(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,

@@ -12,7 +12,7 @@ from fleetlens.operators import meters
 from fleetlens.operators.forecast import hourly_forecast
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.plans.defaults import AS_OF, HOUR_END, HOUR_START, ONE_HOUR, RANGE_END, RANGE_START, TOP_K
-from fleetlens.session import work_path
+from fleetlens.session import checkpoint, work_path
 from fleetlens.sources import meter_store, sinks
 from fleetlens.sources.tables import read_table
 
@@ -167,12 +167,11 @@ def meter_store_write(spark: SparkSession, root: str, store: str | None = None)
 def cpu_report_from_store(spark: SparkSession, store: str, targets: DataFrame, report_path: str,
                           as_of: TimeLike = AS_OF, duration: dt.timedelta = ONE_HOUR) -> DataFrame:
     """Last-hour cpu_util of the requested VMs, read from the day folders of the meter store
-    that cover the window, written as one text line per VM, and returned as read back."""
+    that cover the window, written as one text line per VM; returns this run's rows (computed once)."""
     window = meter_store.read_meter_window(spark, store, meters.CPU_METER, as_of, duration)
     cpu = meters.avg_per_resource(window.where(F.col("resource_id").isNotNull())
                                   .select("resource_id", "counter_volume"))
-    report = meters.lookup_resources(cpu.withColumnRenamed("avg_volume", "cpu_utilization"), targets)
+    report = checkpoint(meters.lookup_resources(cpu, targets)
+                        .select("resource_id", F.col("avg_volume").alias("cpu_utilization")))
     sinks.write_cpu_report(report, report_path)
-    wanted = targets.select("resource_id").distinct()
-    back = sinks.read_per_key_text(spark, "resource_id", report_path).join(wanted, "resource_id", "left_semi")
-    return back.select("resource_id", F.col("value").cast("double").alias("cpu_utilization"))
+    return report

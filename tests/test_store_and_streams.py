@@ -120,3 +120,17 @@ def test_read_meter_expands_templates(spark, scratch):
     df = meter_store.read_meter(spark, template, "cpu_util", "2023-12-31 23:00:00", "2024-01-02 01:00:00")
     assert sorted(r.counter_volume for r in df.collect()) == [1.0, 2.0]
     assert meter_store._split_paths("a/{x,y}/*,b") == ["a/{x,y}/*", "b"]
+
+
+def test_document_writer_returns_this_runs_rows(spark, scratch):
+    from fleetlens.plans import graph_jobs
+    from tests.conftest import data_dir
+    root = f"{data_dir()}/sf0.01"
+    ids = [r.resource_id for r in spark.read.parquet(f"{root}/vm_ids.parquet").select("resource_id").distinct().limit(2).collect()]
+    one = spark.createDataFrame([(ids[0],)], "resource_id string")
+    two = spark.createDataFrame([(ids[1],)], "resource_id string")
+    graph_jobs.connection_graph_document(spark, root, targets=one, out_path=f"{scratch}/docs")
+    got = graph_jobs.connection_graph_document(spark, root, targets=two, out_path=f"{scratch}/docs")
+    assert [r.target_vm for r in got.collect()] == [ids[1]]
+    folders = sorted(p for p in os.listdir(f"{scratch}/docs") if p.startswith("target_vm="))
+    assert len(folders) == 2
