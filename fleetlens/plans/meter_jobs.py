@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,8 +159,12 @@ def vm_network_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meter_store_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Lay the samples out as a meter store and return the whole store read back."""
-    store = store or work_path(spark, "meter_store")
+    """Lay the samples out as a meter store and return the whole store read back.
+
+    Without ``store``, a new folder under the shared folder is used, so the
+    read-back holds exactly this run's rows.
+    """
+    store = store or work_path(spark, "meter_store", uuid.uuid4().hex)
     meter_store.write_meter_store(_samples(spark, root), store)
     return meter_store.read_meter_store(spark, store)
 

@@ -51,8 +51,24 @@ def _with_folders(samples: DataFrame) -> DataFrame:
         F.date_format(ts, "HH").alias("_hh"))
 
 
-def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool) -> None:
-    """Insert rows into their hour folders through a session table with one partition per folder."""
+# Target rows per Parquet file in a folder; a folder with more rows is split over several files.
+ROWS_PER_FILE = 2_000_000
+
+
+def _folder_stats(parts: DataFrame) -> list:
+    """Row count per (meter, hour) folder; one row per folder, so it grows with meters x hours only."""
+    return parts.groupBy(*_PARTS).agg(F.count(F.lit(1)).alias("_rows")).collect()
+
+
+def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool,
+            rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Insert rows into their hour folders through a session table with one partition per folder.
+
+    Each folder gets ceil(rows / rows_per_file) write slots (rows are spread
+    over them by a hash of message_id), and the shuffle has exactly one
+    partition per slot: small folders are written in parallel, and a folder
+    holding a large share of the data is split instead of landing in one task.
+    """
     spark = parts.sparkSession
     table = f"fleetlens_meter_store_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in METER_SAMPLES.fields)
@@ -66,10 +82,13 @@ def _insert(parts: DataFrame, folders: list, root: str, overwrite: bool) -> None
             specs.append(f"PARTITION ({spec}) LOCATION {_sql_text(hour_folder(root, *[f[p] for p in _PARTS]))}")
         for i in range(0, len(specs), 500):
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs[i:i + 500]))
-        # Rebalance by folder: rows of one folder meet in few tasks, and adaptive
-        # execution splits a folder that holds a large share of the data.
-        (parts.select(*[f.name for f in METER_SAMPLES.fields], *_PARTS)
-         .hint("rebalance", *_PARTS)
+        slots = [(*[f[p] for p in _PARTS], max(1, -(-f["_rows"] // rows_per_file))) for f in folders]
+        slot_table = spark.createDataFrame(slots, ", ".join(f"{p} string" for p in _PARTS) + ", _slots long")
+        spread = (parts.join(F.broadcast(slot_table), _PARTS)
+                  .withColumn("_slot", F.pmod(F.xxhash64("message_id"), F.col("_slots"))))
+        (spread.select(*[f.name for f in METER_SAMPLES.fields], *_PARTS, "_slot")
+         .repartition(sum(s[-1] for s in slots), *_PARTS, "_slot")
+         .drop("_slot")
          .write.insertInto(table, overwrite=overwrite))
     finally:
         # The table is external: dropping it forgets the catalog entry and keeps the files.
@@ -80,11 +99,12 @@ def write_meter_store(samples: DataFrame, root: str) -> None:
     """Write every sample once into the hour folder of its own counter_name and timestamp.
 
     Rewriting data for an hour replaces that hour's folder only. The list of
-    (meter, hour) folders is gathered with one aggregation; it grows with
-    the time span and the number of meters, not with the row count.
+    (meter, hour) folders and their row counts is gathered with one
+    aggregation; it grows with the time span and the number of meters, not
+    with the row count.
     """
     parts = _with_folders(samples)
-    folders = parts.select(*_PARTS).distinct().collect()
+    folders = _folder_stats(parts)
     if folders:
         _insert(parts, folders, root, overwrite=True)
 
@@ -99,7 +119,7 @@ def insert_new_messages(samples: DataFrame, root: str) -> None:
     spark = samples.sparkSession
     parts = _with_folders(samples).dropDuplicates(["message_id"]).persist()
     try:
-        folders = parts.select(*_PARTS).distinct().collect()
+        folders = _folder_stats(parts)
         if not folders:
             return
         present = [hour_folder(root, *[f[p] for p in _PARTS]) for f in folders]
