@@ -55,13 +55,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     """
     cols = list(dict.fromkeys([*order, *carry]))
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
+    base = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order)
+    rows = base
     for c in cols:
         rows = rows.withColumn(prefix + c, F.lag(c).over(w))
     rows = rows.withColumn("_first", F.row_number().over(w) == 1)
 
-    last = rows.groupBy(*keys, b).agg(F.max(F.struct(*cols)).alias("_last"))
+    # The last row of each bucket comes straight from a partial aggregation of the input.
+    last = base.groupBy(*keys, b).agg(F.max(F.struct(*cols)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(b)
     carried = last.select(*keys, b, F.lag("_last").over(wb).alias("_carry"))
 
