@@ -36,13 +36,14 @@ def mac_to_long(mac: Column | str) -> Column:
     """
     m = _col(mac)
     digits = F.regexp_replace(m, "[:-]", "")
-    return F.when(mac_is_valid(m), F.conv(digits, 16, 10).cast("long"))
+    return F.when(mac_is_valid(m), F.conv(digits, 16, 10).try_cast("long"))
 
 
 def ipv4_to_long(ip: Column | str) -> Column:
     """The IPv4 address as an unsigned 32-bit value in a long; NULL unless well-formed."""
     c = _col(ip)
-    parts = [F.regexp_extract(c, IPV4_PATTERN, i).cast("long") for i in range(1, 5)]
+    # try_cast: an unmatched address extracts '' and must give NULL, not an error, under ANSI mode.
+    parts = [F.regexp_extract(c, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
     in_range = parts[0] <= 255
     for p in parts[1:]:
         in_range = in_range & (p <= 255)
@@ -59,7 +60,7 @@ def cidr_prefix(cidr: Column | str) -> Column:
     """Prefix length of an IPv4 CIDR text, NULL when malformed or above 32."""
     c = _col(cidr)
     p = F.regexp_extract(c, CIDR_PATTERN, 2)
-    return F.when(c.rlike(CIDR_PATTERN) & (p.cast("int") <= 32), p.cast("int"))
+    return F.when(c.rlike(CIDR_PATTERN) & (p.try_cast("int") <= 32), p.try_cast("int"))
 
 
 def cidr_bounds(cidr: Column | str) -> tuple[Column, Column]:
