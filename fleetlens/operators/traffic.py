@@ -150,14 +150,17 @@ def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def attribute_pairs(edges: DataFrame, vm_ids: DataFrame, info: DataFrame, attribute: str,
-                    src_name: str, dst_name: str) -> DataFrame:
-    """Edge counts and bandwidth per (attribute of src, attribute of dst); NULL for unknown ends."""
+                    src_name: str, dst_name: str, group: tuple[str, ...] = ()) -> DataFrame:
+    """Edge counts and bandwidth per (attribute of src, attribute of dst); NULL for unknown ends.
+
+    ``group`` adds leading grouping columns of the edges (such as hour_start).
+    """
     attr = vm_ids_dedup(vm_ids).join(info.select("resource_id", attribute), "resource_id", "inner") \
                                .select("id", attribute).dropDuplicates(["id"])
     s = attr.select(F.col("id").alias("src"), F.col(attribute).alias(src_name))
     d = attr.select(F.col("id").alias("dst"), F.col(attribute).alias(dst_name))
     return (edges.join(s, "src", "left").join(d, "dst", "left")
-            .groupBy(src_name, dst_name)
+            .groupBy(*group, src_name, dst_name)
             .agg(F.count(F.lit(1)).alias("edge_count"), F.sum("bandwidth").alias("total_bandwidth")))
 
 

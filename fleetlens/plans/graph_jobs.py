@@ -173,6 +173,14 @@ def cross_host_traffic(spark: SparkSession, root: str, as_of: TimeLike = AS_OF)
                                    "src_host", "dst_host")
 
 
+def project_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Edge count and bandwidth between owner projects per clock hour, over the whole flow history."""
+    t = Tables(spark, root)
+    hourly = traffic.hourly_edges(t.flow_samples, t.vm_macs, t.vm_ids)
+    return traffic.attribute_pairs(hourly, t.vm_ids, vm_info_dedup(t.vm_info), "project",
+                                   "src_project", "dst_project", group=("hour_start",))
+
+
 def external_traffic(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> DataFrame:
     """Bandwidth of each VM to and from outside hosts."""
     return traffic.external_traffic(_edges(Tables(spark, root), as_of))
