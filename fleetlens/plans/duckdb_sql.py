@@ -13,10 +13,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def names() -> list[str]:
-    """Jobs that have a reference statement."""
+    """Jobs that have a DuckDB statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement of one job."""
+def statement(name: str) -> str:
+    """The DuckDB statement of one job."""
     return (SQL_DIR / f"{name}.sql").read_text()

@@ -63,6 +63,6 @@ def close(a, b, rel=1e-9) -> bool:
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-9) -> None:
     left = sorted((tuple(None if x is None else _norm(x) for x in r) for r in spark_rows), key=_key)
     right = sorted((tuple(None if x is None else _norm(x) for x in r) for r in duck_rows), key=_key)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
     bad = [(a, b) for a, b in zip(left, right) if len(a) != len(b) or not all(close(x, y, rel) for x, y in zip(a, b))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

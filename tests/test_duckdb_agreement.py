@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB, on regular and dirty tables."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB, on regular and dirty tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from fleetlens.plans import graph_jobs, inventory_jobs, meter_jobs, reference_sql, rule_jobs
+from fleetlens.plans import graph_jobs, inventory_jobs, meter_jobs, duckdb_sql, rule_jobs
 from fleetlens.sources import meter_store
 from fleetlens.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_rows
@@ -36,16 +36,16 @@ JOBS = {
     "vm_inventory_merge": lambda s, r, d: inventory_jobs.vm_inventory_merge(s, r, table_path=f"{d}/inv"),
 }
 for module in (meter_jobs, graph_jobs, rule_jobs, inventory_jobs):
-    for name in reference_sql.names():
+    for name in duckdb_sql.names():
         if name not in JOBS and getattr(getattr(module, name, None), "__module__", None) == module.__name__:
             JOBS[name] = (lambda f: lambda s, r, d: f(s, r))(getattr(module, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_matches_reference(spark, scratch, name, folder):
+@pytest.mark.parametrize("name", duckdb_sql.names())
+def test_matches_duckdb(spark, scratch, name, folder):
     root = f"{data_dir()}/{folder}"
     df = JOBS[name](spark, root, scratch)
-    cols, expected = duckdb_rows(root, reference_sql.reference_sql(name))
+    cols, expected = duckdb_rows(root, duckdb_sql.statement(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)
