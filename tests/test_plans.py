@@ -35,6 +35,8 @@ BATCH_JOBS = [
     meter_jobs.meter_average, meter_jobs.cpu_hourly_average, meter_jobs.cpu_sliding_average,
     meter_jobs.vm_cpu_enriched, meter_jobs.cumulative_meter_rates, meter_jobs.latest_meter_value,
     graph_jobs.vm_edges, graph_jobs.vm_vertices, graph_jobs.one_hop_neighbors, graph_jobs.reciprocal_links,
+    graph_jobs.neighborhood_links, graph_jobs.neighborhood_vertices, graph_jobs.cross_project_traffic,
+    graph_jobs.project_traffic_hourly, meter_jobs.vm_network_rates, rule_jobs.unmatched_traffic_summary,
     graph_jobs.external_traffic, graph_jobs.unresolved_macs, graph_jobs.vm_traffic_hourly,
     rule_jobs.content_alerts, rule_jobs.packet_verdicts, rule_jobs.security_group_audit,
     rule_jobs.flood_source_episodes, rule_jobs.host_allow_rules, inventory_jobs.vm_info_dedup,
