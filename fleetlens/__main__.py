@@ -1,7 +1,8 @@
 """Run one fleetlens job and write its result.
 
-    spark-submit --py-files fleetlens.zip -m fleetlens vm_cpu_enriched /data/telemetry /data/out/cpu \\
+    spark-submit --py-files fleetlens.zip fleetlens/__main__.py vm_cpu_enriched /data/telemetry /data/out/cpu \\
         --param as_of="2026-05-05 00:15:00" --format parquet
+    python -m fleetlens vm_cpu_enriched /data/telemetry /data/out/cpu
 
 Jobs are the public functions of ``fleetlens.plans`` taking ``(spark, root, ...)``;
 ``--param name=value`` sets a keyword argument (times as text).
