@@ -7,7 +7,7 @@ session's checkpoint folder so a lost executor only costs the last step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.session import checkpoint
@@ -49,19 +49,18 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the least vertex of u's closed neighbourhood."""
-    both = _both_ways(pairs)
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = both.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    by_vertex = Window.partitionBy("a")
+    both = _both_ways(pairs).withColumn("m", F.least(F.min("b").over(by_vertex), F.col("a")))
+    out = both.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the least of them."""
-    low = _both_ways(pairs).where(F.col("b") < F.col("a"))
-    m = low.groupBy("a").agg(F.min("b").alias("m"))
-    spokes = low.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    centre = m.select("a", F.col("m").alias("b"))
-    out = spokes.unionByName(centre)
+    by_vertex = Window.partitionBy("a")
+    low = _both_ways(pairs).where(F.col("b") < F.col("a")).withColumn("m", F.min("b").over(by_vertex))
+    out = low.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        low.select("a", F.col("m").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 

@@ -146,3 +146,19 @@ def test_k_hop_matches_breadth_first_search(spark):
     targets = spark.createDataFrame([("t", start)], "target_vm string, target_id long")
     got = {r.id: r.hops for r in k_hop(df, targets, 3).collect()}
     assert got == dist
+
+
+def test_components_of_long_chains(spark):
+    import random
+    rnd = random.Random(5)
+    ids = list(range(1000, 1300))
+    rnd.shuffle(ids)
+    chain = [(ids[i], ids[i + 1], 1.0) for i in range(199)]           # one path of 200 vertices
+    other = [(ids[i], ids[i + 1], 1.0) for i in range(200, 299)]      # another of 100 vertices
+    loops = [(5, 5, 1.0)]                                               # a self-loop alone
+    df = spark.createDataFrame(chain + other + loops, "src long, dst long, bandwidth double")
+    got = {r.id: (r.component_id, r.component_size) for r in connected_components(df).collect()}
+    first, second = set(ids[:200]), set(ids[200:300])
+    assert all(got[v] == (min(first), 200) for v in first)
+    assert all(got[v] == (min(second), 100) for v in second)
+    assert got[5] == (5, 1)
