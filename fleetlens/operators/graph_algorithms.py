@@ -99,7 +99,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labels.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
              steps_per_check: int = 10) -> DataFrame:
     """(id, rank): weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
@@ -108,7 +108,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     that of ``r = (1 - d) / N + d * P r``; that system is iterated (each step
     reads the previous ranks once: one join and one sum by destination) and
     the result is scaled to sum to 1. Several steps are planned between
-    reliable checkpoints, and the largest relative change decides when to stop.
+    reliable checkpoints, and the largest relative change decides when to stop
+    (the remaining error is at most about d / (1 - d) times that change).
     """
     e = edges.select("src", "dst", F.col("bandwidth").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -118,12 +119,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     if n == 0:
         return verts.select("id", F.lit(0.0).alias("rank"))
     base = F.lit((1.0 - damping) / n)
+    # Vertices nobody links to keep the teleport share in every step.
+    unreached = _cut(verts.join(en.select(F.col("dst").alias("id")).distinct(), "id", "left_anti")
+                     .select("id", base.alias("r")))
 
     def step(ranks: DataFrame) -> DataFrame:
         contrib = (en.join(ranks, en["src"] == ranks["id"]).groupBy("dst")
                    .agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        return (verts.join(contrib, verts["id"] == contrib["dst"], "left")
-                .select("id", (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")))
+        return contrib.select(F.col("dst").alias("id"), (base + F.lit(damping) * F.col("c")).alias("r")) \
+                      .unionByName(unreached)
 
     ranks = verts.select("id", F.lit(1.0 / n).alias("r"))
     done = 0
