@@ -162,3 +162,34 @@ def test_components_of_long_chains(spark):
     assert all(got[v] == (min(first), 200) for v in first)
     assert all(got[v] == (min(second), 100) for v in second)
     assert got[5] == (5, 1)
+
+
+def test_document_links_only_join_listed_vms(spark):
+    from fleetlens.plans import graph_jobs
+    from tests.conftest import data_dir
+    root = f"{data_dir()}/odd"
+    t = graph_jobs.Tables(spark, root)
+    docs = graph_jobs.connection_graph_documents(spark, root, graph_jobs.all_vm_targets(t)).collect()
+    assert len(docs) == t.vm_ids.select("resource_id").distinct().count()
+    for row in docs:
+        doc = json.loads(row.document)
+        ids = [v["id"] for v in doc["vms"]]
+        assert ids == sorted(ids) and len(ids) == len(set(ids))
+        assert all(l["source"] in ids and l["target"] in ids for l in doc["links"])
+
+
+def test_edge_weights_add_up_to_pair_means(spark):
+    from pyspark.sql import functions as F
+    from fleetlens.functions.addresses import mac_to_long
+    from fleetlens.plans import graph_jobs
+    from tests.conftest import data_dir
+    root = f"{data_dir()}/odd"
+    pairs = graph_jobs.mac_pair_bandwidth(spark, root)
+    known = graph_jobs.mac_id_map(spark, root).select("mac")
+    known_macs = [r.mac for r in known.collect()]
+
+    def ok(c):
+        return F.col(c).isin(known_macs) | mac_to_long(c).isNotNull()
+    resolvable = pairs.where(ok("src_mac") & ok("dst_mac")).agg(F.sum("bandwidth")).collect()[0][0]
+    edges = graph_jobs.vm_edges(spark, root).agg(F.sum("bandwidth")).collect()[0][0]
+    assert abs(resolvable - edges) <= 1e-9 * abs(edges)
