@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from fleetlens.operators import rules
 from fleetlens.operators.common import with_previous
 from tests.rows import SCHEMAS, packet, packets, table, ts
@@ -156,3 +159,16 @@ def test_host_allow_rules_sorted_null_first(spark):
         expected = sorted((x for x in rule_rows if x[0] in groups[r.host_ip]), key=key)
         assert [tuple(x) for x in r.rules] == expected and r.rule_count == len(expected)
     assert rules.host_allow_rules(t.host_groups, t.group_rules).count() == len(groups)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 8000), st.sampled_from([2, 2, 18])),
+                min_size=0, max_size=60),
+       st.sampled_from([1, 3, 60]))
+def test_syn_rule_property(spark, events, bucket):
+    rows = [packet(i + 1, T0 + dt.timedelta(milliseconds=ms), src=f"10.0.0.{s}", flags=f)
+            for i, (s, ms, f) in enumerate(events)]
+    rows += [dict(r) for r in rows[:5]]
+    if not rows:
+        return
+    assert _flagged(spark, rows, bucket_seconds=bucket) == _direct(rows)
