@@ -35,3 +35,11 @@ def test_snapshot_replaces_previous_table(spark, scratch):
     first = inventory_jobs.vm_inventory_snapshot(spark, root, out_path=f"{scratch}/snap").count()
     second = inventory_jobs.vm_inventory_snapshot(spark, root, out_path=f"{scratch}/snap").count()
     assert first == second > 0
+
+
+def test_named_inventory_readers(spark):
+    from fleetlens.sources.inventory import read_vm_ids, read_vm_info, read_vm_macs
+    root = f"{data_dir()}/sf0.01"
+    assert read_vm_info(spark, root=root).columns == ["resource_id", "project", "user_name", "hostname"]
+    assert read_vm_ids(spark, root=root).columns == ["resource_id", "id"]
+    assert read_vm_macs(spark, root=root).columns == ["mac", "resource_id"]
