@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import TimeLike, trailing_bounds
+from fleetlens.functions.timeutil import TimeLike, in_closed_range, trailing_bounds
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.operators.meters import CPU_METER, meter_average
 from fleetlens.session import checkpoint
@@ -169,13 +169,80 @@ def node_link_documents(targets: DataFrame, nvertices: DataFrame, nlinks: DataFr
             .select("target_vm", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document")))
 
 
+# Up to this many targets, documents are built from the flows and samples of their neighbourhoods only.
+TARGETED_MAX = 1_000
+# Largest interface or VM set used as a broadcast filter in the targeted path.
+TARGETED_FILTER_MAX = 1_000_000
+
+
 def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm_ids: DataFrame,
-                     vm_macs: DataFrame, targets: DataFrame, as_of: TimeLike) -> DataFrame:
-    """One-hop traffic graph document of every requested VM that has an id."""
+                     vm_macs: DataFrame, targets: DataFrame, as_of: TimeLike,
+                     targeted: bool | None = None) -> DataFrame:
+    """One-hop traffic graph document of every requested VM that has an id.
+
+    The targeted path reads only the flows and samples of the targets'
+    neighbourhoods; the fleet path builds the whole edge and vertex sets once
+    and cuts every neighbourhood from them. ``targeted=None`` takes the
+    targeted path for up to ``TARGETED_MAX`` targets.
+    """
+    resolved = known_targets(targets, vm_ids)
+    if targeted is None:
+        targeted = resolved.limit(TARGETED_MAX + 1).count() <= TARGETED_MAX
+    if targeted:
+        docs = _targeted_graph(samples, flows, vm_info, vm_ids, vm_macs, resolved, as_of)
+        if docs is not None:
+            return docs
     from fleetlens.operators.traffic import vm_edges
     edges = materialize(vm_edges(flows, vm_macs, vm_ids, as_of))
     vertices = materialize(vm_vertices(samples, vm_info, vm_ids, as_of))
-    resolved = known_targets(targets, vm_ids)
     members = neighborhood_members(edges, resolved)
     return node_link_documents(resolved, neighborhood_vertices(members, vertices),
                                neighborhood_links(resolved, vertices, edges))
+
+
+def _small(df: DataFrame) -> DataFrame | None:
+    """The table, materialised and marked for broadcast, or None when it exceeds the filter bound."""
+    kept = materialize(df)
+    return F.broadcast(kept) if kept.limit(TARGETED_FILTER_MAX + 1).count() <= TARGETED_FILTER_MAX else None
+
+
+def _targeted_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm_ids: DataFrame,
+                    vm_macs: DataFrame, resolved: DataFrame, as_of: TimeLike) -> DataFrame | None:
+    """Documents for a few targets from their neighbourhoods' flows and samples only.
+
+    1. Flows of the window touching a target interface give the edges at
+       the targets, hence the members (targets and their neighbours).
+    2. Flows between two member interfaces give every edge among members,
+       complete, since all interface pairs of a VM pair are among them.
+    3. Only the members' cpu_util samples are averaged.
+    Returns None when a filter set exceeds its bound (the fleet path is used).
+    """
+    from fleetlens.operators.traffic import mac_id_map, pair_means, resolve_pairs
+    start, end = trailing_bounds(as_of, TWO_HOURS)
+    ids = mac_id_map(vm_macs, vm_ids)
+    target_macs = _small(ids.join(resolved.select(F.col("target_id").alias("id")), "id", "left_semi").select("mac"))
+    if target_macs is None:
+        return None
+    # Interface filters come before the pair means: a kept pair keeps all of its rows.
+    window = flows.where(in_closed_range("timestamp", start, end)).select(
+        F.lower("src_mac").alias("src_mac"), F.lower("dst_mac").alias("dst_mac"), "bandwidth")
+    t_src, t_dst = target_macs.withColumnRenamed("mac", "src_mac"), target_macs.withColumnRenamed("mac", "dst_mac")
+    from_targets = window.join(t_src, "src_mac", "left_semi")
+    to_targets = window.join(t_src, "src_mac", "left_anti").join(t_dst, "dst_mac", "left_semi")
+    at_targets = pair_means(from_targets.unionByName(to_targets)).drop("sample_count")
+    incident = resolve_pairs(at_targets, ids)
+    members = neighborhood_members(incident, resolved)
+    member_ids = members.select("id").distinct()
+    member_macs = _small(ids.join(member_ids, "id", "left_semi").select("mac"))
+    member_vms = _small(vm_ids_dedup(vm_ids).join(member_ids, "id", "left_semi").select("resource_id"))
+    if member_macs is None or member_vms is None:
+        return None
+    among = (window.join(member_macs.withColumnRenamed("mac", "src_mac"), "src_mac", "left_semi")
+             .join(member_macs.withColumnRenamed("mac", "dst_mac"), "dst_mac", "left_semi"))
+    edges = materialize(resolve_pairs(pair_means(among).drop("sample_count"), ids))
+    cpu = (meter_average(samples.join(member_vms, "resource_id", "left_semi"), CPU_METER, start, end)
+           .select("resource_id", F.col("avg_volume").alias("cpu_utilization")))
+    vertices = materialize(attach_vm_info(cpu, vm_info).join(vm_ids_dedup(vm_ids), "resource_id", "inner")
+                           .select("id", *VERTEX_ATTRS))
+    return node_link_documents(resolved, neighborhood_vertices(members, vertices),
+                               neighborhood_links(resolved, vertices, edges))

@@ -121,10 +121,11 @@ def neighborhood_links(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
 
 
 def connection_graph_documents(spark: SparkSession, root: str, targets: DataFrame,
-                               as_of: TimeLike = AS_OF) -> DataFrame:
-    """(target_vm, document) for every requested VM that has an id."""
+                               as_of: TimeLike = AS_OF, targeted: bool | None = None) -> DataFrame:
+    """(target_vm, document) for every requested VM that has an id (see ``graph.connection_graph``)."""
     t = Tables(spark, root)
-    return graph.connection_graph(t.meter_samples, t.flow_samples, t.vm_info, t.vm_ids, t.vm_macs, targets, as_of)
+    return graph.connection_graph(t.meter_samples, t.flow_samples, t.vm_info, t.vm_ids, t.vm_macs, targets, as_of,
+                                  targeted)
 
 
 def connection_graph_document(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
@@ -141,7 +142,7 @@ def connection_graph_fleet(spark: SparkSession, root: str, as_of: TimeLike = AS_
                            out_path: str | None = None) -> DataFrame:
     """Documents of every known VM as JSON lines {target_vm, document}, replacing the previous run."""
     t = Tables(spark, root)
-    docs = connection_graph_documents(spark, root, all_vm_targets(t), as_of)
+    docs = connection_graph_documents(spark, root, all_vm_targets(t), as_of, targeted=False)
     path = out_path or work_path(spark, "connection_graph_fleet")
     sinks.write_json_lines(docs, path)
     return spark.read.schema("target_vm string, document string").json(path)

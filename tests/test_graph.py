@@ -193,3 +193,18 @@ def test_edge_weights_add_up_to_pair_means(spark):
     resolvable = pairs.where(ok("src_mac") & ok("dst_mac")).agg(F.sum("bandwidth")).collect()[0][0]
     edges = graph_jobs.vm_edges(spark, root).agg(F.sum("bandwidth")).collect()[0][0]
     assert abs(resolvable - edges) <= 1e-9 * abs(edges)
+
+
+def test_targeted_documents_equal_fleet_documents(spark):
+    from fleetlens.plans import graph_jobs
+    from tests.conftest import data_dir
+    root = f"{data_dir()}/odd"
+    t = graph_jobs.Tables(spark, root)
+    everyone = graph_jobs.all_vm_targets(t)
+    fleet = {r.target_vm: json.loads(r.document)
+             for r in graph_jobs.connection_graph_documents(spark, root, everyone, targeted=False).collect()}
+    busy = sorted(fleet, key=lambda k: (-len(fleet[k]["links"]), k))[:6] + ["not-a-vm"]
+    few = spark.createDataFrame([(v,) for v in busy], "resource_id string")
+    targeted = {r.target_vm: json.loads(r.document)
+                for r in graph_jobs.connection_graph_documents(spark, root, few, targeted=True).collect()}
+    assert targeted == {v: fleet[v] for v in busy if v in fleet}
