@@ -24,6 +24,11 @@ TWO_HOURS = dt.timedelta(hours=2)
 VERTEX_ATTRS = ["resource_id", "cpu_utilization", "project", "user_name", "hostname"]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small, reused intermediate (edges, vertices) once to the checkpoint folder.
 
@@ -169,10 +174,10 @@ def node_link_documents(targets: DataFrame, nvertices: DataFrame, nlinks: DataFr
             .select("target_vm", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document")))
 
 
-# Up to this many targets, documents are built from the flows and samples of their neighbourhoods only.
+# Up to this many targets, and from this estimated flow-table size on, documents are built from the
+# flows and samples of the targets' neighbourhoods only; below it one pass over all flows is cheaper.
 TARGETED_MAX = 1_000
-# Largest interface or VM set used as a broadcast filter in the targeted path.
-TARGETED_FILTER_MAX = 1_000_000
+TARGETED_MIN_FLOW_BYTES = 1 << 30
 
 
 def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm_ids: DataFrame,
@@ -183,15 +188,15 @@ def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, v
     The targeted path reads only the flows and samples of the targets'
     neighbourhoods; the fleet path builds the whole edge and vertex sets once
     and cuts every neighbourhood from them. ``targeted=None`` takes the
-    targeted path for up to ``TARGETED_MAX`` targets.
+    targeted path for up to ``TARGETED_MAX`` targets when the flow table is
+    estimated at ``TARGETED_MIN_FLOW_BYTES`` or more.
     """
     resolved = known_targets(targets, vm_ids)
     if targeted is None:
-        targeted = resolved.limit(TARGETED_MAX + 1).count() <= TARGETED_MAX
+        targeted = (estimated_bytes(flows) >= TARGETED_MIN_FLOW_BYTES
+                    and resolved.limit(TARGETED_MAX + 1).count() <= TARGETED_MAX)
     if targeted:
-        docs = _targeted_graph(samples, flows, vm_info, vm_ids, vm_macs, resolved, as_of)
-        if docs is not None:
-            return docs
+        return _targeted_graph(samples, flows, vm_info, vm_ids, vm_macs, resolved, as_of)
     from fleetlens.operators.traffic import vm_edges
     edges = materialize(vm_edges(flows, vm_macs, vm_ids, as_of))
     vertices = materialize(vm_vertices(samples, vm_info, vm_ids, as_of))
@@ -200,14 +205,8 @@ def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, v
                                neighborhood_links(resolved, vertices, edges))
 
 
-def _small(df: DataFrame) -> DataFrame | None:
-    """The table, materialised and marked for broadcast, or None when it exceeds the filter bound."""
-    kept = materialize(df)
-    return F.broadcast(kept) if kept.limit(TARGETED_FILTER_MAX + 1).count() <= TARGETED_FILTER_MAX else None
-
-
 def _targeted_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm_ids: DataFrame,
-                    vm_macs: DataFrame, resolved: DataFrame, as_of: TimeLike) -> DataFrame | None:
+                    vm_macs: DataFrame, resolved: DataFrame, as_of: TimeLike) -> DataFrame:
     """Documents for a few targets from their neighbourhoods' flows and samples only.
 
     1. Flows of the window touching a target interface give the edges at
@@ -215,14 +214,13 @@ def _targeted_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm
     2. Flows between two member interfaces give every edge among members,
        complete, since all interface pairs of a VM pair are among them.
     3. Only the members' cpu_util samples are averaged.
-    Returns None when a filter set exceeds its bound (the fleet path is used).
+    The interface and VM sets are semi-join filters; adaptive execution
+    broadcasts them when their measured size is small and shuffles otherwise.
     """
     from fleetlens.operators.traffic import mac_id_map, pair_means, resolve_pairs
     start, end = trailing_bounds(as_of, TWO_HOURS)
     ids = mac_id_map(vm_macs, vm_ids)
-    target_macs = _small(ids.join(resolved.select(F.col("target_id").alias("id")), "id", "left_semi").select("mac"))
-    if target_macs is None:
-        return None
+    target_macs = ids.join(resolved.select(F.col("target_id").alias("id")), "id", "left_semi").select("mac")
     # Interface filters come before the pair means: a kept pair keeps all of its rows.
     window = flows.where(in_closed_range("timestamp", start, end)).select(
         F.lower("src_mac").alias("src_mac"), F.lower("dst_mac").alias("dst_mac"), "bandwidth")
@@ -231,12 +229,10 @@ def _targeted_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm
     to_targets = window.join(t_src, "src_mac", "left_anti").join(t_dst, "dst_mac", "left_semi")
     at_targets = pair_means(from_targets.unionByName(to_targets)).drop("sample_count")
     incident = resolve_pairs(at_targets, ids)
-    members = neighborhood_members(incident, resolved)
+    members = materialize(neighborhood_members(incident, resolved))
     member_ids = members.select("id").distinct()
-    member_macs = _small(ids.join(member_ids, "id", "left_semi").select("mac"))
-    member_vms = _small(vm_ids_dedup(vm_ids).join(member_ids, "id", "left_semi").select("resource_id"))
-    if member_macs is None or member_vms is None:
-        return None
+    member_macs = ids.join(member_ids, "id", "left_semi").select("mac")
+    member_vms = vm_ids_dedup(vm_ids).join(member_ids, "id", "left_semi").select("resource_id")
     among = (window.join(member_macs.withColumnRenamed("mac", "src_mac"), "src_mac", "left_semi")
              .join(member_macs.withColumnRenamed("mac", "dst_mac"), "dst_mac", "left_semi"))
     edges = materialize(resolve_pairs(pair_means(among).drop("sample_count"), ids))
