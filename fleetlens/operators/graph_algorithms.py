@@ -7,7 +7,7 @@ session's checkpoint folder so a lost executor only costs the last step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import checkpoint
@@ -47,20 +47,25 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def _least_neighbour(pairs: DataFrame) -> DataFrame:
+    """(a, m): the least ``b`` of every ``a``; minima combine before the shuffle, so a busy vertex costs little."""
+    return pairs.groupBy("a").agg(F.min("b").alias("m"))
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the least vertex of u's closed neighbourhood."""
-    by_vertex = Window.partitionBy("a")
-    both = _both_ways(pairs).withColumn("m", F.least(F.min("b").over(by_vertex), F.col("a")))
-    out = both.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    both = _both_ways(pairs)
+    least = _least_neighbour(both).select("a", F.least("m", "a").alias("m"))
+    out = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the least of them."""
-    by_vertex = Window.partitionBy("a")
-    low = _both_ways(pairs).where(F.col("b") < F.col("a")).withColumn("m", F.min("b").over(by_vertex))
-    out = low.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
-        low.select("a", F.col("m").alias("b")))
+    low = _both_ways(pairs).where(F.col("b") < F.col("a"))
+    least = _least_neighbour(low)
+    out = low.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        least.select("a", F.col("m").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -71,35 +76,39 @@ def _fingerprint(pairs: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(id, component_id, component_size): component_id is the least id in the component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(id, component_id) of every vertex that has an edge; component_id is the least id in the component.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) turn each component into a
     star around its least vertex in O(log^2 n) rounds, whatever the
-    diameter. Each step is an aggregation and a join over the edge list;
-    every round is checkpointed, and the loop stops when the edge set no
-    longer changes (compared by count and a sum of 64-bit hashes).
+    diameter. Each step takes per-vertex minima and joins them back, so
+    adaptive execution can split the join at a busy centre. Every round is
+    checkpointed, and the loop ends when the edge set no longer changes
+    (compared by count and a sum of 64-bit hashes), which the algorithm
+    guarantees to happen.
     """
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     pairs = _cut(edges.where(F.col("src") != F.col("dst"))
                  .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
-    seen = _fingerprint(pairs)
-    for _ in range(max_rounds):
+    seen, current = None, _fingerprint(pairs)
+    while current != seen:
         pairs = _cut(_small_star(_large_star(pairs)))
-        current = _fingerprint(pairs)
-        if current == seen:
-            break
-        seen = current
+        seen, current = current, _fingerprint(pairs)
     # A star: every non-centre vertex has one edge to its centre, the least vertex of the component.
     centre = pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component_id"))
-    labels = ends.join(centre, "id", "left").select(
+    return ends.join(centre, "id", "left").select(
         "id", F.coalesce("component_id", F.col("id")).alias("component_id"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, component_id, component_size): ``component_labels`` with the number of vertices per component."""
+    labels = component_labels(edges)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 1000,
              steps_per_check: int = 10) -> DataFrame:
     """(id, rank): weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
@@ -110,6 +119,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     the result is scaled to sum to 1. Several steps are planned between
     reliable checkpoints, and the largest relative change decides when to stop
     (the remaining error is at most about d / (1 - d) times that change).
+    Ranks that have not settled after ``max_iter`` steps raise an error.
     """
     e = edges.select("src", "dst", F.col("bandwidth").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
@@ -130,15 +140,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                       .unionByName(unreached)
 
     ranks = verts.select("id", F.lit(1.0 / n).alias("r"))
-    done = 0
-    while done < max_iter:
+    done, change = 0, float("inf")
+    while change >= tol:
+        if done >= max_iter:
+            raise RuntimeError(f"PageRank still changes by {change:.1e} after {done} steps; raise max_iter")
         for _ in range(steps_per_check):
             ranks = step(ranks)
         ranks = _cut(ranks)
         done += steps_per_check
         change = (step(ranks).alias("a").join(ranks.alias("b"), "id")
                   .agg(F.max(F.abs(F.col("a.r") - F.col("b.r")) / F.col("a.r")).alias("d")).collect()[0]["d"])
-        if change is None or change < tol:
-            break
     total = ranks.agg(F.sum("r")).collect()[0][0]
     return ranks.select("id", (F.col("r") / F.lit(total)).alias("rank"))

@@ -208,3 +208,19 @@ def test_targeted_documents_equal_fleet_documents(spark):
     targeted = {r.target_vm: json.loads(r.document)
                 for r in graph_jobs.connection_graph_documents(spark, root, few, targeted=True).collect()}
     assert targeted == {v: fleet[v] for v in busy if v in fleet}
+
+
+def test_components_with_one_large_star(spark):
+    spokes = [(i, 7, 1.0) if i % 2 else (7, i, 1.0) for i in range(100, 3100)]
+    apart = [(i, i + 1, 1.0) for i in range(5000, 5010, 2)]
+    df = spark.createDataFrame(spokes + apart, "src long, dst long, bandwidth double")
+    got = {r.id: (r.component_id, r.component_size) for r in connected_components(df).collect()}
+    assert got[7] == (7, 3001) and all(got[i] == (7, 3001) for i in range(100, 3100))
+    assert all(got[i + 1] == (i, 2) for i in range(5000, 5010, 2))
+
+
+def test_pagerank_that_does_not_settle_raises(spark):
+    import pytest
+    df, _ = _random_edges(spark)
+    with pytest.raises(RuntimeError, match="still changes"):
+        pagerank(df.withColumn("bandwidth", df.src * 0 + 1.0), tol=1e-300, max_iter=10)
