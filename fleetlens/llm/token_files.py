@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 # Encoded pieces each Python worker remembers, and the longest piece worth remembering.
 KNOWN_PIECES = 1 << 19
 LONGEST_KNOWN = 64
+# Last letter of the Latin blocks, which every Unicode version classes alike.
+LAST_LATIN = "\u024f"
 # ORC layout: documents per row group and bytes per stripe.
 ROW_GROUP = 1000
 STRIPE_BYTES = 16 << 20
@@ -34,6 +37,7 @@ class _Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.endings: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -41,10 +45,17 @@ class _Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise KeyError(piece)
-        ids = self.whole(" " + piece)
+        word = piece.rstrip(punctuation)
+        if word != piece and word[-1:].isalpha() and word[-1] <= LAST_LATIN:
+            # A token never spans a letter and the punctuation after it, so words are shared by all their endings.
+            end = piece[len(word):]
+            ids = self[word] + (self.endings.get(end) or self.endings.setdefault(end, self.whole(end)))
+        else:
+            ids = self.whole(" " + piece)
         if len(piece) <= LONGEST_KNOWN:
             if len(self) >= KNOWN_PIECES:
                 self.clear()
+                self.endings.clear()
             self[piece] = ids
         return ids
 
