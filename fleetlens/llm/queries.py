@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from fleetlens.llm import simhash_groups, token_files
+from fleetlens.llm import decontamination, mixture, simhash_groups, token_files
 from fleetlens.session import work_path
 
 
@@ -34,3 +35,37 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """(doc_id, fingerprint, component_id): SimHash over three-word shingles, linked at up to three differing bits."""
     return simhash_groups.simhash_groups(_documents(spark, root), shingle=3, max_distance=3)
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """(source, weight, slope): sources by code point, NULL last, weigh 3, 1, 2 and so on.
+
+    Sources of weight 3 are read more at the start of training, those of weight 2 towards its end.
+    """
+    place = F.pmod(F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1, F.lit(3))
+    pick = lambda *values: F.element_at(F.array(*map(F.lit, values)), place + 1)
+    return docs.select("source").distinct().select("source", pick(3.0, 1.0, 2.0).alias("weight"),
+                                                   pick(-0.5, 0.0, 0.5).alias("slope"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, size, source_size, target, taken, position) in training order.
+
+    The mixture has one and a half times the words of all documents, at most
+    twice those of a source. ``position`` is the time, from 0 to 1, at which a
+    document is due first; it is NULL for those that are not taken, which come last.
+    """
+    docs = _documents(spark, root)
+    plan = mixture.plan_mixture(docs, source_weights(docs), total=1.5, limit=2.0)
+    return plan.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken",
+                       F.get("mix.positions", F.lit(0)).alias("position")).orderBy(F.col("position").asc_nulls_last())
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, n_words, n_hit, n_items, items_sha256, contaminated): shared passages of ten words or more.
+
+    ``items_sha256`` hashes the comma-joined ids of the items found.
+    """
+    found = decontamination.benchmark_overlap(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
