@@ -81,10 +81,12 @@ def _hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         met = kept.join(F.broadcast(side), F.col("hash") == F.col("item_hash"))
         met = met.select("id", "digest", "item", "place", "theirs", F.struct(*_around(window)).alias("own"))
         run = lambda part: _common_start(F.col(f"own.{part}"), F.col(f"theirs.{part}"), window - gram)
-        met = met.where(F.col("own.gram") == F.col("theirs.gram")).select(
-            "id", "digest", "item", (F.col("place") - run("before")).alias("start"),
-            (F.col("place") + gram + run("after")).alias("end"))
-        found.append(met.where(F.col("end") - F.col("start") >= window))
+        span = F.struct((F.col("place") - run("before")).alias("start"), (F.col("place") + gram + run("after")).alias("end"))
+        # Exploding one span keeps the comparison of words above the join; the optimizer would otherwise make it
+        # a join condition and copy each document's words for every k-gram.
+        met = met.select("id", "digest", "item", F.explode_outer(F.array(
+            F.when(F.col("own.gram") == F.col("theirs.gram"), span))).alias("span"))
+        found.append(met.where(F.col("span.end") - F.col("span.start") >= window).select("id", "digest", "item", "span.*"))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -44,7 +44,7 @@ def _due(share: Column, slope: Column) -> Column:
 
 def plan_mixture(docs: DataFrame, weights: DataFrame, total: float = 1.0, limit: float = 2.0, id_col: str = "doc_id",
                  text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
-    """``docs`` with a column ``mix`` of struct(size, source_size, target, taken, positions).
+    """``docs`` with a column ``_mix`` of struct(size, source_size, target, taken, positions).
 
     ``weights`` has one row (source, weight, slope) for each source, with a
     positive weight and a slope from -1 (read early) to 1 (read late); a NULL
@@ -58,7 +58,8 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, total: float = 1.0, limit:
     """
     key = lambda source: F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
     drawn = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key(F.col(source_col)).alias("key"),
+    own = {c: f"_doc_{i}" for i, c in enumerate(docs.columns)}  # out of the way of the columns added here
+    rows = docs.select(*[F.col(f"`{c}`").alias(o) for c, o in own.items()], key(F.col(source_col)).alias("key"),
                        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        drawn.alias("drawn")).withColumn("part", F.pmod("drawn", F.lit(PARTS)))
 
@@ -80,8 +81,8 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, total: float = 1.0, limit:
     share = lambda i: (F.col("start") + i * F.col("source_size")) / F.col("target")
     positions = F.transform(F.slice(F.sequence(F.lit(0), "copies"), F.lit(1), F.col("copies")),
                             lambda i: _due(share(i), F.col("slope")))
-    return placed.select("doc.*", F.struct("size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-                                           positions.alias("positions")).alias("mix"))
+    return placed.select(*[F.col(o).alias(c) for c, o in own.items()], F.struct("size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                                           positions.alias("positions")).alias("_mix"))
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -89,5 +90,5 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
 
     Takes the options of ``plan_mixture``. A document that is not taken is left out.
     """
-    taken = plan_mixture(docs, weights, **options).select("*", F.explode("mix.positions").alias("_position"))
+    taken = plan_mixture(docs, weights, **options).select("*", F.explode("_mix.positions").alias("_position"))
     return taken.orderBy("_position").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -57,8 +57,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = _documents(spark, root)
     plan = mixture.plan_mixture(docs, source_weights(docs), total=1.5, limit=2.0)
-    return plan.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken",
-                       F.get("mix.positions", F.lit(0)).alias("position")).orderBy(F.col("position").asc_nulls_last())
+    return plan.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target", "_mix.taken",
+                       F.get("_mix.positions", F.lit(0)).alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

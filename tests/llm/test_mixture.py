@@ -35,7 +35,7 @@ def weights_of(spark, slope=0.0):
 
 def test_plan(spark, corpus):
     rows, df = corpus
-    plan = mixture.plan_mixture(df, weights_of(spark, 0.5), total=1.5, limit=2.0).select("doc_id", "source", "text", "mix.*")
+    plan = mixture.plan_mixture(df, weights_of(spark, 0.5), total=1.5, limit=2.0).select("doc_id", "source", "text", "_mix.*")
     got = plan.collect()
     assert len(got) == len(rows)
     sizes, taken, longest, targets = defaultdict(int), defaultdict(int), defaultdict(int), {}
@@ -50,7 +50,7 @@ def test_plan(spark, corpus):
     for k in sizes:
         assert targets[k] == pytest.approx(want[k]) and abs(taken[k] - want[k]) <= longest[k] / 2
         assert all(r.source_size == sizes[k] for r in got if r.source == k)
-    again = mixture.plan_mixture(df.repartition(2), weights_of(spark, 0.5), total=1.5).select("doc_id", "source", "text", "mix.*")
+    again = mixture.plan_mixture(df.repartition(2), weights_of(spark, 0.5), total=1.5).select("doc_id", "source", "text", "_mix.*")
     assert sorted(map(str, again.collect())) == sorted(map(str, got))
 
 
