@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, mixture, simhash_groups, token_files
+from fleetlens.llm import decontamination, mixture, pitman_yor, quality, simhash_groups, token_files, toxicity
 from fleetlens.session import work_path
 
 
@@ -16,6 +16,37 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def _remainder(modulus: int):
+    """The CRC-32 of a document's id as text, modulo ``modulus``, which splits documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def _scored(docs: DataFrame, held_out, score) -> DataFrame:
+    rows = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted): the probability that a document is toxic; a fifth is never learnt from."""
+    docs, held_out = _documents(spark, root), _remainder(5) == 0
+    model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
+    return _scored(docs, held_out, toxicity.toxicity(F.col("text"), model))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted): how likely a document is of good quality; a third is never learnt from."""
+    docs, held_out = _documents(spark, root), _remainder(3) == 1
+    model = quality.train(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
+    return _scored(docs, held_out, quality.quality(F.col("text"), model))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score); a seventh of the documents is never learnt from."""
+    docs, held_out = _documents(spark, root), _remainder(7) == 2
+    scores = pitman_yor.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
