@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, mixture, pitman_yor, quality, simhash_groups, token_files, toxicity
+from fleetlens.llm import (decontamination, license_scan, main_text, mixture, pitman_yor, quality, simhash_groups,
+                           token_files, toxicity)
 from fleetlens.session import work_path
 
 
@@ -100,3 +101,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = decontamination.benchmark_overlap(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), window=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """(doc_id, license, containment): documents that hold at least 0.8 of the shingles of a licence notice."""
+    return license_scan.scan_licenses(_documents(spark, root), license_scan.notices(spark), similarity=0.8)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """(page_id, url, text, n_chars): the main text of every page."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    found = pages.select("page_id", "url", main_text.main_text(F.col("html"), main_text.train(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
