@@ -34,8 +34,9 @@ LETTER_DISCOUNT = 0.5
 SWEEPS, BURN_IN = 12, 4
 # Different words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 19
-# The most frequent words, which every scoring task gets; all others are joined.
-FREQUENT_WORDS = 1 << 17
+# Words that make up at least one in so many training tokens, so there are no more of them, are sent to every
+# scoring task; all others are joined.
+FREQUENT_WORDS = 1 << 19
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -187,7 +188,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     new_words = STRENGTH + discount * opened
     unseen = float(np.log10(new_words * max(1 - spelled, 1e-9)))
 
-    top = seated.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = seated.where(F.col("n") >= total / FREQUENT_WORDS).toPandas()
     chances = top["n"] - discount * top["tables"] + new_words * 10 ** top["spelled"]
     frequent = docs.sparkSession.sparkContext.broadcast((
         {bytes(w): i for i, w in enumerate(top["word"])}, np.append(np.log10(top["n"] + 1.0), 0), np.append(np.log10(chances), 0)))

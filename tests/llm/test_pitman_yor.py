@@ -35,7 +35,7 @@ def test_tables_stay_between_one_and_the_customers():
     assert drawn[:, 2].mean() == pytest.approx(1 + 2 / 2.5, abs=0.2)
 
 
-@pytest.mark.parametrize("frequent", [5, 1 << 17])
+@pytest.mark.parametrize("frequent", [20, 1 << 19])
 def test_scores(spark, monkeypatch, frequent):
     monkeypatch.setattr(py, "FREQUENT_WORDS", frequent)
     rnd = random.Random(1)
@@ -53,6 +53,6 @@ def test_scores(spark, monkeypatch, frequent):
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
     assert all(r.train_tokens == total and r.score < 0 for r in got)
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
-    if frequent == 5:
+    if frequent == 20:
         assert py.score_texts(frame(held), frame(train).limit(0)).count() == len(held)
         assert py.score_texts(frame(held).limit(0), frame(train)).count() == 0
