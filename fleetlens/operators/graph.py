@@ -24,11 +24,6 @@ TWO_HOURS = dt.timedelta(hours=2)
 VERTEX_ATTRS = ["resource_id", "cpu_utilization", "project", "user_name", "hostname"]
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (file sizes for a scan); no job is run."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small, reused intermediate (edges, vertices) once to the checkpoint folder.
 
@@ -174,27 +169,17 @@ def node_link_documents(targets: DataFrame, nvertices: DataFrame, nlinks: DataFr
             .select("target_vm", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document")))
 
 
-# Up to this many targets, and from this estimated flow-table size on, documents are built from the
-# flows and samples of the targets' neighbourhoods only; below it one pass over all flows is cheaper.
-TARGETED_MAX = 1_000
-TARGETED_MIN_FLOW_BYTES = 1 << 30
-
-
 def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm_ids: DataFrame,
                      vm_macs: DataFrame, targets: DataFrame, as_of: TimeLike,
-                     targeted: bool | None = None) -> DataFrame:
+                     targeted: bool = False) -> DataFrame:
     """One-hop traffic graph document of every requested VM that has an id.
 
-    The targeted path reads only the flows and samples of the targets'
-    neighbourhoods; the fleet path builds the whole edge and vertex sets once
-    and cuts every neighbourhood from them. ``targeted=None`` takes the
-    targeted path for up to ``TARGETED_MAX`` targets when the flow table is
-    estimated at ``TARGETED_MIN_FLOW_BYTES`` or more.
+    ``targeted`` is for a request of some VMs: it reads only the flows and
+    samples of their neighbourhoods. Otherwise the whole edge and vertex sets
+    are built once and every neighbourhood is cut from them, which suits a run
+    over the fleet.
     """
     resolved = known_targets(targets, vm_ids)
-    if targeted is None:
-        targeted = (estimated_bytes(flows) >= TARGETED_MIN_FLOW_BYTES
-                    and resolved.limit(TARGETED_MAX + 1).count() <= TARGETED_MAX)
     if targeted:
         return _targeted_graph(samples, flows, vm_info, vm_ids, vm_macs, resolved, as_of)
     from fleetlens.operators.traffic import vm_edges

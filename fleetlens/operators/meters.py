@@ -148,10 +148,11 @@ def late_samples(samples: DataFrame, threshold: dt.timedelta = dt.timedelta(minu
 
 def meter_view(samples: DataFrame, meter: str, start: str, end: str) -> str:
     """Register one meter's rows as a session view named 'VmTable_<meter>_<start>_to_<end>'
-    (time characters turned into '_'); the view is not filtered by time. Returns the name."""
+    (time characters turned into '_'); the view is not filtered by time. Returns the name,
+    which SQL needs in backquotes when the meter has a dot in it."""
     from fleetlens.functions.timeutil import view_name
     name = view_name(meter, start, end)
-    filter_meter(samples, meter).createOrReplaceTempView(name)
+    filter_meter(samples, meter).createOrReplaceTempView(f"`{name}`")
     return name
 
 

@@ -121,7 +121,7 @@ def neighborhood_links(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
 
 
 def connection_graph_documents(spark: SparkSession, root: str, targets: DataFrame,
-                               as_of: TimeLike = AS_OF, targeted: bool | None = None) -> DataFrame:
+                               as_of: TimeLike = AS_OF, targeted: bool = False) -> DataFrame:
     """(target_vm, document) for every requested VM that has an id (see ``graph.connection_graph``)."""
     t = Tables(spark, root)
     return graph.connection_graph(t.meter_samples, t.flow_samples, t.vm_info, t.vm_ids, t.vm_macs, targets, as_of,
@@ -133,7 +133,7 @@ def connection_graph_document(spark: SparkSession, root: str, as_of: TimeLike =
     """Node-link documents of the requested VMs (default: the busiest VM), one file folder per VM."""
     t = Tables(spark, root)
     wanted = targets if targets is not None else busiest_vm_target(t)
-    docs = checkpoint(connection_graph_documents(spark, root, wanted, as_of))
+    docs = checkpoint(connection_graph_documents(spark, root, wanted, as_of, targeted=True))
     sinks.write_graph_documents(docs, out_path or work_path(spark, "connection_graph"))
     return docs
 

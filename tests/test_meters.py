@@ -95,3 +95,10 @@ def test_schema_check_rejects_missing_and_retyped(spark):
         except SchemaMismatch:
             continue
         raise AssertionError("expected SchemaMismatch")
+
+
+def test_meter_view_with_a_dot_in_the_meter(spark):
+    from fleetlens.operators.meters import meter_view
+    df = spark.createDataFrame([("v", "memory.usage"), ("v", "cpu")], "resource_id string, counter_name string")
+    name = meter_view(df, "memory.usage", "2026-05-04 00:00:00", "2026-05-05 00:00:00")
+    assert "memory.usage" in name and spark.sql(f"SELECT * FROM `{name}`").count() == 1
