@@ -41,10 +41,13 @@ def fit(texts: list[str], labels: list[int], cost: float = 1.0, epochs: int = 20
     Each text's features are scaled to length 1. N-grams of fewer than
     ``least_documents`` texts are left out.
     """
-    grams = [ngrams(t) for t in texts]
-    counts = Counter(g for found in grams for g in found)
-    known = {g: i for i, g in enumerate(sorted((g for g, n in counts.items() if n >= least_documents), key=str))}
-    rows = [_features(found, known) for found in grams]
+    words = Counter(g for t in texts for g in ngrams(t) if isinstance(g, str))
+    words = {g for g, n in words.items() if n >= least_documents}
+    # A pair is at most as frequent as its words, which spares counting most pairs.
+    pairs = Counter(g for t in texts for g in ngrams(t) if isinstance(g, tuple) and words.issuperset(g))
+    known = {g: i for i, g in enumerate(sorted([*words, *(g for g, n in pairs.items() if n >= least_documents)], key=str))}
+    del pairs
+    rows = [_features(ngrams(t), known) for t in texts]
     sign = np.where(np.asarray(labels) > 0, 1.0, -1.0)
     totals = {}
     for side in (1.0, -1.0):
