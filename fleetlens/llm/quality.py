@@ -9,45 +9,69 @@ descent.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.labels import labelled_sample
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-SAME = "="  # stands for a word that repeats the one before it
-Model = tuple[dict, np.ndarray, np.ndarray]
+SAME = np.uint64(1)  # stands for a word that repeats the one before it
+PAIR = np.uint64(0x9E3779B97F4A7C15)  # any odd number: sets the first word of a pair apart from the second
+# Pieces of text whose hashes each Python worker remembers, and the longest piece worth remembering.
+KNOWN_PIECES = 1 << 19
+LONGEST_KNOWN = 64
+Model = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def ngrams(text: str | None) -> set:
-    """The words, runs of punctuation, and pairs of neighbours that a text has."""
-    tokens = TOKEN.findall(text or "")
-    tokens = [SAME if a == b else b for a, b in zip([None, *tokens], tokens)]
-    return {*tokens, *zip(tokens, tokens[1:])}
+class _TokenHashes(dict):
+    """64-bit hashes, as bytes, of the words and runs of punctuation in a piece of text without white space."""
 
+    def __missing__(self, piece: str) -> bytes:
+        hashes = b"".join(xxhash.xxh64_digest(t.encode()) for t in TOKEN.findall(piece))
+        if len(piece) <= LONGEST_KNOWN:
+            if len(self) >= KNOWN_PIECES:
+                self.clear()
+            self[piece] = hashes
+        return hashes
 
-def _features(grams: set, known: dict) -> np.ndarray:
-    return np.fromiter((known[g] for g in grams if g in known), np.int64)
+
+_hashes = _TokenHashes()
+
+
+def ngrams(text: str | None) -> np.ndarray:
+    """Ascending hashes of the words, runs of punctuation, and pairs of neighbours that a text has."""
+    tokens = np.frombuffer(b"".join(map(_hashes.__getitem__, (text or "").split())), "<u8")
+    repeats = np.flatnonzero(tokens[1:] == tokens[:-1]) + 1
+    if len(repeats):
+        tokens = tokens.copy()
+        tokens[repeats] = SAME
+    grams = np.sort(np.concatenate([tokens, tokens[:-1] * PAIR + tokens[1:]]))
+    return grams[np.diff(grams, prepend=~grams[:1]) != 0]
+
+
+def _features(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places in ``known``, which ascends, of the n-grams that it has."""
+    if not len(known):
+        return np.zeros(0, np.int64)
+    places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return places[known[places] == grams]
 
 
 def fit(texts: list[str], labels: list[int], cost: float = 1.0, epochs: int = 20, least_documents: int = 3,
         seed: int = 7) -> Model:
-    """Train on texts with labels 0 or 1; returns the n-grams' places, scales, and weights with the bias last.
+    """Train on texts with labels 0 or 1; returns the n-grams' hashes, scales, and weights with the bias last.
 
     Each text's features are scaled to length 1. N-grams of fewer than
     ``least_documents`` texts are left out.
     """
-    words = Counter(g for t in texts for g in ngrams(t) if isinstance(g, str))
-    words = {g for g, n in words.items() if n >= least_documents}
-    # A pair is at most as frequent as its words, which spares counting most pairs.
-    pairs = Counter(g for t in texts for g in ngrams(t) if isinstance(g, tuple) and words.issuperset(g))
-    known = {g: i for i, g in enumerate(sorted([*words, *(g for g, n in pairs.items() if n >= least_documents)], key=str))}
-    del pairs
-    rows = [_features(ngrams(t), known) for t in texts]
+    grams = [ngrams(t) for t in texts]
+    known, found = np.unique(np.concatenate([np.zeros(0, "<u8"), *grams]), return_counts=True)
+    known = known[found >= least_documents]
+    rows = [_features(g, known) for g in grams]
     sign = np.where(np.asarray(labels) > 0, 1.0, -1.0)
     totals = {}
     for side in (1.0, -1.0):
