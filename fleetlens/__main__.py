@@ -5,13 +5,15 @@
     python -m fleetlens vm_cpu_enriched /data/telemetry /data/out/cpu
 
 Jobs are the public functions of ``fleetlens.plans`` taking ``(spark, root, ...)``;
-``--param name=value`` sets a keyword argument (times as text).
+``--param name=value`` sets a keyword argument (times as text, numbers where the
+job's default is a number).
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
 from fleetlens.plans import graph_jobs, inventory_jobs, meter_jobs, rule_jobs
 from fleetlens.session import build_session
@@ -27,6 +29,18 @@ def jobs() -> dict:
     return found
 
 
+def keyword_arguments(job: Callable, given: list[str]) -> dict:
+    """``name=value`` texts as keyword arguments of a job, with the type of a numeric default."""
+    known = inspect.signature(job).parameters
+    found = {}
+    for name, value in (text.split("=", 1) for text in given):
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no parameter {name}")
+        default = known[name].default
+        found[name] = type(default)(value) if type(default) in (int, float) else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fleetlens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(jobs()))
@@ -35,9 +49,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--param", action="append", default=[], help="keyword argument name=value")
     args = parser.parse_args(argv)
-    kwargs = dict(p.split("=", 1) for p in args.param)
-    spark = build_session()
-    df = jobs()[args.job](spark, args.root, **kwargs)
+    job = jobs()[args.job]
+    kwargs = keyword_arguments(job, args.param)
+    df = job(build_session(), args.root, **kwargs)
     df.write.mode("overwrite").format(args.format).save(args.output)
 
 
