@@ -29,7 +29,9 @@ def _syn_bucket_rule(count: int, seconds: float, sid: int, action: str, bucket_u
             ts_us, ids, ctx = (list(v) for v in state.get)
         else:
             ts_us, ids, ctx = [], [], []
-        if not state.hasTimedOut:
+        end_ms = (int(bucket) + 1) * bucket_us // 1000
+        # Packets can arrive one batch after the watermark passed their bucket: they are dropped, and what it held is decided.
+        if not state.hasTimedOut and end_ms > state.getCurrentWatermarkMs():
             known = set(ids)
             for pdf in batches:
                 us = pdf["ts"].astype("datetime64[us]").astype("int64").tolist()
@@ -40,7 +42,7 @@ def _syn_bucket_rule(count: int, seconds: float, sid: int, action: str, bucket_u
                         ids.append(pid)
                         ctx.append(bool(c))
             state.update((ts_us, ids, ctx))
-            state.setTimeoutTimestamp((int(bucket) + 1) * bucket_us // 1000)
+            state.setTimeoutTimestamp(end_ms)
             return
         order = sorted(range(len(ts_us)), key=lambda i: (ts_us[i], ids[i]))
         flagged_us, flagged_id = [], []
