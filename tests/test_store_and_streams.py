@@ -79,9 +79,8 @@ def test_syn_stream_goes_on_after_late_packets(spark, scratch):
     times = [f"2024-01-01 10:00:00.{i:02d}" for i in range(12)] + ["2024-01-01 14:00:00", "2024-01-01 11:00:00", "2100-01-01 00:00:00"]
     df = packets(spark, [packet(i, t) for i, t in enumerate(times)])
     src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    for part in ("packet_id < 12", "packet_id = 12", "packet_id = 13", "packet_id = 14"):
-        _write_files(df, src, [df.where(part)])
-        run_to_end(packet_streams.start(spark, "syn_flood", src, out, ckpt, max_files_per_trigger=1))
+    _write_files(df, src, [df.where(part) for part in ("packet_id < 12", "packet_id = 12", "packet_id = 13", "packet_id = 14")])
+    run_to_end(packet_streams.start(spark, "syn_flood", src, out, ckpt, max_files_per_trigger=1))
     assert sorted(r.packet_id for r in spark.read.parquet(out).collect()) == [10, 11]
 
 
