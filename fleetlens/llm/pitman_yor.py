@@ -1,41 +1,49 @@
-"""A hierarchical Pitman-Yor language model of words and their letters.
-
-Words are drawn from a restaurant whose base measure spells them letter by
-letter. Letters (bytes) are drawn from the restaurant of their two
-predecessors, whose parent is that of the last one, whose parent is shared by
-all. Tables of a restaurant are customers of its parent; how customers of each
-dish share tables is drawn by Gibbs sampling, and predictive probabilities are
-averaged over the draws. An unseen word is one event, as probable as all
+"""A hierarchical Pitman-Yor language model of words, their predecessors and their letters.
+
+A word is drawn from the restaurant of the word before it, whose parent is the
+restaurant of all words, whose base measure spells words letter by letter.
+Letters (bytes) are drawn from the restaurant of their two predecessors, whose
+parent is that of the last one, whose parent is shared by all. Tables of a
+restaurant are customers of its parent; how customers of each dish share tables
+is drawn by Gibbs sampling. An unseen word is one event, as probable as all
 spellings that training did not meet together.
 
-Counts of all words stay in Spark. Counts of letter triples, at most 2**24
-whatever the corpus, are what the driver samples from.
+Counts of all words and word pairs stay in Spark. A pair's tables depend on the
+others of its context only through their number, so no task ever holds a whole
+context. Counts of letter triples, at most 2**24 whatever the corpus, are what
+the driver samples from.
+
+Words and pairs are known by 64-bit hashes: odd ones are words, even ones pairs.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint
+from fleetlens.session import checkpoint, work_path
 
 END = b""  # the token after a document's last word; no word is empty
 STRENGTH = 1.0
 LETTER_DISCOUNT = 0.5
 SWEEPS, BURN_IN = 12, 4
+PAIR_SWEEPS = 2
 # Different words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 19
-# Words that make up at least one in so many training tokens, so there are no more of them, are sent to every
-# scoring task; all others are joined.
+# Tokens that are looked up at once, and hashes of words that each task remembers.
+CHUNK, KNOWN_WORDS = 1 << 19, 1 << 20
+# Words and pairs that make up at least one in so many training tokens, so there are no more of each, are sent to
+# every scoring task; all others are joined.
 FREQUENT_WORDS = 1 << 19
 
 
@@ -59,6 +67,51 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class _Keys(dict):
+    """Hashes of words."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        key = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True) | 1
+        return key
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def chunks(self, texts: Iterable[bytes | None]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+        """(numbers of tokens, hashes, hashes of the tokens before) of some texts at a time; the end stands before the first word."""
+        sizes, found = [], []
+        for text in texts:
+            words = tokens(text)
+            sizes.append(len(words))
+            found += words
+            if len(found) >= CHUNK:
+                keys = self.of(found)
+                yield sizes, keys, np.roll(keys, 1)
+                sizes, found = [], []
+        if sizes:
+            keys = self.of(found)
+            yield sizes, keys, np.roll(keys, 1)
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before ^ (word << 1)) & -2
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(before, word, n): hashes of neighbouring tokens over column ``text`` (binary) of all rows."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _Keys()
+        for batch in batches:
+            for _, words, before in known.chunks(batch["text"]):
+                _, at, n = np.unique(_pair_key(before, words), return_index=True, return_counts=True)
+                yield pd.DataFrame({"before": before[at], "word": words[at], "n": n})
+
+    return (texts.select("text").mapInPandas(count, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
+
+
 def _triples(words: list[bytes]) -> np.ndarray:
     """Each letter and word end as a number of three bytes with the two letters before it; 0 stands around words."""
     data = np.frombuffer(b"\0\0" + b"\0\0\0".join(words) + b"\0", np.uint8).astype(np.int64)
@@ -148,81 +201,165 @@ def fit_letters(codes: np.ndarray, counts: np.ndarray, seed: int = 7) -> Letters
     return Letters(codes, *sums)
 
 
-def _with_tables(words: DataFrame, letters: Letters, different: int, discount: float) -> DataFrame:
-    """(word, n, tables, spelled): each word's average number of tables, and the logarithm of its spelling's probability."""
+def _spelled(words: DataFrame, letters: Letters) -> DataFrame:
+    """(key, n, spelled): each word's hash, count, and the logarithm of its spelling's probability."""
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = list(batch["word"])
+            yield pd.DataFrame({"key": _Keys().of(found), "n": batch["n"], "spelled": letters.log10(found)})
+
+    return words.select("word", "n").mapInPandas(spell, "key long, n long, spelled double")
+
+
+def _seated(rows: DataFrame, customers: str, fresh: Column, discount: float) -> DataFrame:
+    """``rows`` with ``tables``, the average number of tables that a dish's customers take in a few draws."""
+    names = rows.columns
+
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            spelled = letters.log10(list(batch["word"]))
-            n = batch["n"].to_numpy()
-            rnd = np.random.default_rng(zlib.crc32(batch["word"].iloc[0]))
-            fresh = (STRENGTH + discount * different) * 10 ** np.maximum(spelled, -300)
-            tables = sum(seat(n, fresh, discount, rnd) for _ in range(BURN_IN)) / BURN_IN
-            yield batch.assign(tables=tables, spelled=spelled)
+            if len(batch):
+                n = batch[customers].to_numpy()
+                rnd = np.random.default_rng(zlib.crc32(batch[names].iloc[0].to_numpy().tobytes()))
+                tables = sum(seat(n, batch["fresh"].to_numpy(), discount, rnd) for _ in range(BURN_IN)) / BURN_IN
+                yield batch[names].assign(tables=tables)
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.withColumn("fresh", fresh).mapInPandas(draw, f"{schema}, tables double")
+
+
+def _discount(once: int | None, twice: int | None) -> float:
+    return min(max(once / (once + 2 * (twice or 0)) if once else 0.5, 0.05), 0.95)
 
-    return words.select("word", "n").sortWithinPartitions("word").mapInPandas(
-        draw, "word binary, n long, tables double, spelled double")
+
+def _by_word(pairs: DataFrame, tables: Column) -> DataFrame:
+    """(key, customers, opened): tables at which each word is served, and tables in each word's own restaurant."""
+    none = F.lit(0.0)
+    served = pairs.select(F.col("word").alias("key"), tables.alias("customers"), none.alias("opened"))
+    own = pairs.select(F.col("before").alias("key"), none.alias("customers"), tables.alias("opened"))
+    return served.union(own).groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
+
+
+def _saved(rows: DataFrame) -> DataFrame:
+    """``rows`` read back from Parquet, which takes less room than a checkpoint."""
+    path = work_path(rows.sparkSession, "word-pairs", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+class Model(NamedTuple):
+    """Logarithms of probabilities.
+
+    A word costs its ``chance`` and, as the context of the next one, its
+    ``backoff``; a pair met in training adds its ``gain``.
+    """
+    words: DataFrame    # key, n, chance, backoff
+    pairs: DataFrame    # key, n, gain
+    unseen: float
+    total: int
+    different: int
+
+
+def fit(texts: DataFrame) -> Model:
+    """Learn from column ``text`` (binary) of all rows."""
+    spark = texts.sparkSession
+    counts = checkpoint(word_counts(texts))
+    total, different = (v or 0 for v in counts.agg(F.sum("n"), F.count("*")).first())
+    triples = sorted(map(tuple, letter_counts(counts).collect()))
+    letters = fit_letters(*np.array(triples, np.int64).reshape(-1, 2).T)
+    words = checkpoint(_spelled(counts, letters))
+
+    pairs = _saved(pair_counts(texts))
+    d = _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    # A pair met once has one table in every draw, so only the others are seated.
+    least = checkpoint(_by_word(pairs, F.lit(1.0)))
+    seated = pairs.where("n > 1").withColumn("tables", F.lit(1.0))
+
+    def with_chances(rows: DataFrame) -> DataFrame:
+        of_word = served.select(F.col("key").alias("word"), "chance")
+        of_context = served.select(F.col("key").alias("before"), (F.lit(STRENGTH) + F.lit(d) * F.col("opened")).alias("fresh_tables"))
+        return rows.join(of_word, "word").join(of_context, "before").withColumn(
+            "fresh", F.col("fresh_tables") * F.pow(F.lit(10.0), "chance"))
+
+    for sweep in range(PAIR_SWEEPS + 1):
+        shared = least if sweep == 0 else (least.union(_by_word(seated, F.col("tables") - 1)).groupBy("key")
+                                           .agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened")))
+        served = checkpoint(words.join(shared, "key").withColumn("customers", F.round("customers").cast("long")))
+        own = _discount(*served.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first())
+        likely = F.pow(F.lit(10.0), F.greatest("spelled", F.lit(-300.0)))
+        served = checkpoint(_seated(served, "customers", F.lit(STRENGTH + own * different) * likely, own))
+        customers, opened, spelled = (v or 0 for v in served.agg(F.sum("customers"), F.sum("tables"), F.sum(likely)).first())
+        new_words = STRENGTH + own * opened
+        served = served.withColumn("chance", F.log10(
+            (F.col("customers") - F.lit(own) * F.col("tables") + F.lit(new_words) * likely) / F.lit(STRENGTH + customers)))
+        if sweep < PAIR_SWEEPS:
+            ready = with_chances(seated.select("before", "word", "n")).select("before", "word", "n", "fresh")
+            seated = checkpoint(_seated(ready, "n", F.col("fresh"), d).select("before", "word", "n", "tables"))
+
+    every = pairs.where("n = 1").withColumn("tables", F.lit(1.0)).union(seated)
+    gain = F.log10(1 + (F.col("n") - F.lit(d) * F.col("tables")) / F.col("fresh"))
+    key = F.col("before").bitwiseXOR(F.shiftleft("word", 1)).bitwiseAND(F.lit(-2).cast("long"))
+    backoff = F.log10((F.lit(STRENGTH) + F.lit(d) * F.col("opened")) / (F.lit(STRENGTH) + F.col("n")))
+    return Model(served.select("key", "n", "chance", backoff.alias("backoff")),
+                 with_chances(every).select(key.alias("key"), "n", gain.alias("gain")),
+                 float(np.log10(new_words * max(1 - spelled, 1e-9) / (STRENGTH + customers))), total, different)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``, learnt from ``training``.
 
-    ``score`` is the log10 probability of a text's words and end under the
-    model, and ``-score / n_tokens`` the logarithm of its perplexity.
+    ``score`` is the log10 probability of a text's words and end, each after the
+    word before it, and ``-score / n_tokens`` the logarithm of its perplexity.
     ``base_score`` is that of word frequencies with one added to each count.
     Both take a word that is not in training as one event, "unseen".
     ``n_known`` tokens occur in training. A NULL text is empty, repeated rows are
     scored each, and other columns are ignored. Without training rows every word
     is unseen.
     """
-    words = checkpoint(word_counts(training.select(F.col(text_col).cast("binary").alias("text"))))
-    total, different, once, twice = (v or 0 for v in words.agg(
-        F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    discount = min(max(once / (once + 2 * twice) if once else 0.5, 0.05), 0.95)
-    triples = sorted(map(tuple, letter_counts(words).collect()))
-    codes, counts = np.array(triples, np.int64).reshape(-1, 2).T
-    letters = fit_letters(codes, counts)
-    seated = checkpoint(_with_tables(words, letters, different, discount))
-    opened, spelled = (v or 0 for v in seated.agg(F.sum("tables"), F.sum(F.pow(F.lit(10.0), "spelled"))).first())
-    new_words = STRENGTH + discount * opened
-    unseen = float(np.log10(new_words * max(1 - spelled, 1e-9)))
-
-    top = seated.where(F.col("n") >= total / FREQUENT_WORDS).toPandas()
-    chances = top["n"] - discount * top["tables"] + new_words * 10 ** top["spelled"]
+    model = fit(training.select(F.col(text_col).cast("binary").alias("text")))
+    known = _saved(model.words.select("key", "n", (F.col("chance") + F.col("backoff")).alias("value"))
+                       .union(model.pairs.select("key", "n", "gain")))
+    top = known.where(F.col("n") >= model.total / FREQUENT_WORDS).toPandas().sort_values("key")
+    is_word = top["key"].to_numpy() & 1
     frequent = docs.sparkSession.sparkContext.broadcast((
-        {bytes(w): i for i, w in enumerate(top["word"])}, np.append(np.log10(top["n"] + 1.0), 0), np.append(np.log10(chances), 0)))
+        top["key"].to_numpy(), is_word, is_word * np.log10(top["n"].to_numpy() + 1.0), top["value"].to_numpy()))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, base, score = frequent.value
-        columns = ["row", "id", "n_tokens", "n_known", "base", "score", "key", "times"]
-        row = TaskContext.get().partitionId() << 40
+        top_keys, *values = frequent.value
+        hashes, row = _Keys(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts, rare = [], []
-            for doc, text in zip(batch["id"], batch["text"]):
-                row += 1
-                found = tokens(text)
-                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
-                # A key with a space is no word, so this row meets none and the rows spread evenly.
-                texts.append((row, doc, len(found), int((at >= 0).sum()), base[at].sum(), score[at].sum(), b" %d" % row, 0))
-                others = Counter(found[i] for i in np.flatnonzero(at < 0))
-                rare += [(row, word, n) for word, n in others.items()]
-            yield pd.DataFrame(texts, columns=columns)
-            if rare:
-                yield pd.DataFrame(rare, columns=["row", "key", "times"]).assign(
-                    id=None, n_tokens=0, n_known=0, base=0.0, score=0.0)[columns]
+            done = 0
+            for sizes, words, before in hashes.chunks(batch["text"]):
+                texts = len(sizes)
+                keys = np.concatenate([words, _pair_key(before, words)])
+                order = np.argsort(keys, kind="stable")
+                keys, at = keys[order], np.tile(np.repeat(np.arange(texts), sizes), 2)[order]
+                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (at[1:] != at[:-1])))
+                times = np.diff(np.append(first, len(keys)))
+                keys, at = keys[first], at[first]
+                place = np.searchsorted(top_keys, keys)
+                hit = np.append(top_keys, 0)[place] == keys
+                hit &= place < len(top_keys)
+                sums = [np.bincount(at[hit], times[hit] * v[place[hit]], texts) for v in values]
+                # These rows count no token, so it does not matter what their keys meet; they spread evenly.
+                yield pd.DataFrame({"row": row + np.arange(texts), "key": row + np.arange(texts), "times": 0,
+                                    "id": batch["id"].iloc[done:done + texts].to_numpy(), "n_tokens": sizes,
+                                    "n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
+                yield pd.DataFrame({"row": row + at[~hit], "key": keys[~hit], "times": times[~hit], "id": None,
+                                    "n_tokens": 0, "n_known": 0, "base": 0.0, "score": 0.0})
+                done += texts
+                row += texts
 
     id_type = docs.schema[id_col].dataType.simpleString()
     events = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
-        look_up, "row long, id string, n_tokens long, n_known long, base double, score double, key binary, times long")
-    met = events.join(seated, F.col("key") == F.col("word"), "left")
-    chance = F.when(F.col("n").isNull(), F.lit(unseen)).otherwise(
-        F.log10(F.col("n") - F.lit(discount) * F.col("tables") + F.lit(new_words) * F.pow(F.lit(10.0), "spelled")))
+        look_up, "row long, key long, times long, id string, n_tokens long, n_known long, base double, score double")
+    text = F.when(F.col("n_tokens") > 0, F.struct("id", "n_tokens", "n_known", "base", "score"))
+    met = events.select("row", "key", "times", text.alias("text")).join(known, "key", "left")
+    words = F.when(F.col("key").bitwiseAND(F.lit(1).cast("long")) == 1, F.col("times")).otherwise(0)
     sums = met.groupBy("row").agg(
-        F.max("id").cast(id_type).alias(id_col), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n").isNull(), 0).otherwise(F.col("times"))).alias("n_known"),
-        F.sum(F.col("base") + F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0))).alias("base"),
-        F.sum(F.col("score") + F.col("times") * chance).alias("score"))
-    return sums.select(id_col, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
-                       (F.col("score") - F.col("n_tokens") * F.log10(F.lit(STRENGTH + total))).alias("score"))
+        F.max("text.id").cast(id_type).alias(id_col), F.sum("text.n_tokens").alias("n_tokens"),
+        (F.sum("text.n_known") + F.sum(F.when(F.col("n").isNotNull(), words).otherwise(0))).alias("n_known"),
+        (F.sum("text.base") + F.sum(words * F.log10(F.coalesce("n", F.lit(0)) + F.lit(1.0)))).alias("base"),
+        (F.sum("text.score") + F.sum(F.coalesce(F.col("times") * F.col("value"), words * F.lit(model.unseen)))).alias("score"))
+    return sums.select(id_col, "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+                       (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(model.total + model.different + 1)))).alias("base_score"),
+                       "score")

@@ -56,3 +56,22 @@ def test_scores(spark, monkeypatch, frequent):
     if frequent == 20:
         assert py.score_texts(frame(held), frame(train).limit(0)).count() == len(held)
         assert py.score_texts(frame(held).limit(0), frame(train)).count() == 0
+
+
+def test_word_order_counts(spark):
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = frame(["the cat sat on the mat", "the dog sat on the rug", "a cat sat on a rug"] * 5)
+    told, shuffled = (r.score for r in py.score_texts(frame(["the cat sat on the rug", "rug the on cat the sat"]), training)
+                      .orderBy("doc_id").collect())
+    assert told > shuffled + 3
+
+
+def test_followers_of_each_word_add_up_to_one(spark):
+    rnd = random.Random(2)
+    texts = [" ".join(rnd.choices("abcdefgh", range(1, 9), k=20)).encode() for _ in range(30)]
+    model = py.fit(spark.createDataFrame([(t,) for t in texts], "text binary"))
+    words, gains = {r.key: r for r in model.words.collect()}, {r.key: r.gain for r in model.pairs.collect()}
+    keys = np.array(list(words))
+    for before in keys:
+        after = sum(10 ** (words[k].chance + gains.get(p, 0)) for k, p in zip(keys, py._pair_key(before, keys)))
+        assert 10 ** words[before].backoff * (after + 10 ** model.unseen) == pytest.approx(1)
