@@ -38,6 +38,7 @@ class _Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.endings: dict[str, bytes] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -65,8 +66,11 @@ class _Encoder(dict):
         Byte-level BPE never merges across a space that another character
         follows, so the pieces between such spaces can be encoded, and
         remembered, on their own. Other white space in a row is left to the
-        tokenizer.
+        tokenizer, and so are texts with one of its added tokens, which it
+        finds before it splits anything.
         """
+        if any(token in text for token in self.added):
+            return self.whole(text)
         first, *rest = text.split(" ")
         try:
             return self.whole(first) + b"".join(map(self.__getitem__, rest))

@@ -26,6 +26,11 @@ def test_special_strings_and_runs_of_spaces():
         assert ENCODER.text(text) == ENCODER.whole(text)
 
 
+def test_added_token_after_a_space_stays_whole():
+    for text in ("a <|endoftext|>", "a <|endoftext|>, b", "the <|endoftext|>. <|endoftext|>"):
+        assert tf._Encoder(tokenizer_path()).text(text) == ENCODER.whole(text)
+
+
 def test_round_trip_through_files(spark, scratch):
     texts = [(7, "some text"), (3, None), (5, ""), (None, "no id"), (5, "again, the same id"), (5, ""),
              (2**40, "long " * 5000)]
