@@ -6,7 +6,7 @@ modulo a power of two. The order of paragraphs does not matter, and inserting
 or deleting one adds or subtracts its vector without reading the rest.
 
 A vector has two parts. ``EXACT`` numbers modulo 2**64 come from a BLAKE2 hash
-of the whole paragraph and decide equality. ``ROUGH`` numbers modulo 2**16
+of the whole paragraph and decide equality. ``ROUGH`` numbers modulo 2**32
 count the paragraph's 16-byte pieces with random signs; the angle between two
 sums estimates how much text two documents share.
 """
@@ -43,7 +43,7 @@ def _rough(text: bytes) -> np.ndarray:
         keys = (words[:n] * FIRST) ^ (words[8:] * SECOND)
         keys = (keys ^ (keys >> np.uint64(29))) * FIRST
         sums += np.bincount((keys[counted] >> np.uint64(56)).astype(np.int64), minlength=2 * ROUGH)
-    return (sums[:ROUGH] - sums[ROUGH:]).astype("<u2")
+    return (sums[:ROUGH] - sums[ROUGH:]).astype("<u4")
 
 
 def text_vector(text: bytes | None) -> bytes:
@@ -55,7 +55,7 @@ def text_vector(text: bytes | None) -> bytes:
 
 
 def _parts(fingerprint: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(fingerprint, "<u8", EXACT), np.frombuffer(fingerprint, "<u2", ROUGH, 8 * EXACT)
+    return np.frombuffer(fingerprint, "<u8", EXACT), np.frombuffer(fingerprint, "<u4", ROUGH, 8 * EXACT)
 
 
 def combine(fingerprint: bytes, paragraphs: bytes, sign: int = 1) -> bytes:
@@ -71,13 +71,13 @@ def likeness_of(a: bytes, b: bytes) -> float:
     """
     if a == b:
         return 1.0
-    x, y = (_parts(v)[1].view("<i2").astype(np.float64) for v in (a, b))
+    x, y = (_parts(v)[1].view("<i4").astype(np.float64) for v in (a, b))
     norm = np.sqrt((x @ x) * (y @ y))
     return float(np.clip(x @ y / norm, 0, 1)) if norm else 0.0
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of each text (320 bytes). Equal texts, and texts with the same paragraphs, have equal ones."""
+    """The fingerprint of each text (576 bytes). Equal texts, and texts with the same paragraphs, have equal ones."""
     @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([text_vector(t) for t in texts], dtype=object)

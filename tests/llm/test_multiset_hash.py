@@ -43,6 +43,11 @@ def test_likeness_follows_shared_text():
     assert mh.likeness_of(mh.text_vector(b""), mh.text_vector(make())) == 0
 
 
+def test_likeness_of_long_padded_texts():
+    whole, half = mh.text_vector(b" " * 40_000), mh.text_vector(b" " * 20_000)
+    assert mh.likeness_of(whole, half) > 0.99
+
+
 def test_columns(spark):
     df = spark.createDataFrame([("a\nb", "b\na"), (None, ""), ("one", "two")], "text string, fingerprint string")
     df = df.withColumns({"x": mh.fingerprint(df.text), "y": mh.fingerprint(df.fingerprint)})
