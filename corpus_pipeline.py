@@ -37,9 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of the token files written for the documents."""
+    """(doc_id, start, n_tokens, ids_crc32) of the token files written for the documents, which stay in the order of their files."""
     path = work_path(spark, "corpus-tokens", uuid.uuid4().hex)
-    token_files.write_token_files(docs, path, queries.tokenizer_path(), end_id=2)
+    # Names of part files ascend with their numbers, which have more digits from 100,000 on.
+    name = F.col("_metadata.file_name")
+    token_files.write_token_files(docs, path, queries.tokenizer_path(), end_id=2,
+                                  order=[F.length(name), name, F.col("_metadata.row_index")])
     return token_files.token_index(spark.read.orc(path))
 
 

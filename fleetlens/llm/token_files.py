@@ -1,8 +1,9 @@
 """Token ids of documents in ORC files.
 
-Each file holds a range of document ids in ascending order, so a reader that
-looks for some documents skips files and stripes by their minimum and maximum
-id, and row groups by the Bloom filter on the id. Token ids are an integer
+Documents are in ascending order of their ids unless another order is asked
+for. Each file then holds a range of ids, so a reader that looks for some
+documents skips files and stripes by their minimum and maximum id. In any order
+it skips row groups by the Bloom filter on the id. Token ids are an integer
 column, which ORC run-length encodes, and stripes are read in parallel.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 from string import punctuation
 
 import numpy as np
@@ -98,15 +100,16 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int | None) -> Column:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = None,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encode every text and write (id, row, n_tokens, tokens) as ORC files in ascending id order.
+                      id_col: str = "doc_id", text_col: str = "text", order: Sequence[Column] = ()) -> None:
+    """Encode every text and write (id, row, n_tokens, tokens) as ORC files in ascending order of ``order``, or else of the id.
 
-    ``row`` ascends over all files; rows of one id are ordered by text, and a
-    NULL id comes first. The number of files is the session's number of shuffle
+    ``row`` ascends over all files; rows of equal order are sorted by id and
+    text, and NULL comes first. The number of files is the session's number of shuffle
     partitions. A folder that exists is an error.
     """
-    ordered = (docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("_text"))
-               .repartitionByRange(id_col).sortWithinPartitions(id_col, "_text"))
+    places = {f"_place{i}": column for i, column in enumerate(order)}
+    ordered = (docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("_text"), *(c.alias(n) for n, c in places.items()))
+               .repartitionByRange(*(places or [id_col])).sortWithinPartitions(*places, id_col, "_text"))
     encoded = ordered.select(id_col, F.monotonically_increasing_id().alias("row"),
                              token_ids(F.col("_text"), tokenizer_path, end_id).alias("tokens"))
     (encoded.select(id_col, "row", F.size("tokens").alias("n_tokens"), "tokens").write

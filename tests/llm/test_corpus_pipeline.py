@@ -17,3 +17,12 @@ def test_stages_keep_columns_and_decide(spark, scratch):
     assert ids - {200} == set(range(50)) - {7}
     index = cp.run(spark, scratch).collect()
     assert {r.doc_id for r in index} <= ids and sum(r.n_tokens for r in index) == max(r.start + r.n_tokens for r in index)
+
+
+def test_token_files_keep_the_training_order(spark, scratch):
+    import corpus_pipeline as cp
+    ids = [(i * 37) % 101 for i in range(101)] + [5, 5, 3]
+    rows = spark.createDataFrame([(at, i, f"text {i}") for at, i in enumerate(ids)], "at long, doc_id long, text string")
+    rows.repartitionByRange(7, "at").sortWithinPartitions("at").drop("at").write.parquet(f"{scratch}/mixture")
+    index = cp.write_tokens(spark, spark.read.parquet(f"{scratch}/mixture"), scratch)
+    assert [r.doc_id for r in index.orderBy("start").collect()] == ids
