@@ -6,8 +6,11 @@ different things, which is higher the closer they are in the page's tree. The
 costs are the capacities of a flow network, and its minimum cut is the cheapest
 labelling.
 
-Elements and class names that say what they hold decide most blocks. For the
-rest a logistic classifier of text features is trained on those blocks.
+A block's costs come from a logistic classifier of its text and links, and from
+elements and class names around it that say what they hold. Such a sign weighs
+about as much as a long paragraph or a list of links does, so text, links and
+neighbours together can overrule it. The classifier is trained on blocks with
+signs.
 """
 
 from __future__ import annotations
@@ -30,12 +33,13 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 UNSEEN = set("head script style noscript template svg math iframe object canvas audio video title".split())
 FURNITURE = set("nav footer aside form menu dialog button select textarea".split())
 CONTENT = {"article", "main"}
-# Words in class names, ids and roles that mark furniture.
+# Words in class names, ids and roles that mark furniture, unless they say what the element stands beside ("has-sidebar").
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav"
+    r"(?:^|[^a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav"
     r"|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|replies|respond|search|share|sharing|sidebar"
     r"|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
-CERTAIN = 50.0  # cost of going against such a mark
+ELEMENT, NAMED = 3.0, 2.5  # costs of going against an element and against a name
+HIDDEN = float("-inf")
 SMOOTH = 1.0    # cost of a change of label between blocks of the same parent
 Weights = tuple[float, ...]
 
@@ -43,7 +47,7 @@ Weights = tuple[float, ...]
 class Block(NamedTuple):
     text: str
     path: tuple[int, ...]   # the elements around it, outermost first
-    mark: int               # 1 in content, -1 in furniture, 0 if nothing tells
+    mark: float             # cost of going against the sign around it: positive in content, negative in furniture, 0 if nothing tells
     linked: int             # characters in links
 
 
@@ -53,7 +57,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int]] = []  # name, number, mark
+        self.open: list[tuple[str, int, float]] = []  # name, number, mark
         self.count = self.linked = 0
         self.parts: list[str] = []
 
@@ -70,15 +74,18 @@ class _Blocks(HTMLParser):
                 self.open.pop()
         above = self.open[-1][2] if self.open else 0
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        named = tag not in ("html", "body") and FURNITURE_NAMES.search(names)
         mark = above
-        if tag in UNSEEN or above == -2:
-            mark = -2
-        elif above >= 0 and tag in FURNITURE or tag == "header" and above == 0:
-            mark = -1
-        elif above >= 0 and tag not in ("html", "body") and tag not in CONTENT and FURNITURE_NAMES.search(names):
-            mark = -1
-        elif above == 0 and tag in CONTENT:
-            mark = 1
+        if tag in UNSEEN or above == HIDDEN:
+            mark = HIDDEN
+        elif tag in CONTENT:
+            # A wrapper's name says less than an article in it, but articles inside content, or named like furniture, are asides.
+            if above == 0 or above == -NAMED and not named and all(m <= 0 for *_, m in self.open):
+                mark = ELEMENT
+        elif above > -ELEMENT and tag in FURNITURE or tag == "header" and above == 0:
+            mark = -ELEMENT
+        elif above >= 0 and named:
+            mark = -NAMED
         self.count += 1
         self.open.append((tag, self.count, mark))
 
@@ -93,7 +100,7 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self.open or self.open[-1][2] != -2:
+        if not self.open or self.open[-1][2] != HIDDEN:
             self.parts.append(data)
             if any(name == "a" for name, *_ in self.open[-3:]):
                 self.linked += len(data)
@@ -174,7 +181,7 @@ def minimum_cut(content: list[float], other: list[float], ties: list[float]) ->
 def text_of(html: str | None, weights: Weights) -> str:
     """The content blocks of a page in order, one to a line."""
     blocks = blocks_of(html)
-    scores = [CERTAIN * b.mark if b.mark else float(np.dot(_features(b), weights)) for b in blocks]
+    scores = [b.mark + float(np.dot(_features(b), weights)) for b in blocks]
     ties = []
     for a, b in zip(blocks, blocks[1:]):
         shared = sum(x == y for x, y in zip(a.path, b.path))

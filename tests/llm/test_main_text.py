@@ -25,6 +25,20 @@ def test_blocks_without_marks_use_the_classifier():
     assert mt.text_of(page, mt.fit([marked])) == "\n".join([text.strip(), "Yes.", text.strip()])
 
 
+def test_article_inside_a_wrapper_with_a_telling_name():
+    for wrapper in ('class="content has-sidebar"', 'id="search-page"'):
+        page = f"<body><div {wrapper}><article><p>The story.</p><div class='related'><article>More</article></div></article></div></body>"
+        assert mt.text_of(page, mt.fit([PAGE])) == "The story."
+
+
+def test_text_and_links_can_overrule_signs():
+    text = "A long paragraph, with several parts; it reads like prose, and ends here. " * 12
+    links = "".join(f"<li><a href='{i}'>Topic {i}</a>" for i in range(5))
+    weights = mt.fit([f"<nav>{links}</nav><main><p>{text}</p></main>"])
+    page = f"<div id='search-page'><p>{text}</p><p>{text}</p></div><main><ul>{links}</ul></main>"
+    assert mt.text_of(page, weights) == "\n".join([text.strip()] * 2)
+
+
 COSTS = st.lists(st.tuples(*[st.integers(0, 9)] * 3), max_size=8)
 
 
