@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.session import checkpoint
+
 # Largest row count of a side table that may be broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -43,6 +46,24 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: each row's place in ``order`` over the whole table, from 0 without gaps.
+
+    Rows are sorted within range partitions, and each partition is offset by
+    the row counts of those before it, so no task sees more than its own
+    range. One count per partition reaches the driver. The ranges are
+    checkpointed: drawn anew after a lost executor, their bounds could differ.
+    Rows equal in ``order`` get different places, in no fixed order.
+    """
+    placed = checkpoint(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, 33)  # the upper bits of such an id are the partition's number
+    sizes = dict(placed.groupBy(part).count().collect())
+    before = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes, default=0)))])
+    within = F.col(name).bitwiseAND((1 << 33) - 1)
+    return placed.withColumn(name, F.get(F.lit(before), part.cast("int")) + within)
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each carried column: its value on the previous row of the key in ``order``.
