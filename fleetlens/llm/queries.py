@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (decontamination, license_scan, main_text, mixture, pitman_yor, quality, simhash_groups,
-                           token_files, toxicity)
+                           token_counts, token_files, toxicity)
 from fleetlens.session import work_path
 
 
@@ -48,9 +48,15 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file, by default the byte-level BPE vocabulary, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json", limit: int = 2048) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens, over_limit): the length of every document, and whether it has more than ``limit`` tokens."""
+    counts = token_counts.token_counts(_documents(spark, root), tokenizer_path(tokenizer))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
