@@ -1,19 +1,18 @@
 """Token counts of texts, without their token ids.
 
-A tokenizer first splits a text into pre-tokens, such as words, and then each of
-them into tokens. Pre-tokens repeat a lot, so each different one is tokenized
-once for the whole collection, and a text's count is the sum over its
+A tokenizer splits a text into pre-tokens, such as words, before it looks for
+tokens in each of them. Pre-tokens repeat a lot, so each different one is
+tokenized once for the whole collection, and a text's count is the sum over its
 pre-tokens.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,22 +22,22 @@ from fleetlens.session import work_path
 
 # Pre-tokens that make up more than one part in COMMON of all are sent to every task: fewer than COMMON.
 COMMON = 1 << 20
-# Words each Python worker remembers, and the longest word worth remembering.
+# Words each task remembers, and different ones it counts before it passes them on.
 KNOWN_WORDS = 1 << 18
-LONGEST_KNOWN = 64
-# Different pre-tokens a task counts before it passes them on.
 COUNTED = 1 << 19
-WORD = re.compile(r"[^ \t\r\n]+")
+# Last letter of the Latin blocks, which every Unicode version classes alike.
+LAST_LATIN = "\u024f"
+# White space to Python's split(), but not to tokenizers.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 _splitters: dict[str, "Splitter"] = {}
 
 
 class Splitter:
-    """The pre-tokens of texts by a tokenizer file of the tokenizers library.
+    """Splits texts into pre-tokens: words, and the punctuation after them.
 
-    A pre-token is the text that the tokenizer's model gets. ``split`` also
-    counts the tokens of words that hold one of the tokenizer's added tokens,
-    which it finds before it splits anything.
+    ``path`` names a file of the tokenizers library whose tokenizer drops white
+    space and never joins letters and punctuation. Others are an error.
     """
 
     def __init__(self, path: str):
@@ -48,41 +47,22 @@ class Splitter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # Some tokenizers keep a blank with the word after it. Their texts can't be cut at blanks.
-        apart = self._pre_tokens("a b") == self._pre_tokens("a") + self._pre_tokens("b")
-        self.words = WORD.findall if apart and not any(map(re.compile(r"\s").search, self.added)) else lambda text: [text]
-        self.known: dict[str, tuple[int, list[str]]] = {}
-
-    def _normal(self, text: str) -> str:
-        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        normal, split = self._normal(text), self.tokenizer.pre_tokenizer
-        return [piece for piece, _ in split.pre_tokenize_str(normal)] if split else [normal] * bool(normal)
-
-    def split(self, word: str) -> tuple[int, list[str]]:
-        """(tokens counted at once, pre-tokens still to be counted) of one word."""
-        found = self.known.get(word)
-        if found is None:
-            if any(t in word or t in self._normal(word) for t in self.added):
-                found = len(self.tokenizer.encode(word, add_special_tokens=False).ids), []
-            else:
-                found = 0, self._pre_tokens(word)
-            if len(word) <= LONGEST_KNOWN:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2, None))
-                self.known[word] = found
-        return found
-
-    def pre_tokens(self, text: str) -> tuple[int, Counter]:
-        """(tokens counted at once, how often each pre-token occurs) of a text."""
-        counted, pieces = 0, Counter()
-        for word, times in Counter(self.words(text)).items():
-            tokens, parts = self.split(word)
-            counted += tokens * times
-            for part in parts:
-                pieces[part] += times
-        return counted, pieces
+        joined, *apart = [e.tokens for e in self.tokenizer.encode_batch(["a b. c", "a", "b", ".", "c"], add_special_tokens=False)]
+        if joined != sum(apart, []) or any(t.split() != [t] for t in self.added):
+            raise ValueError(f"{path}: tokens of this tokenizer depend on white space")
+
+    def tokens(self, texts: list[str]) -> list[int]:
+        return [len(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def words(self, text: str) -> list[str]:
+        return text.split(" ") if any(c in text for c in SEPARATORS) else text.split()
+
+    def pre_tokens(self, word: str) -> tuple[str, ...]:
+        """A word's letters and the punctuation after them, or the whole word when it may hold an added token."""
+        letters = word.rstrip(punctuation)
+        if letters == word or not letters or not letters[-1].lower().isalpha() or letters[-1] > LAST_LATIN or any(t in word for t in self.added):
+            return (word,)
+        return letters, word[len(letters):]
 
 
 def _splitter(path: str) -> Splitter:
@@ -93,25 +73,27 @@ def _splitter(path: str) -> Splitter:
 def pre_token_counts(texts: DataFrame, tokenizer_path: str) -> DataFrame:
     """(piece, times, tokens): each different pre-token of all texts, its occurrences and its number of tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, totals = _splitter(tokenizer_path), Counter()
+        splitter, words = _splitter(tokenizer_path), Counter()
 
         def batch() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
+            pieces = Counter()
+            for word, times in words.items():
+                for piece in splitter.pre_tokens(word):
+                    pieces[piece] += times
+            return pa.RecordBatch.from_arrays([pa.array(pieces.keys(), pa.string()), pa.array(pieces.values(), pa.int64())],
                                               ["piece", "times"])
 
         for found in batches:
-            for text in found.column(0):
-                for piece, times in splitter.pre_tokens(text.as_py() or "")[1].items():
-                    totals[piece] += times
-                if len(totals) >= COUNTED:
+            for text in found.column(0).to_pylist():
+                words.update(splitter.words(text or ""))
+                if len(words) >= COUNTED:
                     yield batch()
-                    totals.clear()
+                    words.clear()
         yield batch()
 
     @F.arrow_udf("int")
     def tokens(pieces: pa.Array) -> pa.Array:
-        model = _splitter(tokenizer_path).tokenizer.model
-        return pa.array([len(model.tokenize(p.as_py())) for p in pieces], pa.int32())
+        return pa.array(_splitter(tokenizer_path).tokens(pieces.to_pylist()), pa.int32())
 
     pieces = texts.mapInArrow(count, "piece string, times long").groupBy("piece").agg(F.sum("times").alias("times"))
     return pieces.select("piece", "times", tokens("piece").alias("tokens"))
@@ -119,20 +101,28 @@ def pre_token_counts(texts: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _frequencies(text: Column, tokenizer_path: str, common: dict[str, int]) -> Column:
     """Of each text: the tokens of its common pre-tokens, and the others with how often they occur."""
+    known: dict[str, int] = {}  # words of common pre-tokens
+
     @F.arrow_udf("struct<counted: long, rest: array<struct<piece: string, times: int>>>")
     def split(texts: pa.Array) -> pa.Array:
         splitter = _splitter(tokenizer_path)
         sums, ends, pieces, often = [], [0], [], []
-        for text in texts:
-            counted, found = splitter.pre_tokens(text.as_py() or "")
-            for piece, times in found.items():
-                tokens = common.get(piece)
+        for text in texts.to_pylist():
+            counted, rest = 0, Counter()
+            for word, times in Counter(splitter.words(text or "")).items():
+                tokens = known.get(word)
                 if tokens is None:
-                    pieces.append(piece)
-                    often.append(times)
-                else:
-                    counted += tokens * times
+                    parts = splitter.pre_tokens(word)
+                    missing = [p for p in parts if p not in common]
+                    tokens = sum(common[p] for p in parts if p in common)
+                    for piece in missing:
+                        rest[piece] += times
+                    if not missing and len(known) < KNOWN_WORDS:
+                        known[word] = tokens
+                counted += tokens * times
             sums.append(counted)
+            pieces += rest.keys()
+            often += rest.values()
             ends.append(len(pieces))
         rest = pa.StructArray.from_arrays([pa.array(pieces, pa.string()), pa.array(often, pa.int32())], ["piece", "times"])
         return pa.StructArray.from_arrays([pa.array(sums, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
@@ -147,7 +137,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     No begin, end or padding tokens are counted, and nothing is truncated. Added
     tokens that a text spells out count as the tokenizer has it. A NULL text
     counts as empty, with no tokens. Rows that repeat, or share an id, each have
-    a row in the result. Every executor must be able to read ``tokenizer_path``.
+    a row in the result. Every executor must be able to read ``tokenizer_path``,
+    whose tokenizer must fit ``Splitter``.
 
     Pre-tokens that are common in the collection are summed while a text is read;
     only the rare ones are joined to their counts. The table of pre-tokens stays

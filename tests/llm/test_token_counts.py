@@ -12,27 +12,27 @@ def path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-SPLITTERS = {name: tc.Splitter(path(name)) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")}
+SPLITTER = tc.Splitter(path("word_bpe_49k.json"))
 
 
-def by_pieces(splitter: tc.Splitter, text: str) -> int:
-    counted, pieces = splitter.pre_tokens(text)
-    return counted + sum(n * len(splitter.tokenizer.model.tokenize(p)) for p, n in pieces.items())
+def by_pieces(text: str) -> int:
+    return sum(sum(SPLITTER.tokens(list(SPLITTER.pre_tokens(w)))) for w in SPLITTER.words(text))
 
 
-@pytest.mark.parametrize("name", SPLITTERS)
-@settings(max_examples=300, deadline=None)
-@given(text=st.text(alphabet=" \n\t\r\x0b\x1c\x85 'sS1²éÉİJ̌́.,<|>ab世한ᄒ😀ß", max_size=40) | st.text(max_size=20))
-def test_pieces_count_as_the_whole_text(name, text):
-    splitter = SPLITTERS[name]
-    assert by_pieces(splitter, text) == len(splitter.tokenizer.encode(text, add_special_tokens=False).ids)
+@settings(max_examples=1000, deadline=None)
+@given(text=st.text(alphabet=" \n\t\r\x0b\x1c\x85 'sS1²éÉİJ̌́.,<|>ab世한ᄒ😀ß", max_size=40) | st.text(max_size=20))
+def test_pieces_count_as_the_whole_text(text):
+    assert [by_pieces(text)] == SPLITTER.tokens([text])
 
 
-@pytest.mark.parametrize("name", SPLITTERS)
-def test_added_tokens_spelled_out(name):
-    splitter = SPLITTERS[name]
-    for text in ("<|endoftext|>", "a <|endoftext|>b", "a<|endoftext|><|endoftext|> <|startoftext|>", "<|ENDOFTEXT|>"):
-        assert by_pieces(splitter, text) == len(splitter.tokenizer.encode(text, add_special_tokens=False).ids)
+def test_added_tokens_spelled_out():
+    for text in ("<|endoftext|>", "a <|endoftext|>b", "a<|endoftext|><|endoftext|> <|startoftext|>", "<|ENDOFTEXT|>", "a<|endoftext|>."):
+        assert [by_pieces(text)] == SPLITTER.tokens([text])
+
+
+def test_tokenizer_that_keeps_white_space_is_an_error():
+    with pytest.raises(ValueError, match="white space"):
+        tc.Splitter(path("byte_bpe_50k.json"))
 
 
 @pytest.mark.parametrize("common", [1, 20, 1 << 20])
@@ -43,8 +43,7 @@ def test_counts_equal_the_tokenizers(spark, monkeypatch, common):
              (8, "one two <|endoftext|> three"), (9, " \n "), (2**40, "long words " * 5000), (7, "Some text, some TEXT")]
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in texts], "doc_id long, text string, n_tokens int, piece string")
     found = tc.token_counts(docs.repartition(3), path("word_bpe_49k.json"))
-    whole = SPLITTERS["word_bpe_49k.json"].tokenizer
-    want = Counter((i, len((t or "").encode()), len(whole.encode(t or "", add_special_tokens=False).ids)) for i, t in texts)
+    want = Counter((i, len((t or "").encode()), *SPLITTER.tokens([t or ""])) for i, t in texts)
     assert Counter(map(tuple, found.collect())) == want
 
 
