@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (decontamination, license_scan, main_text, mixture, pitman_yor, quality, simhash_groups,
-                           token_counts, token_files, toxicity)
+from fleetlens.llm import (collocations, decontamination, license_scan, main_text, mixture, pitman_yor, quality,
+                           simhash_groups, token_counts, token_files, toxicity)
 from fleetlens.session import work_path
 
 
@@ -114,6 +114,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.scan_licenses(_documents(spark, root), license_scan.notices(spark), similarity=0.8)
 
 
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """(lang, rank, phrase, a, l, r, n, score): the 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, root), least=30, top=2000)
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of every page."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
