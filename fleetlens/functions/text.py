@@ -9,6 +9,15 @@ UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
 
 
+def json_text(document: Column | str, key: str) -> Column:
+    """The text under a key of a JSON object; NULL if the document is no object, or has no text there."""
+    c = F.col(document) if isinstance(document, str) else document
+    parsed = F.try_parse_json(F.when(F.rtrim(c).endswith("}"), c))
+    path = f"$['{key}']"
+    is_text = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING"
+    return F.when(is_text, F.try_variant_get(parsed, path, "string"))
+
+
 def ascii_lower(c: Column | str) -> Column:
     """Lower-case ASCII letters only; other characters, non-ASCII letters included, stay as they are."""
     col = F.col(c) if isinstance(c, str) else c

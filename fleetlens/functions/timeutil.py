@@ -23,6 +23,25 @@ def ntz_literal(value: TimeLike) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{to_datetime(value).isoformat(sep=' ')}'")
 
 
+# Date and time as ISO 8601 has them, with a blank or a T between, and a zone offset or none.
+TIME_PATTERN = (r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
+                r"(?:Z|([+-])([0-9]{2}):?([0-9]{2})?)?\s*\z")
+
+
+def parse_time(text: Column | str) -> Column:
+    """A time given as text, as a zone-less time; NULL when it is none.
+
+    Text without an offset is taken as it stands, text with one is converted to
+    UTC. The zones of the session and the machine have no part in it.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    part = lambda i: F.regexp_extract(c, TIME_PATTERN, i)
+    local = F.concat_ws(" ", part(1), part(2)).try_cast("timestamp_ntz")
+    hours, minutes = (F.coalesce(part(i).try_cast("int"), F.lit(0)) for i in (4, 5))
+    ahead = F.when(part(3) == "-", -1).otherwise(1) * (hours * 60 + minutes)
+    return F.when((hours <= 18) & (minutes < 60), F.timestamp_add("MINUTE", -ahead, local))
+
+
 def trailing_bounds(as_of: TimeLike, duration: dt.timedelta) -> tuple[dt.datetime, dt.datetime]:
     """The closed window [as_of - duration, as_of]."""
     end = to_datetime(as_of)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import json_text
 from fleetlens.operators.common import least_row_per_key
 
 INFO_ORDER = ["project", "user_name", "hostname"]
@@ -26,6 +27,24 @@ def vm_macs_dedup(vm_macs: DataFrame) -> DataFrame:
             .dropDuplicates(["mac"]))
 
 
+def inventory_drift(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
+    """(resource_id, attribute, reported, recorded): what a VM's newest samples say where the inventory disagrees.
+
+    Each attribute has its own newest sample, the last that holds it, and all of
+    them come from one partial aggregation. Texts are compared exactly.
+    """
+    reported = {"project": F.col("project_id"), "user_name": F.col("user_id"), "hostname": json_text("resource_metadata", "instance_host")}
+    rows = samples.where(F.col("resource_id").isNotNull()).select(
+        "resource_id", "timestamp", "recorded_at", "message_id", *[c.alias(name) for name, c in reported.items()])
+    newest = rows.groupBy("resource_id").agg(*[
+        F.max(F.when(F.col(name).isNotNull(), F.struct("timestamp", "recorded_at", "message_id", name)))[name].alias(f"new_{name}")
+        for name in reported])
+    both = newest.join(vm_info_dedup(vm_info), "resource_id", "left")
+    each = both.select("resource_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("attribute"), F.col(f"new_{name}").alias("reported"), F.col(name).alias("recorded")) for name in reported])))
+    return each.where(F.col("reported").isNotNull() & ~F.col("reported").eqNullSafe(F.col("recorded")))
+
+
 def inventory_snapshot(vm_ids: DataFrame, vm_info: DataFrame, vm_macs: DataFrame) -> DataFrame:
     """One row per VM of the id map with owner, host and number of distinct interfaces."""
     macs = (vm_macs.select("resource_id", F.lower("mac").alias("mac"))

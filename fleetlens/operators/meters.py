@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import (TimeLike, floor_to, in_closed_range, ntz_literal, seconds_between,
+from fleetlens.functions.timeutil import (TimeLike, floor_to, in_closed_range, ntz_literal, parse_time, seconds_between,
                                         trailing_bounds)
 from fleetlens.operators.common import top_k, with_previous
 
@@ -194,6 +194,7 @@ def cumulative_rates(samples: DataFrame) -> DataFrame:
         ((F.col("counter_volume") - F.col("prev_counter_volume")) / secs).alias("rate"))
 
 
+NANOSECONDS_PER_HOUR = 3.6e12
 NETWORK_IN, NETWORK_OUT = "network.incoming.bytes", "network.outgoing.bytes"
 
 
@@ -234,6 +235,46 @@ def reboot_events(samples: DataFrame, meter: str = CPU_TIME_METER) -> DataFrame:
         F.col("prev_counter_volume").alias("volume_before"), F.col("counter_volume").alias("volume_after"))
 
 
+def normalize_times(samples: DataFrame, column: str = "timestamp") -> DataFrame:
+    """Read times that came as text: adds ``time_text``, and ``problem`` where the text is no time."""
+    parsed = parse_time(column)
+    return samples.select("*", F.col(column).alias("time_text"), F.when(parsed.isNull(), "unreadable_time").alias("problem")) \
+        .withColumn(column, parsed)
+
+
+def anomalous_hours(hourly: DataFrame, limit: float = 3.0, rounding: float = 1e-9) -> DataFrame:
+    """(resource_id, hour_start, cpu_utilization, usual_cpu, score): hours more than ``limit`` deviations from a VM's mean.
+
+    ``hourly`` is the result of ``hourly_average``. The deviation is summed up
+    from differences to the mean, not from squares of the readings, so it is as
+    exact for high loads as for low ones. Differences of less than ``rounding``
+    times the mean don't count.
+    """
+    own = Window.partitionBy("resource_id")
+    cpu, usual = F.col("cpu_utilization"), F.col("usual_cpu")
+    rows = hourly.withColumns({"usual_cpu": F.avg(cpu).over(own), "deviation": F.stddev_pop(cpu).over(own)})
+    far = (F.abs(cpu - usual) > limit * F.col("deviation")) & (F.abs(cpu - usual) > rounding * F.abs(usual))
+    return rows.where(far).select("resource_id", "hour_start", "cpu_utilization", "usual_cpu",
+                                  ((cpu - usual) / F.col("deviation")).alias("score"))
+
+
+def daily_usage(samples: DataFrame) -> DataFrame:
+    """(resource_id, day, cpu_hours, incoming_bytes, outgoing_bytes): what the running totals of a VM add on each day.
+
+    A total that falls has restarted at zero, so all of it is new. The first
+    reading of a total adds nothing. Days without any further reading have no row.
+    """
+    rows = (samples.where(F.col("counter_name").isin(CPU_TIME_METER, NETWORK_IN, NETWORK_OUT) & F.col("resource_id").isNotNull() & F.col("counter_volume").isNotNull())
+            .select("resource_id", "counter_name", "timestamp", "counter_volume", "message_id").dropDuplicates(["message_id"]).drop("message_id"))
+    pairs = with_previous(rows, ["resource_id", "counter_name"], ["timestamp", "counter_volume"], [], floor_to("timestamp", ORDER_BUCKET))
+    now, before = F.col("counter_volume"), F.col("prev_counter_volume")
+    added = pairs.where(before.isNotNull()).withColumn("added", F.when(now < before, now).otherwise(now - before))
+    total = lambda meter: F.coalesce(F.sum(F.when(F.col("counter_name") == meter, F.col("added"))), F.lit(0.0))
+    return added.groupBy("resource_id", F.to_date("timestamp").alias("day")).agg(
+        (total(CPU_TIME_METER) / NANOSECONDS_PER_HOUR).alias("cpu_hours"), total(NETWORK_IN).alias("incoming_bytes"),
+        total(NETWORK_OUT).alias("outgoing_bytes"))
+
+
 def percentiles(samples: DataFrame, meter: str = CPU_METER, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile per resource; rank error at most n / accuracy."""
     rows = filter_meter(samples, meter).where(F.col("resource_id").isNotNull() & F.col("counter_volume").isNotNull())

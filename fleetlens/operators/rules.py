@@ -8,14 +8,15 @@ column; each packet_id counts once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.addresses import cidr_bounds, in_range, ipv4_to_long
+from fleetlens.functions.addresses import cidr_bounds, cidr_prefix, in_range, ipv4_to_long
 from fleetlens.functions.text import ascii_lower
 from fleetlens.functions.timeutil import floor_to
-from fleetlens.operators.common import broadcast_if_small, top_k, with_sequence
+from fleetlens.operators.common import broadcast_if_small, numbered, top_k, with_sequence
 
 # The SYN flood rule: more than `count` SYNs from one source within `seconds`.
 SYN_FLOOD_SID = 5000000
@@ -193,6 +194,68 @@ def security_group_audit(packets: DataFrame, host_groups: DataFrame, group_rules
     return audit_status(packets, host_groups, group_rules).select("packet_id", "dst_ip", "status")
 
 
+def flood_sources_breaking_rules(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame) -> DataFrame:
+    """(rank, src_ip, alert_count): sources by their SYN flood alerts on packets that no security group rule allows.
+
+    All SYNs count towards a source's flood, but only packets that raised an
+    alert are audited. Ranks are numbered over range partitions, so no task sees
+    all sources.
+    """
+    alerts = syn_flood_alerts(packets, keep=("dst_ip", "protocol", "dst_port"))
+    broken = audit_status(alerts, host_groups, group_rules).where(F.col("status") == "unmatched")
+    counts = broken.groupBy("src_ip").agg(F.count(F.lit(1)).alias("alert_count"))
+    ranked = numbered(counts, [F.desc("alert_count"), F.asc("src_ip")], "place")
+    return ranked.select((F.col("place") + 1).cast("int").alias("rank"), "src_ip", "alert_count")
+
+
+ANY_SOURCE = -1  # stands for the prefix length of rules without a source block
+
+
+def rule_usage(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame) -> DataFrame:
+    """Every rule with the number of packets it admits (``packet_count``) and the time of the last one (``last_used``).
+
+    Rules are looked up by address prefixes: a source address is cut to each
+    prefix length that occurs among the rules, so that block and address meet in
+    an equality join, however many rules there are. Packets that rules can't tell
+    apart are summed up before.
+    """
+    first, _ = cidr_bounds(F.col("remote_cidr"))
+    rules = group_rules.select(*RULE_FIELDS).dropDuplicates()
+    indexed = rules.withColumns({
+        "length": F.when(F.col("remote_cidr").isNull(), ANY_SOURCE).otherwise(cidr_prefix("remote_cidr")),
+        "prefix": F.when(F.col("remote_cidr").isNull(), F.lit(0).cast("long")).otherwise(first)})
+    lengths = sorted(r[0] for r in indexed.where(F.col("length") >= 0).select("length").distinct().collect())  # at most 33
+    hosts = host_groups.select(F.col("host_ip").alias("dst_ip"), "group_name").dropDuplicates()
+
+    alike = (packets.select("packet_id", "ts", "dst_ip", "protocol", "dst_port", "src_ip").dropDuplicates(["packet_id"])
+             .groupBy("dst_ip", "protocol", "dst_port", "src_ip").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last")))
+    source = ipv4_to_long("src_ip")
+    key = lambda length, prefix: F.struct(F.lit(length).alias("length"), prefix.cast("long").alias("prefix"))
+    keys = F.array(key(ANY_SOURCE, F.lit(0)), *[key(n, source - source % (1 << (32 - n))) for n in lengths])
+    cut = alike.select("dst_ip", "protocol", "dst_port", "n", "last", F.inline(keys))
+    port = F.col("dst_port")
+    open_port = (F.col("port_min").isNull() & F.col("port_max").isNull()) | port.between(F.col("port_min"), F.col("port_max"))
+    admitted = cut.join(hosts.join(indexed, "group_name"), ["dst_ip", "protocol", "length", "prefix"]).where(open_port)
+    used = admitted.select(*RULE_FIELDS, "n", "last").unionByName(rules.select("*", F.lit(0).cast("long").alias("n"), F.lit(None).cast("timestamp_ntz").alias("last")))
+    return used.groupBy(*RULE_FIELDS).agg(F.sum("n").alias("packet_count"), F.max("last").alias("last_used"))
+
+
+def firewall_report(packets: DataFrame, content_rules: DataFrame, host_groups: DataFrame, group_rules: DataFrame, vm_macs: DataFrame) -> DataFrame:
+    """(resource_id, flood_alerts, content_alerts, unmatched_packets) of the VMs that such packets were delivered to.
+
+    Packets are tied to VMs by the interface address they were delivered to,
+    since tenants reuse IP addresses. Counts are summed per address first.
+    """
+    kinds = {
+        "flood_alerts": syn_flood_alerts(packets, keep=("dst_mac",)),
+        "content_alerts": content_alerts(packets, content_rules, keep=("dst_mac",)),
+        "unmatched_packets": audit_status(packets, host_groups, group_rules, keep=("dst_mac",)).where(F.col("status") == "unmatched")}
+    found = reduce(DataFrame.unionByName, [rows.select(F.lower("dst_mac").alias("mac"), F.lit(kind).alias("kind")) for kind, rows in kinds.items()])
+    per_mac = found.groupBy("mac").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+    owners = vm_macs.select(F.lower("mac").alias("mac"), "resource_id").dropDuplicates()
+    return per_mac.join(owners, "mac").groupBy("resource_id").agg(*[F.sum(kind).alias(kind) for kind in kinds])
+
+
 def unmatched_summary(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame) -> DataFrame:
     """Packets no rule allows, per (dst_ip, protocol, dst_port): count and distinct sources."""
     a = audit_status(packets, host_groups, group_rules).where(F.col("status") == "unmatched")

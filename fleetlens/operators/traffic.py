@@ -149,6 +149,28 @@ def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select("src", "dst", "bandwidth_before", "bandwidth_after", change.alias("change"))
 
 
+def better_hosts(edges: DataFrame, vm_ids: DataFrame, vm_info: DataFrame) -> DataFrame:
+    """(id, hostname, best_host, own_bandwidth, best_bandwidth): VMs that exchange more traffic with another host than with their own.
+
+    ``vm_info`` has one row per VM. Host names are compared without blanks
+    around them and in lower case. Of equally good hosts the first by name is
+    taken. Traffic of a VM with itself, and with unknown hosts, doesn't count.
+    """
+    hosts = (vm_ids.select("resource_id", "id").dropDuplicates(["resource_id"]).join(vm_info, "resource_id")
+             .select("id", F.lower(F.trim("hostname")).alias("hostname")).where(F.col("hostname").isNotNull()))
+    inner = edges.where((F.col("src") >= 0) & (F.col("dst") >= 0) & (F.col("src") != F.col("dst")))
+    ends = inner.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other"), "bandwidth"),
+                                         F.struct(F.col("dst").alias("id"), F.col("src").alias("other"), "bandwidth"))))
+    shared = (ends.join(hosts.select(F.col("id").alias("other"), F.col("hostname").alias("host")), "other")
+              .groupBy("id", "host").agg(F.sum("bandwidth").alias("bandwidth")).join(hosts, "id"))
+    own = F.col("host") == F.col("hostname")
+    best = shared.groupBy("id", "hostname").agg(
+        F.coalesce(F.sum(F.when(own, F.col("bandwidth"))), F.lit(0.0)).alias("own_bandwidth"),
+        F.min(F.when(~own, F.struct((-F.col("bandwidth")).alias("less"), "host"))).alias("best"))
+    return (best.select("id", "hostname", F.col("best.host").alias("best_host"), "own_bandwidth", (-F.col("best.less")).alias("best_bandwidth"))
+            .where(F.col("best_bandwidth") > F.col("own_bandwidth")))
+
+
 def attribute_pairs(edges: DataFrame, vm_ids: DataFrame, info: DataFrame, attribute: str,
                     src_name: str, dst_name: str, group: tuple[str, ...] = ()) -> DataFrame:
     """Edge counts and bandwidth per (attribute of src, attribute of dst); NULL for unknown ends.

@@ -249,3 +249,9 @@ def flow_samples_validation(spark: SparkSession, root: str, clean_path: str | No
     sinks.write_split(marked, "problem", clean_path or work_path(spark, "flow_samples_clean"),
                       quarantine_path or work_path(spark, "flow_samples_quarantine"))
     return marked
+
+
+def vm_placement_report(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> DataFrame:
+    """VMs that exchange more traffic with VMs on another hypervisor host than with those on their own."""
+    t = Tables(spark, root)
+    return traffic.better_hosts(_edges(t, as_of), t.vm_ids, vm_info_dedup(t.vm_info))

@@ -9,7 +9,7 @@ from fleetlens.operators import inventory
 from fleetlens.session import checkpoint, work_path
 from fleetlens.sources import sinks
 from fleetlens.sources.inventory import read_inventory
-from fleetlens.sources.tables import Tables
+from fleetlens.sources.tables import Tables, read_table
 
 
 def vm_info_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +53,8 @@ def merge_into(spark: SparkSession, table_path: str, source: DataFrame) -> DataF
     merged = checkpoint(inventory.merge_attributes(current, source))
     sinks.write_table(merged, table_path)
     return spark.read.parquet(table_path)
+
+
+def inventory_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Owners and hosts in the inventory that the VMs' own samples contradict."""
+    return inventory.inventory_drift(read_table(spark, root, "meter_samples"), Tables(spark, root).vm_info)

@@ -12,6 +12,7 @@ from fleetlens.functions.timeutil import TimeLike
 from fleetlens.operators import meters
 from fleetlens.operators.forecast import hourly_forecast
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
+from fleetlens.operators.profiles import k_means, typical_load
 from fleetlens.plans.defaults import AS_OF, HOUR_END, HOUR_START, ONE_HOUR, RANGE_END, RANGE_START, TOP_K
 from fleetlens.session import checkpoint, work_path
 from fleetlens.sources import meter_store, sinks
@@ -180,3 +181,33 @@ def cpu_report_from_store(spark: SparkSession, store: str, targets: DataFrame, r
                         .select("resource_id", F.col("avg_volume").alias("cpu_utilization")))
     sinks.write_cpu_report(report, report_path)
     return report
+
+
+def cpu_anomaly_hours(spark: SparkSession, root: str, limit: float = 3.0) -> DataFrame:
+    """Hours in which a VM's mean cpu_util is more than ``limit`` deviations from its usual one."""
+    return meters.anomalous_hours(meters.hourly_average(_samples(spark, root)), limit)
+
+
+def project_usage_statement(spark: SparkSession, root: str) -> DataFrame:
+    """CPU hours and network bytes per project and day, with the number of VMs that they come from."""
+    usage = meters.daily_usage(_samples(spark, root)).join(vm_info_dedup(read_table(spark, root, "vm_info")), "resource_id", "left")
+    return usage.groupBy("project", "day").agg(F.count(F.lit(1)).alias("vm_count"), *[
+        F.sum(c).alias(c) for c in ("cpu_hours", "incoming_bytes", "outgoing_bytes")])
+
+
+def vm_workload_profiles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """VMs in up to k groups of similar mean CPU, memory and disk use: (resource_id, cpu_mean, memory_mean, disk_mean, profile)."""
+    loads = {"cpu_util": "cpu_mean", "memory.usage": "memory_mean", "disk.read.bytes.rate": "disk_mean"}
+    return k_means(typical_load(_samples(spark, root), loads), list(loads.values()), k)
+
+
+def load_text_samples(samples: DataFrame, clean_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Samples whose times came as text, with zone-less times; those with an unreadable time have NULL.
+
+    Readable rows are written to the clean table, the others, with the text, to the quarantine table.
+    """
+    spark = samples.sparkSession
+    read = meters.normalize_times(samples)
+    sinks.write_split(read, "problem", clean_path or work_path(spark, "text_samples_clean"),
+                      quarantine_path or work_path(spark, "text_samples_quarantine"), only_quarantined=("time_text",))
+    return read.drop("problem", "time_text")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import rules
-from fleetlens.plans.defaults import TOP_K
+from fleetlens.functions.timeutil import TimeLike
+from fleetlens.operators import rules, traffic
+from fleetlens.operators.inventory import vm_ids_dedup
+from fleetlens.plans.defaults import AS_OF, TOP_K
 from fleetlens.sources.tables import Tables
 
 
@@ -91,3 +94,25 @@ def approx_distinct_sources_per_host(spark: SparkSession, root: str) -> DataFram
 def flood_source_episodes(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(seconds=60)) -> DataFrame:
     """SYN flood alerts grouped into attack episodes per source."""
     return rules.flood_episodes(rules.syn_flood_alerts(Tables(spark, root).packets), gap)
+
+
+def flood_source_rules_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Sources ranked by the SYN flood alerts at VMs' ports that also break the security group rules."""
+    t = Tables(spark, root)
+    return rules.flood_sources_breaking_rules(t.port_packets, t.host_groups, t.group_rules)
+
+
+def allow_rule_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How many packets each security group rule admits, and when it last did; unused rules included."""
+    t = Tables(spark, root)
+    return rules.rule_usage(t.packets, t.host_groups, t.group_rules)
+
+
+def vm_firewall_report(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> DataFrame:
+    """Per known VM, the alerts and unmatched packets at its interfaces, beside its degree in the traffic graph."""
+    t = Tables(spark, root)
+    found = rules.firewall_report(t.port_packets, t.content_rules, t.host_groups, t.group_rules, t.vm_macs)
+    degrees = traffic.traffic_degree(traffic.vm_edges(t.flow_samples, t.vm_macs, t.vm_ids, as_of))
+    counts = ["flood_alerts", "content_alerts", "unmatched_packets", "out_degree", "in_degree"]
+    rows = vm_ids_dedup(t.vm_ids).join(found, "resource_id", "left").join(degrees, "id", "left")
+    return rows.select("resource_id", "id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])

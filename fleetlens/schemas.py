@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from fleetlens.functions.timeutil import parse_time
+
 S, D, L, I, B = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.BooleanType()
 NTZ = T.TimestampNTZType()
 
@@ -25,6 +27,8 @@ PACKETS = _schema(
     ("packet_id", L), ("ts", NTZ), ("ingested_at", NTZ), ("src_ip", S), ("src_port", I),
     ("dst_ip", S), ("dst_port", I), ("protocol", S), ("tcp_flags", I), ("payload", S))
 
+PORT_PACKETS = _schema(*[(f.name, f.dataType) for f in PACKETS.fields], ("dst_mac", S))
+
 VM_INFO = _schema(("resource_id", S), ("project", S), ("user_name", S), ("hostname", S))
 VM_IDS = _schema(("resource_id", S), ("id", L))
 VM_MACS = _schema(("mac", S), ("resource_id", S))
@@ -39,6 +43,7 @@ TABLES: dict[str, T.StructType] = {
     "meter_samples": METER_SAMPLES,
     "flow_samples": FLOW_SAMPLES,
     "packets": PACKETS,
+    "port_packets": PORT_PACKETS,
     "vm_info": VM_INFO,
     "vm_ids": VM_IDS,
     "vm_macs": VM_MACS,
@@ -64,6 +69,11 @@ def check_schema(df: DataFrame, schema: T.StructType, table: str = "table") -> N
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
-    """Check the declared columns and keep exactly them, in declared order."""
+    """Check the declared columns and keep exactly them, in declared order.
+
+    Times may also come as text, with or without a zone offset; see ``parse_time``.
+    """
+    texts = [f.name for f in schema.fields if f.dataType == NTZ and f.name in df.columns and df.schema[f.name].dataType == S]
+    df = df.withColumns({name: parse_time(name) for name in texts})
     check_schema(df, schema, table)
     return df.select(*[f.name for f in schema.fields])

@@ -48,7 +48,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_split(df: DataFrame, problem: str, clean_path: str, quarantine_path: str) -> None:
+def write_split(df: DataFrame, problem: str, clean_path: str, quarantine_path: str, only_quarantined: tuple[str, ...] = ()) -> None:
     """Rows without a problem to the clean table (problem column dropped); the rest, with the reason, to quarantine."""
-    df.where(F.col(problem).isNull()).drop(problem).write.mode("overwrite").parquet(clean_path)
+    df.where(F.col(problem).isNull()).drop(problem, *only_quarantined).write.mode("overwrite").parquet(clean_path)
     df.where(F.col(problem).isNotNull()).write.mode("overwrite").parquet(quarantine_path)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import meters
@@ -102,3 +104,28 @@ def test_meter_view_with_a_dot_in_the_meter(spark):
     df = spark.createDataFrame([("v", "memory.usage"), ("v", "cpu")], "resource_id string, counter_name string")
     name = meter_view(df, "memory.usage", "2026-05-04 00:00:00", "2026-05-05 00:00:00")
     assert "memory.usage" in name and spark.sql(f"SELECT * FROM `{name}`").count() == 1
+
+
+def test_anomalous_hours_do_not_depend_on_the_level(spark):
+    start = dt.datetime(2026, 5, 4)
+    loads = [10.0, 11.0, 9.0, 10.0] * 5 + [40.0]
+    rows = lambda shift: samples(spark, [sample(vm, "cpu_util", load + shift, start + dt.timedelta(hours=i))
+                                         for i, load in enumerate(loads) for vm, load in (("a", load), ("flat", 5.0))])
+    low, high = (meters.anomalous_hours(meters.hourly_average(rows(shift))).collect() for shift in (0.0, 1e7))
+    assert [(r.resource_id, r.hour_start) for r in low] == [("a", start + dt.timedelta(hours=20))] == [(r.resource_id, r.hour_start) for r in high]
+    assert low[0].score == pytest.approx(high[0].score, rel=1e-6) and low[0].score > 3
+
+
+def test_daily_usage_counts_a_reset_as_a_restart(spark):
+    rnd = random.Random(4)
+    rows = [sample(vm, meter, float(rnd.choice([0, 5, 100, 1000, rnd.randint(0, 10**6)])), dt.datetime(2026, 5, 4, 20) + dt.timedelta(minutes=7 * rnd.randint(0, 90)))
+            for vm in ("a", "b") for meter in ("cpu", "network.incoming.bytes") for _ in range(80)]
+    want = {}
+    for vm, meter in {(r["resource_id"], r["counter_name"]) for r in rows}:
+        own = sorted((r["timestamp"], r["counter_volume"]) for r in rows if (r["resource_id"], r["counter_name"]) == (vm, meter))
+        for (_, before), (at, now) in zip(own, own[1:]):
+            sums = want.setdefault((vm, at.date()), {"cpu": 0.0, "network.incoming.bytes": 0.0})
+            sums[meter] += now if now < before else now - before
+    found = meters.daily_usage(samples(spark, rows + rows[:30])).collect()
+    assert {(r.resource_id, r.day): (r.cpu_hours, r.incoming_bytes, r.outgoing_bytes) for r in found} == {
+        key: (pytest.approx(s["cpu"] / 3.6e12), pytest.approx(s["network.incoming.bytes"]), 0.0) for key, s in want.items()}

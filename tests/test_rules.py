@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import random
 
 from hypothesis import HealthCheck, given, settings
@@ -172,3 +173,30 @@ def test_syn_rule_property(spark, events, bucket):
     if not rows:
         return
     assert _flagged(spark, rows, bucket_seconds=bucket) == _direct(rows)
+
+
+def test_rules_admit_what_the_audit_allows(spark):
+    rnd = random.Random(8)
+    blocks = [None, "0.0.0.0/0", "10.0.0.0/8", "10.1.2.77/24", "10.1.2.3/32", "10.1.2.3/33", "10.1.2", "300.1.1.1/8", "128.0.0.0/1"]
+    group_rules = [dict(group_name=rnd.choice("ab"), protocol=rnd.choice(["tcp", "udp", "icmp"]), port_min=low, port_max=low and low + 10, remote_cidr=block)
+                   for low in (None, 20, 75) for block in blocks]
+    groups = table(spark, SCHEMAS["group_rules"], group_rules).dropDuplicates()
+    hosts = table(spark, SCHEMAS["host_groups"], [dict(host_ip=h, group_name=g) for h, g in (("10.1.0.1", "a"), ("10.1.0.1", "b"), ("10.1.0.2", "b"), ("10.1.0.3", "c"))])
+    rows = [packet(i, T0 + dt.timedelta(seconds=i), src=rnd.choice(["10.1.2.3", "10.1.2.4", "10.9.9.9", "200.1.1.1", "::1", "", "junk", "1.2.3.4.5"]),
+                   dst=f"10.1.0.{rnd.randint(1, 4)}", protocol=rnd.choice(["tcp", "udp", "icmp"]), port=rnd.choice([None, 20, 30, 31, 80])) for i in range(600)]
+    seen = packets(spark, rows + rows[:50])
+    bound = {(r.host_ip, r.group_name) for r in hosts.collect()}
+
+    def admits(rule, p) -> bool:
+        try:
+            inside = rule.remote_cidr is None or ipaddress.IPv4Address(p["src_ip"]) in ipaddress.IPv4Network(rule.remote_cidr, strict=False)
+        except ValueError:
+            inside = False
+        port = rule.port_min is None or p["dst_port"] is not None and rule.port_min <= p["dst_port"] <= rule.port_max
+        return inside and port and rule.protocol == p["protocol"] and (p["dst_ip"], rule.group_name) in bound
+
+    want = {r: [p["ts"] for p in rows if admits(r, p)] for r in groups.collect()}
+    found = {tuple(r[:5]): (r.packet_count, r.last_used) for r in rules.rule_usage(seen, hosts, groups).collect()}
+    assert found == {tuple(r): (len(times), max(times, default=None)) for r, times in want.items()}
+    allowed = rules.security_group_audit(seen, hosts, groups).where("status = 'allowed'").count()
+    assert allowed == sum(any(admits(r, p) for r in want) for p in rows)
