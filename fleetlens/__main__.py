@@ -6,7 +6,8 @@
 
 Jobs are the public functions of ``fleetlens.plans`` taking ``(spark, root, ...)``;
 ``--param name=value`` sets a keyword argument (times as text, numbers where the
-job's default is a number).
+job's default is a number). Jobs that look back from a point in time, ``as_of``,
+look back from now if it isn't given. One VM is chosen with ``--param targets=<id>``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import argparse
 import inspect
 from collections.abc import Callable
 
+from fleetlens.functions.timeutil import to_datetime
 from fleetlens.plans import graph_jobs, inventory_jobs, meter_jobs, rule_jobs
 from fleetlens.session import build_session
 
@@ -38,6 +40,8 @@ def keyword_arguments(job: Callable, given: list[str]) -> dict:
             raise ValueError(f"{job.__name__} has no parameter {name}")
         default = known[name].default
         found[name] = type(default)(value) if type(default) in (int, float) else value
+    if "as_of" in known:  # one reading of the clock for all parts of the job
+        found["as_of"] = to_datetime(found.get("as_of"))
     return found
 
 
@@ -50,8 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], help="keyword argument name=value")
     args = parser.parse_args(argv)
     job = jobs()[args.job]
-    kwargs = keyword_arguments(job, args.param)
-    df = job(build_session(), args.root, **kwargs)
+    spark = build_session()
+    df = job(spark, args.root, **keyword_arguments(job, args.param))
     df.write.mode("overwrite").format(args.format).save(args.output)
 
 

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TimeLike = str | dt.datetime
 
 
-def to_datetime(value: TimeLike) -> dt.datetime:
-    """Parse 'YYYY-MM-DD HH:MM:SS[.ffffff]' text or pass a datetime through (zone dropped)."""
+def to_datetime(value: TimeLike | None) -> dt.datetime:
+    """Parse 'YYYY-MM-DD HH:MM:SS[.ffffff]' text or pass a datetime through (zone dropped).
+
+    None and 'now' read the clock, in the zone of the Spark session, at whole seconds.
+    """
+    if value is None or value == "now":
+        zone = ZoneInfo(SparkSession.active().conf.get("spark.sql.session.timeZone"))
+        return dt.datetime.now(zone).replace(tzinfo=None, microsecond=0)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return dt.datetime.fromisoformat(value.strip())
@@ -24,8 +31,8 @@ def ntz_literal(value: TimeLike) -> Column:
 
 
 # Date and time as ISO 8601 has them, with a blank or a T between, and a zone offset or none.
-TIME_PATTERN = (r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
-                r"(?:Z|([+-])([0-9]{2}):?([0-9]{2})?)?\s*\z")
+TIME_PATTERN = (r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
+                r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\s*\z")
 
 
 def parse_time(text: Column | str) -> Column:
@@ -35,14 +42,15 @@ def parse_time(text: Column | str) -> Column:
     UTC. The zones of the session and the machine have no part in it.
     """
     c = F.col(text) if isinstance(text, str) else text
-    part = lambda i: F.regexp_extract(c, TIME_PATTERN, i)
-    local = F.concat_ws(" ", part(1), part(2)).try_cast("timestamp_ntz")
-    hours, minutes = (F.coalesce(part(i).try_cast("int"), F.lit(0)) for i in (4, 5))
-    ahead = F.when(part(3) == "-", -1).otherwise(1) * (hours * 60 + minutes)
-    return F.when((hours <= 18) & (minutes < 60), F.timestamp_add("MINUTE", -ahead, local))
+    local, offset = (F.regexp_extract(c, TIME_PATTERN, i) for i in (1, 2))
+    hours, minutes = (F.coalesce(F.substring(offset, at, 2).try_cast("int"), F.lit(0)) for at in (2, -2))
+    minutes = F.when(F.length(offset) > 3, minutes).otherwise(0)
+    ahead = F.when(offset.startswith("-"), -1).otherwise(1) * (hours * 60 + minutes)
+    local = local.try_cast("timestamp_ntz")
+    return F.when(F.length(offset) < 2, local).when((hours <= 18) & (minutes < 60), F.timestamp_add("MINUTE", -ahead, local))
 
 
-def trailing_bounds(as_of: TimeLike, duration: dt.timedelta) -> tuple[dt.datetime, dt.datetime]:
+def trailing_bounds(as_of: TimeLike | None, duration: dt.timedelta) -> tuple[dt.datetime, dt.datetime]:
     """The closed window [as_of - duration, as_of]."""
     end = to_datetime(as_of)
     return end - duration, end

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import TimeLike, in_closed_range, trailing_bounds
+from fleetlens.functions.timeutil import TimeLike, in_closed_range, to_datetime, trailing_bounds
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.operators.meters import CPU_METER, meter_average
 from fleetlens.session import checkpoint
@@ -56,6 +56,13 @@ def vertex_set(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.unionByName(missing, allowMissingColumns=True)
 
 
+def target_table(spark: SparkSession, targets: DataFrame | str | list[str]) -> DataFrame:
+    """Requested VMs as a table, whether given as one, as a resource id or as a list of them."""
+    if isinstance(targets, DataFrame):
+        return targets
+    return spark.createDataFrame([(t,) for t in ([targets] if isinstance(targets, str) else targets)], "resource_id string")
+
+
 def resolve_targets(targets: DataFrame, vm_ids: DataFrame) -> DataFrame:
     """(target_vm, target_id) for each distinct target text; target_id NULL when no VM has that id."""
     t = targets.select(F.col("resource_id").alias("target_vm")).distinct()
@@ -170,15 +177,17 @@ def node_link_documents(targets: DataFrame, nvertices: DataFrame, nlinks: DataFr
 
 
 def connection_graph(samples: DataFrame, flows: DataFrame, vm_info: DataFrame, vm_ids: DataFrame,
-                     vm_macs: DataFrame, targets: DataFrame, as_of: TimeLike,
+                     vm_macs: DataFrame, targets: DataFrame, as_of: TimeLike | None = None,
                      targeted: bool = False) -> DataFrame:
     """One-hop traffic graph document of every requested VM that has an id.
 
     ``targeted`` is for a request of some VMs: it reads only the flows and
     samples of their neighbourhoods. Otherwise the whole edge and vertex sets
     are built once and every neighbourhood is cut from them, which suits a run
-    over the fleet.
+    over the fleet. Without ``as_of`` it ends now, at the same moment for
+    flows and samples.
     """
+    as_of = to_datetime(as_of)
     resolved = known_targets(targets, vm_ids)
     if targeted:
         return _targeted_graph(samples, flows, vm_info, vm_ids, vm_macs, resolved, as_of)

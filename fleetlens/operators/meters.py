@@ -31,8 +31,8 @@ def filter_time_range(samples: DataFrame, start: TimeLike, end: TimeLike, column
     return samples.where(in_closed_range(column, start, end))
 
 
-def trailing_window(samples: DataFrame, as_of: TimeLike, duration: dt.timedelta, column: str = "timestamp") -> DataFrame:
-    """Rows in [as_of - duration, as_of]."""
+def trailing_window(samples: DataFrame, as_of: TimeLike | None = None, duration: dt.timedelta = HOUR, column: str = "timestamp") -> DataFrame:
+    """Rows in [as_of - duration, as_of]; without ``as_of``, those up to now."""
     start, end = trailing_bounds(as_of, duration)
     return filter_time_range(samples, start, end, column)
 
@@ -67,7 +67,7 @@ def meter_average(samples: DataFrame, meter: str, start: TimeLike, end: TimeLike
     return avg_per_resource(meter_readings(samples, meter, start, end), null_volume)
 
 
-def cpu_utilization(samples: DataFrame, as_of: TimeLike, duration: dt.timedelta = HOUR,
+def cpu_utilization(samples: DataFrame, as_of: TimeLike | None = None, duration: dt.timedelta = HOUR,
                     meter: str = CPU_METER) -> DataFrame:
     """(resource_id, cpu_utilization, sample_count): mean cpu_util over [as_of - duration, as_of]."""
     start, end = trailing_bounds(as_of, duration)
@@ -237,9 +237,8 @@ def reboot_events(samples: DataFrame, meter: str = CPU_TIME_METER) -> DataFrame:
 
 def normalize_times(samples: DataFrame, column: str = "timestamp") -> DataFrame:
     """Read times that came as text: adds ``time_text``, and ``problem`` where the text is no time."""
-    parsed = parse_time(column)
-    return samples.select("*", F.col(column).alias("time_text"), F.when(parsed.isNull(), "unreadable_time").alias("problem")) \
-        .withColumn(column, parsed)
+    read = samples.withColumns({"time_text": F.col(column), column: parse_time(column)})
+    return read.withColumn("problem", F.when(F.col(column).isNull(), "unreadable_time"))
 
 
 def anomalous_hours(hourly: DataFrame, limit: float = 3.0, rounding: float = 1e-9) -> DataFrame:

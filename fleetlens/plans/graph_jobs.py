@@ -44,8 +44,11 @@ def busiest_vm_target(t: Tables) -> DataFrame:
     return top_k(counts, [F.col("count").desc(), F.col("resource_id").asc()], 1).select("resource_id")
 
 
-def _resolved(t: Tables, targets: DataFrame | None) -> DataFrame:
-    return graph.known_targets(targets if targets is not None else all_vm_targets(t), t.vm_ids)
+Targets = DataFrame | str | list[str]
+
+
+def _resolved(t: Tables, targets: Targets | None) -> DataFrame:
+    return graph.known_targets(graph.target_table(t.spark, targets) if targets is not None else all_vm_targets(t), t.vm_ids)
 
 
 def mac_to_long(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +83,11 @@ def graph_vertex_set(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) ->
     return graph.vertex_set(_shared_vertices(t, as_of), _shared_edges(t, as_of))
 
 
-def resolve_targets(spark: SparkSession, root: str, targets: DataFrame | None = None,
+def resolve_targets(spark: SparkSession, root: str, targets: Targets | None = None,
                     unknown_path: str | None = None) -> DataFrame:
     """Vertex id of each requested VM (NULL when unknown); the unknown ones are also written apart."""
     t = Tables(spark, root)
-    wanted = targets if targets is not None else t.vm_info.select("resource_id")
+    wanted = graph.target_table(spark, targets) if targets is not None else t.vm_info.select("resource_id")
     resolved = graph.resolve_targets(wanted, t.vm_ids)
     sinks.write_table(resolved.where(F.col("target_id").isNull()).select("target_vm"),
                       unknown_path or work_path(spark, "unknown_targets"))
@@ -92,21 +95,21 @@ def resolve_targets(spark: SparkSession, root: str, targets: DataFrame | None =
 
 
 def one_hop_neighbors(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
-                      targets: DataFrame | None = None) -> DataFrame:
+                      targets: Targets | None = None) -> DataFrame:
     """Vertices one edge away from each target."""
     t = Tables(spark, root)
     return graph.one_hop_neighbors(_edges(t, as_of), _resolved(t, targets))
 
 
 def neighborhood_members(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
-                         targets: DataFrame | None = None) -> DataFrame:
+                         targets: Targets | None = None) -> DataFrame:
     """Each target's own vertex and its one-hop neighbours."""
     t = Tables(spark, root)
     return graph.neighborhood_members(_edges(t, as_of), _resolved(t, targets))
 
 
 def neighborhood_vertices(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
-                          targets: DataFrame | None = None) -> DataFrame:
+                          targets: Targets | None = None) -> DataFrame:
     """Attributed members of each target's neighbourhood."""
     t = Tables(spark, root)
     members = graph.neighborhood_members(_shared_edges(t, as_of), _resolved(t, targets))
@@ -114,7 +117,7 @@ def neighborhood_vertices(spark: SparkSession, root: str, as_of: TimeLike = AS_O
 
 
 def neighborhood_links(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
-                       targets: DataFrame | None = None) -> DataFrame:
+                       targets: Targets | None = None) -> DataFrame:
     """Edges between attributed members of each target's neighbourhood."""
     t = Tables(spark, root)
     return graph.neighborhood_links(_resolved(t, targets), _shared_vertices(t, as_of), _shared_edges(t, as_of))
@@ -129,10 +132,15 @@ def connection_graph_documents(spark: SparkSession, root: str, targets: DataFram
 
 
 def connection_graph_document(spark: SparkSession, root: str, as_of: TimeLike = AS_OF,
-                              targets: DataFrame | None = None, out_path: str | None = None) -> DataFrame:
-    """Node-link documents of the requested VMs (default: the busiest VM), one file folder per VM."""
+                              targets: Targets | None = None, out_path: str | None = None) -> DataFrame:
+    """Node-link documents of the requested VMs (default: the busiest VM), one file folder per VM.
+
+    A single VM, given by its id, that no table knows is a LookupError, and nothing is written.
+    """
     t = Tables(spark, root)
-    wanted = targets if targets is not None else busiest_vm_target(t)
+    wanted = graph.target_table(spark, targets) if targets is not None else busiest_vm_target(t)
+    if isinstance(targets, str) and graph.known_targets(wanted, t.vm_ids).isEmpty():
+        raise LookupError(f"no VM has the id {targets}")
     docs = checkpoint(connection_graph_documents(spark, root, wanted, as_of, targeted=True))
     sinks.write_graph_documents(docs, out_path or work_path(spark, "connection_graph"))
     return docs
@@ -193,10 +201,10 @@ def reciprocal_links(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) ->
 
 
 def k_hop_neighborhood(spark: SparkSession, root: str, as_of: TimeLike = AS_OF, k: int = 3,
-                       targets: DataFrame | None = None) -> DataFrame:
+                       targets: Targets | None = None) -> DataFrame:
     """Vertices within k undirected hops of the target (default: the busiest VM)."""
     t = Tables(spark, root)
-    wanted = targets if targets is not None else busiest_vm_target(t)
+    wanted = graph.target_table(spark, targets) if targets is not None else busiest_vm_target(t)
     return k_hop(_shared_edges(t, as_of), graph.known_targets(wanted, t.vm_ids), k)
 
 

@@ -170,17 +170,32 @@ def meter_store_write(spark: SparkSession, root: str, store: str | None = None)
     return meter_store.read_meter_store(spark, store)
 
 
-def cpu_report_from_store(spark: SparkSession, store: str, targets: DataFrame, report_path: str,
+def vm_cpu_report(spark: SparkSession, root: str, targets: DataFrame | str | list[str], as_of: TimeLike = AS_OF,
+                  out_path: str | None = None) -> DataFrame:
+    """Last-hour cpu_util of the requested VMs, also written as one text line per VM.
+
+    A single VM, given by its id, without samples in that hour is a LookupError, and nothing is written.
+    """
+    cpu = meters.cpu_utilization(_samples(spark, root), as_of).select("resource_id", "cpu_utilization")
+    return _write_report(cpu, targets, out_path or work_path(spark, "vm_cpu_report"))
+
+
+def _write_report(cpu: DataFrame, targets: DataFrame | str | list[str], path: str) -> DataFrame:
+    report = checkpoint(meters.lookup_resources(cpu, targets))
+    if isinstance(targets, str) and report.isEmpty():
+        raise LookupError(f"VM {targets} has no CPU samples in this time")
+    sinks.write_cpu_report(report, path)
+    return report
+
+
+def cpu_report_from_store(spark: SparkSession, store: str, targets: DataFrame | str | list[str], report_path: str,
                           as_of: TimeLike = AS_OF, duration: dt.timedelta = ONE_HOUR) -> DataFrame:
     """Last-hour cpu_util of the requested VMs, read from the day folders of the meter store
     that cover the window, written as one text line per VM; returns this run's rows (computed once)."""
     window = meter_store.read_meter_window(spark, store, meters.CPU_METER, as_of, duration)
     cpu = meters.avg_per_resource(window.where(F.col("resource_id").isNotNull())
                                   .select("resource_id", "counter_volume"))
-    report = checkpoint(meters.lookup_resources(cpu, targets)
-                        .select("resource_id", F.col("avg_volume").alias("cpu_utilization")))
-    sinks.write_cpu_report(report, report_path)
-    return report
+    return _write_report(cpu.select("resource_id", F.col("avg_volume").alias("cpu_utilization")), targets, report_path)
 
 
 def cpu_anomaly_hours(spark: SparkSession, root: str, limit: float = 3.0) -> DataFrame:
