@@ -125,5 +125,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, id_co
 
     Rows that repeat the id of such a document go with it; rows with a NULL id stay.
     """
-    found = benchmark_overlap(docs, items, window, id_col, **columns).where("n_hit > 0").select(F.col(id_col).alias("_hit_id"))
-    return docs.join(found, F.col(id_col) == F.col("_hit_id"), "left_anti")
+    found = benchmark_overlap(docs, items, window, id_col, **columns).where("n_hit > 0").select(id_col)
+    return docs.join(found, id_col, "left_anti").select(*[f"`{c}`" for c in docs.columns])

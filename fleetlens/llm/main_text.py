@@ -99,6 +99,9 @@ class _Blocks(HTMLParser):
             if tag in INLINE and self.open[i][0] not in INLINE:
                 break
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # an unknown declaration; the library's own way is an error
+
     def handle_data(self, data):
         if not self.open or self.open[-1][2] != HIDDEN:
             self.parts.append(data)
@@ -191,8 +194,15 @@ def text_of(html: str | None, weights: Weights) -> str:
 
 
 def train(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", rows: int = 300) -> Weights:
-    """``fit`` on at most ``rows`` pages, drawn by a hash of their ids."""
-    return fit([r[0] or "" for r in pages.orderBy(F.xxhash64(id_col), id_col).limit(rows).select(html_col).collect()])
+    """``fit`` on at most ``rows`` pages, drawn by a hash of their ids.
+
+    The ids are drawn first, so only the chosen pages move; rows with a NULL id are never chosen.
+    """
+    order = [F.xxhash64("id"), "id"]
+    named = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where(F.col("id").isNotNull())
+    drawn = named.select("id").orderBy(*order).limit(rows)
+    chosen = named.join(F.broadcast(drawn), "id", "left_semi")  # at most ``rows`` different ids
+    return fit([r[0] or "" for r in chosen.orderBy(*order, "html").limit(rows).select("html").collect()])
 
 
 def main_text(html: Column, weights: Weights) -> Column:

@@ -90,5 +90,9 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
 
     Takes the options of ``plan_mixture``. A document that is not taken is left out.
     """
-    taken = plan_mixture(docs, weights, **options).select("*", F.explode("_mix.positions").alias("_position"))
-    return taken.orderBy("_position").select(*[F.col(f"`{c}`") for c in docs.columns])
+    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}  # out of the way of the columns of the plan
+    used = {name: own[options.get(name, default)] for name, default in
+            (("id_col", "doc_id"), ("text_col", "text"), ("source_col", "source"))}
+    plan = plan_mixture(docs.select(*[F.col(f"`{c}`").alias(o) for c, o in own.items()]), weights, **{**options, **used})
+    taken = plan.select(*own.values(), F.explode("_mix.positions").alias("position"))
+    return taken.orderBy("position").select(*[F.col(o).alias(c) for c, o in own.items()])

@@ -115,6 +115,6 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     told apart and stay.
     """
     groups = simhash_groups(docs, id_col, text_col, shingle, max_distance)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(kept, F.col(id_col) == F.col("_kept_id"), "left_semi")
+    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    named = docs.where(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").select(*[f"`{c}`" for c in docs.columns])
     return named.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))

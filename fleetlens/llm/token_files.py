@@ -10,18 +10,25 @@ column, which ORC run-length encodes, and stripes are read in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Sequence
+from itertools import islice
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Encoded pieces each Python worker remembers, and the longest piece worth remembering.
-KNOWN_PIECES = 1 << 19
+# Encoded words each Python worker remembers, the longest word worth remembering, and new words encoded at a time.
+KNOWN_WORDS = 1 << 20
 LONGEST_KNOWN = 64
+LEARNT = 1 << 12
+# White space, or the end of the text, after a space.
+BLANKS = re.compile(r" (?:\s|\Z)")
 # Last letter of the Latin blocks, which every Unicode version classes alike.
 LAST_LATIN = "\u024f"
 # ORC layout: documents per row group and bytes per stripe.
@@ -32,52 +39,72 @@ _encoders: dict[str, "_Encoder"] = {}
 
 
 class _Encoder(dict):
-    """Ids (32-bit little-endian bytes) of text pieces that follow a single space."""
+    """Ids (32-bit little-endian bytes) of words that follow a single space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.endings: dict[str, bytes] = {}
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise KeyError(piece)
-        word = piece.rstrip(punctuation)
-        if word != piece and word[-1:].isalpha() and word[-1] <= LAST_LATIN:
-            # A token never spans a letter and the punctuation after it, so words are shared by all their endings.
-            end = piece[len(word):]
-            ids = self[word] + (self.endings.get(end) or self.endings.setdefault(end, self.whole(end)))
-        else:
-            ids = self.whole(" " + piece)
-        if len(piece) <= LONGEST_KNOWN:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
-                self.endings.clear()
-            self[piece] = ids
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """Ids of a text, the same as when it is encoded at once.
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of some words; new ones are encoded together, and remembered unless they are long.
+
+        When there are too many to remember, the older half is forgotten.
+        """
+        found = {w: self[w] for w in words if w in self}
+        new = [w for w in words if w not in found]
+        for start in range(0, len(new), LEARNT):
+            some = new[start:start + LEARNT]
+            encoded = self.tokenizer.encode_batch([" " + w for w in some], add_special_tokens=False)
+            found.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        if len(self) + len(new) > KNOWN_WORDS:
+            newer = list(islice(self.items(), len(self) // 2, None))
+            self.clear()
+            self.update(newer)
+        self.update((w, found[w]) for w in new[:KNOWN_WORDS // 2] if len(w) <= LONGEST_KNOWN)
+        return found
+
+    def encode(self, texts: list[str], tail: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, the same as when each is encoded at once, and where each text ends; ``tail`` follows each.
 
         Byte-level BPE never merges across a space that another character
-        follows, so the pieces between such spaces can be encoded, and
-        remembered, on their own. Other white space in a row is left to the
-        tokenizer, and so are texts with one of its added tokens, which it
-        finds before it splits anything.
+        follows, nor a letter with punctuation after it, so each different word
+        and each run of punctuation is encoded once. Texts with other white space
+        after a space are left to the tokenizer, and so are texts with one of its
+        added tokens, which it finds before it splits anything.
         """
-        if any(token in text for token in self.added):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, rest))
-        except KeyError:
-            return self.whole(text)
+        plain = [not (BLANKS.search(t) or any(token in t for token in self.added)) for t in texts]
+        heads = [self.whole(t.split(" ", 1)[0] if ok else t) for t, ok in zip(texts, plain)]
+        split = pc.split_pattern(pa.array([t if ok else "" for t, ok in zip(texts, plain)], pa.string()), " ")
+        places = split.flatten().dictionary_encode()
+        pieces = [(p, _letters(p)) for p in places.dictionary.to_pylist()]
+        # Only the first piece of a text can be empty or start with white space, and heads has its ids.
+        known = self.learn(list({w for p, w in pieces if p and not p[0].isspace()}))
+        ends = {end: self.whole(end) for end in {p[len(w):] for p, w in pieces}}
+        ids = [*(known.get(w, b"") + ends[p[len(w):]] for p, w in pieces), *heads, tail]
+
+        # The ids of a text are those of its head, its further pieces and the tail: each a stretch of all ids.
+        counts = np.diff(split.offsets.to_numpy())
+        order = np.full(len(places) + len(texts), len(ids) - 1)
+        order[np.arange(len(places)) + np.repeat(np.arange(len(texts)), counts)] = places.indices.to_numpy()
+        stops = np.cumsum(counts + 1)
+        order[stops - counts - 1] = len(pieces) + np.arange(len(texts))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, length = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        last = np.cumsum(length)
+        return (np.frombuffer(b"".join(ids), np.int32)[np.repeat(starts - last + length, length) + np.arange(length.sum())],
+                np.concatenate([[0], last[stops - 1]]) if len(texts) else np.zeros(1, np.int64))
+
+
+def _letters(piece: str) -> str:
+    """The piece without the punctuation after its last letter."""
+    word = piece.rstrip(punctuation)
+    return word if word[-1:].isalpha() and word[-1] <= LAST_LATIN else piece
 
 
 def token_ids(text: Column, tokenizer_path: str, end_id: int | None) -> Column:
@@ -92,9 +119,8 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int | None) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoders.get(tokenizer_path) or _encoders.setdefault(tokenizer_path, _Encoder(tokenizer_path))
-        ids = [encoder.text(t.as_py() or "") + tail for t in texts]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, ends = encoder.encode([t or "" for t in texts.to_pylist()], tail)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
     return encode(text)
 

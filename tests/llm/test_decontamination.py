@@ -46,7 +46,7 @@ def test_drop_contaminated_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, f"so, {passage.upper()}!", "a"), (2, passage[:50], "b"), (None, passage, "c"), (3, None, "d")],
                                  "doc_id long, text string, _hit_id string")
     tests = spark.createDataFrame([(1, passage)], "item_id long, text string")
-    kept = dc.drop_contaminated(docs.drop("_hit_id"), tests)
-    assert kept.columns == ["doc_id", "text"] and {r.doc_id for r in kept.collect()} == {None, 2, 3}
+    kept = dc.drop_contaminated(docs, tests)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, 2, 3}
     assert dc.benchmark_overlap(docs, tests.limit(0)).count() == 4
     assert dc.benchmark_overlap(docs.limit(0), tests).count() == 0

@@ -57,3 +57,15 @@ def test_odd_rows_and_empty_table(spark):
     for some in (pages, pages.limit(0)):
         found = some.select("page_id", mt.main_text(some.html, mt.train(some))).collect()
         assert len(found) == some.count() and all(r[1] is not None for r in found)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["<![foo bar]>", "<![", "<![CDATA[", "]]>", "<!", "<!x", "<?", "</", "<p", ">", "<a href='", '"', "--", "<!--", "&#", "&#x110000;",
+                                 "&amp", "<script>", "</script", "<p>", "</p>", "text ", "<![if !IE]>", "<![endif]-->", "<textarea>", "\0", "<div/"])
+                | st.text(max_size=5), max_size=12))
+def test_broken_markup_never_raises(parts):
+    assert isinstance(mt.text_of("".join(parts), mt.fit([PAGE])), str)
+
+
+def test_text_around_unknown_declarations_stays():
+    assert [b.text for b in mt.blocks_of("<p>before</p><![foo bar]><p>after</p>")] == ["before", "after"]

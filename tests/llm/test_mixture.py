@@ -56,8 +56,9 @@ def test_plan(spark, corpus):
 
 def test_schedule_shapes_the_order(spark, corpus):
     rows, df = corpus
-    mixed = mixture.mix_documents(df, weights_of(spark, 1.0), total=1.0).collect()
-    assert mixed[0].asDict().keys() == {"doc_id", "text", "source", "size"}
+    clashing = df.withColumns({"_mix": F.lit(1), "_position": F.lit(2), "positions": F.lit(3)})
+    mixed = mixture.mix_documents(clashing, weights_of(spark, 1.0), total=1.0).collect()
+    assert list(mixed[0].asDict()) == clashing.columns
     late = [i for i, r in enumerate(mixed) if r.source == "hot"]
     early = [i for i, r in enumerate(mixed) if r.source is None]
     assert sum(late) / len(late) > 1.4 * sum(early) / len(early)

@@ -3,6 +3,7 @@ import random
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetlens.llm import simhash_groups as sg
 
@@ -79,7 +80,7 @@ def test_keep_one_per_group(spark):
     same = "the same text in several rows of this table"
     rows = [(5, same, "a"), (3, same, "b"), (3, same, "b"), (9, "another text altogether, with words of its own", "c"),
             (None, same, "d"), (7, None, "e"), (8, "", "f")]
-    df = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    df = spark.createDataFrame(rows, "doc_id long, text string, component_id string").withColumn("_kept_id", F.lit(1))
     kept = sg.keep_one_per_group(df)
     assert kept.columns == df.columns
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["3", "7", "9", "None"]

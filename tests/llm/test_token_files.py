@@ -15,20 +15,33 @@ def tokenizer_path() -> str:
 ENCODER = tf._Encoder(tokenizer_path())
 
 
+def same_as_whole(encoder: tf._Encoder, texts: list[str]) -> bool:
+    ids, ends = encoder.encode(texts, struct.pack("<I", 2))
+    return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])] == [encoder.whole(t) + struct.pack("<I", 2) for t in texts]
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=" \n\t  'sS1²é.,<|ab世😀", max_size=40))
-def test_pieces_give_the_ids_of_the_whole_text(text):
-    assert ENCODER.text(text) == ENCODER.whole(text)
+@given(st.lists(st.text(alphabet=" \n\t \xa0'sS1²é.,<|ab世😀\x1c\x85", max_size=40), max_size=5))
+def test_pieces_give_the_ids_of_the_whole_text(texts):
+    assert same_as_whole(ENCODER, texts)
+
+
+def test_forgotten_words_are_learnt_again(monkeypatch):
+    monkeypatch.setattr(tf, "KNOWN_WORDS", 10)
+    encoder = tf._Encoder(tokenizer_path())
+    for i in range(20):
+        assert same_as_whole(encoder, [f"some words{i}, more{i % 3} words " + "x" * 100, "and others" * i])
+        assert len(encoder) <= 15
 
 
 def test_special_strings_and_runs_of_spaces():
     for text in ("a <|endoftext|> b", "<|endoftext|>", " a", "  a", "a  b", "a \n b", "a ", " ", "it's we'll 10 000"):
-        assert ENCODER.text(text) == ENCODER.whole(text)
+        assert same_as_whole(ENCODER, [text])
 
 
 def test_added_token_after_a_space_stays_whole():
     for text in ("a <|endoftext|>", "a <|endoftext|>, b", "the <|endoftext|>. <|endoftext|>"):
-        assert tf._Encoder(tokenizer_path()).text(text) == ENCODER.whole(text)
+        assert same_as_whole(tf._Encoder(tokenizer_path()), [text])
 
 
 def test_round_trip_through_files(spark, scratch):
