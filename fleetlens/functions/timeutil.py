@@ -68,6 +68,13 @@ def floor_to(ts: Column | str, every: str) -> Column:
     return F.window(c, every).getField("start")
 
 
+def clock_hour(ts: Column | str) -> Column:
+    """Start of the clock hour that holds ts. Unlike ``floor_to``, one expression can have several."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    since = F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(since, F.lit(3_600_000_000)), c)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds with microsecond precision, for timestamp_ntz columns."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timeutil import TimeLike
-from fleetlens.operators import graph, traffic
+from fleetlens.functions.timeutil import TimeLike, in_closed_range, trailing_bounds
+from fleetlens.operators import graph, impact, timelines, traffic
 from fleetlens.operators.common import top_k
 from fleetlens.operators.graph_algorithms import connected_components, k_hop, pagerank
-from fleetlens.operators.inventory import vm_info_dedup
+from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.plans.defaults import AS_OF, EARLIER_AS_OF, TOP_K
 from fleetlens.session import checkpoint, work_path
 from fleetlens.sources import sinks
@@ -263,3 +263,18 @@ def vm_placement_report(spark: SparkSession, root: str, as_of: TimeLike = AS_OF)
     """VMs that exchange more traffic with VMs on another hypervisor host than with those on their own."""
     t = Tables(spark, root)
     return traffic.better_hosts(_edges(t, as_of), t.vm_ids, vm_info_dedup(t.vm_info))
+
+
+def metering_flow_check(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly network rates of each VM by its own counters, beside those that the switches measured."""
+    t = Tables(spark, root)
+    return timelines.metered_against_measured(t.meter_samples, traffic.hourly_edges(t.flow_samples, t.vm_macs, t.vm_ids), vm_ids_dedup(t.vm_ids))
+
+
+def maintenance_impact_report(spark: SparkSession, root: str, as_of: TimeLike = AS_OF) -> DataFrame:
+    """VMs, projects and outside peers that would notice if a hypervisor host or switch were taken down."""
+    t = Tables(spark, root)
+    info, vms = vm_info_dedup(t.vm_info), vm_ids_dedup(t.vm_ids)
+    recent = t.flow_samples.where(in_closed_range("timestamp", *trailing_bounds(as_of, traffic.TWO_HOURS)))
+    dependents = checkpoint(impact.device_dependents(recent, info, traffic.mac_id_map(t.vm_macs, t.vm_ids), vms))
+    return impact.maintenance_impact(dependents, _edges(t, as_of), info, vms)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import TimeLike
-from fleetlens.operators import meters
+from fleetlens.operators import meters, timelines
 from fleetlens.operators.forecast import hourly_forecast
 from fleetlens.operators.inventory import vm_ids_dedup, vm_info_dedup
 from fleetlens.operators.profiles import k_means, typical_load
@@ -216,6 +216,16 @@ def vm_workload_profiles(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return k_means(typical_load(_samples(spark, root), loads), list(loads.values()), k)
 
 
+def vm_configuration_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each VM kept its host, flavor and state, rebuilt from its samples."""
+    return timelines.configuration_periods(_samples(spark, root))
+
+
+def host_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per hypervisor host, the moment at which its VMs together used the most CPU."""
+    return timelines.host_peaks(_samples(spark, root), vm_info_dedup(read_table(spark, root, "vm_info")))
+
+
 def load_text_samples(samples: DataFrame, clean_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Samples whose times came as text, with zone-less times; those with an unreadable time have NULL.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import TimeLike
-from fleetlens.operators import rules, traffic
+from fleetlens.operators import impact, rules, traffic
 from fleetlens.operators.inventory import vm_ids_dedup
 from fleetlens.plans.defaults import AS_OF, TOP_K
+from fleetlens.session import checkpoint
 from fleetlens.sources.tables import Tables
 
 
@@ -116,3 +117,18 @@ def vm_firewall_report(spark: SparkSession, root: str, as_of: TimeLike = AS_OF)
     counts = ["flood_alerts", "content_alerts", "unmatched_packets", "out_degree", "in_degree"]
     rows = vm_ids_dedup(t.vm_ids).join(found, "resource_id", "left").join(degrees, "id", "left")
     return rows.select("resource_id", "id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def flood_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """SYN floods against each VM, with its CPU load in the hours before and after their start."""
+    t = Tables(spark, root)
+    alerts = rules.syn_flood_alerts(t.port_packets, keep=("dst_mac",))
+    attacks = checkpoint(impact.attacks_on_vms(alerts, traffic.mac_id_map(t.vm_macs, t.vm_ids)))
+    return impact.load_around(attacks, t.meter_samples)
+
+
+def attack_exposure_trace(spark: SparkSession, root: str) -> DataFrame:
+    """VMs hit by content alerts, and all that later traffic from exposed VMs led to."""
+    t = Tables(spark, root)
+    hits = rules.content_alerts(t.port_packets, t.content_rules, keep=("dst_mac",), dedup=False)
+    return impact.exposure(hits.select(F.lower("dst_mac").alias("mac"), "ts"), t.flow_samples, traffic.mac_id_map(t.vm_macs, t.vm_ids))
