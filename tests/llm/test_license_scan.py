@@ -33,3 +33,25 @@ def test_finds_whole_cut_and_changed_notices(spark):
     assert must <= got and len(got - must) <= 2  # a notice with words put in is longer than itself
     assert ls.scan_licenses(docs.limit(0), ls.notices(spark)).count() == 0
     assert ls.scan_licenses(docs, ls.notices(spark).limit(0)).count() == 0
+
+
+def test_headers_versions_and_short_lines(spark):
+    rows = {
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+        "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.": {"GPL-3.0"},
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": {"LGPL-2.1"},
+        "x Licensed under the MIT License. y": {"MIT"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "# SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "Copyright 2020 Someone. All rights reserved.": {"all-rights-reserved"},
+        "All rights were reserved under the license of the time.": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {i: set() for i in range(len(rows))}
+    for r in ls.scan_licenses(docs, ls.notices(spark)).collect():
+        got[r.doc_id].add(r.license)
+    assert list(got.values()) == list(rows.values())
