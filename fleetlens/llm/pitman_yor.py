@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -38,6 +39,8 @@ STRENGTH = 1.0
 LETTER_DISCOUNT = 0.5
 SWEEPS, BURN_IN = 12, 4
 PAIR_SWEEPS = 2
+# Customers of a dish up to which all seatings are tabulated, and numbers that are drawn from at once.
+TABULATED, DRAWN = 512, 1 << 20
 # Different words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 19
 # Tokens that are looked up at once, and hashes of words that each task remembers.
@@ -134,21 +137,54 @@ def letter_counts(words: DataFrame) -> DataFrame:
     return words.select("word").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+@lru_cache(maxsize=4)
+def _seatings(discount: float) -> np.ndarray:
+    """Logarithms, by customers and tables, of the weight of all ways to share tables (generalised Stirling numbers)."""
+    tables = np.arange(TABULATED + 1)
+    found = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
+    found[0, 0] = 0
+    with np.errstate(divide="ignore"):
+        for n in range(TABULATED):
+            joined = found[n] + np.log(np.maximum(n - discount * tables, 0))
+            found[n + 1] = np.logaddexp(joined, np.append(-np.inf, found[n, :-1]))
+    return found
+
+
+def _many_tables(customers: np.ndarray, fresh: np.ndarray, discount: float) -> np.ndarray:
+    """The expected number of tables besides the largest, for many customers.
+
+    With many customers, tables come like Poisson events whose sizes add up to
+    ``customers``; ``rest`` is how far those sizes are from having no bound.
+    """
+    low, high = np.full(len(fresh), -700.0), np.zeros(len(fresh))
+    for _ in range(60):
+        rest = (low + high) / 2
+        more = np.log(fresh) + np.log1p(-np.exp(rest)) + (discount - 1) * rest > np.log(customers)
+        low, high = np.where(more, rest, low), np.where(more, high, rest)
+    return fresh / discount * -np.expm1(discount * high)
+
+
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rnd: np.random.Generator) -> np.ndarray:
-    """Draw the tables of each dish by seating its customers anew, one after another.
+    """Draw the tables of each dish, given its customers, from their distribution with all other dishes held fixed.
 
-    A customer opens a table with weight ``fresh`` and joins one with the number
-    seated less the discount of each table. Once sixteen are seated, an eighth of
-    them at a time follow under the same odds.
+    Every table weighs ``fresh``, and a customer who joins one weighs those
+    seated there less the discount. Beyond ``TABULATED`` customers the limit of
+    this distribution for many customers is drawn from.
     """
-    tables, seated = np.minimum(customers, 1), np.minimum(customers, 1)
-    active = np.flatnonzero(customers > 1)
-    while len(active):
-        now, own = seated[active], tables[active]
-        group = np.minimum(np.maximum(now // 8 * (now >= 16), 1), customers[active] - now)
-        tables[active] += rnd.binomial(group, fresh[active] / (fresh[active] + now - discount * own))
-        seated[active] += group
-        active = active[seated[active] < customers[active]]
+    tables, fresh = np.minimum(customers, 1), np.maximum(fresh, 1e-300)
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, start, end in zip(sizes, starts, [*starts[1:], len(order)]):
+        if 1 < n <= TABULATED:
+            step = max(1, DRAWN // int(n))
+            for at in range(start, end, step):
+                rows = order[at:min(at + step, end)]
+                weights = np.log(fresh[rows])[:, None] * np.arange(1, n + 1) + _seatings(discount)[n, 1:n + 1]
+                below = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+                tables[rows] = 1 + (below[:, :-1] <= (rnd.random(len(rows)) * below[:, -1])[:, None]).sum(axis=1)
+    many = np.flatnonzero(customers > TABULATED)
+    if len(many):
+        tables[many] = np.minimum(1 + rnd.poisson(_many_tables(customers[many], fresh[many], discount)), customers[many])
     return tables
 
 

@@ -35,6 +35,35 @@ def test_tables_stay_between_one_and_the_customers():
     assert drawn[:, 2].mean() == pytest.approx(1 + 2 / 2.5, abs=0.2)
 
 
+def all_seatings(customers, fresh, discount, seated=()):
+    """(tables, weight) of every way to seat customers one after another."""
+    if customers == 0:
+        yield len(seated), 1.0
+        return
+    for i, size in enumerate(seated):
+        for tables, weight in all_seatings(customers - 1, fresh, discount, (*seated[:i], size + 1, *seated[i + 1:])):
+            yield tables, weight * (size - discount)
+    for tables, weight in all_seatings(customers - 1, fresh, discount, (*seated, 1)):
+        yield tables, weight * fresh
+
+
+@pytest.mark.parametrize("customers, fresh, discount", [(2, 2.0, 0.5), (5, 0.3, 0.2), (8, 1.5, 0.8), (8, 20.0, 0.5)])
+def test_tables_are_drawn_as_often_as_enumeration_says(customers, fresh, discount):
+    want = np.zeros(customers + 1)
+    for tables, weight in all_seatings(customers, fresh, discount):
+        want[tables] += weight
+    drawn = py.seat(np.full(40_000, customers), np.full(40_000, fresh), discount, np.random.default_rng(3))
+    assert np.bincount(drawn, minlength=customers + 1) / 40_000 == pytest.approx(want / want.sum(), abs=0.015)
+
+
+@pytest.mark.parametrize("fresh, discount", [(0.01, 0.5), (5.0, 0.8), (20.0, 0.7), (100.0, 0.5), (500.0, 0.3)])
+def test_the_limit_for_many_customers_continues_the_table(fresh, discount):
+    n, tables = py.TABULATED, np.arange(1, py.TABULATED + 1)
+    weights = tables * np.log(fresh) + py._seatings(discount)[n, 1:]
+    exact = np.average(tables, weights=np.exp(weights - weights.max()))
+    assert 1 + py._many_tables(np.array([n]), np.array([fresh]), discount)[0] == pytest.approx(exact, rel=0.02)
+
+
 @pytest.mark.parametrize("frequent", [20, 1 << 19])
 def test_scores(spark, monkeypatch, frequent):
     monkeypatch.setattr(py, "FREQUENT_WORDS", frequent)
