@@ -2,8 +2,8 @@
 
 A page is a row of text blocks. Each block has a cost of being called content
 and one of being called boilerplate, and neighbours have a cost of being called
-different things, which is higher the closer they are in the page's tree. The
-costs are the capacities of a flow network, and its minimum cut is the cheapest
+different things, which is higher the closer they are in the page's tree. So do
+blocks of one element that others stand between. The costs are the capacities of a flow network, and its minimum cut is the cheapest
 labelling.
 
 A block's costs come from a logistic classifier of its text and links, and from
@@ -40,6 +40,7 @@ FURNITURE_NAMES = re.compile(
     r"|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
 ELEMENT, NAMED = 3.0, 2.5  # costs of going against an element and against a name
 HIDDEN = float("-inf")
+LEAST_FLOW = 1e-9  # what rounding can leave of a capacity
 SMOOTH = 1.0    # cost of a change of label between blocks of the same parent
 Weights = tuple[float, ...]
 
@@ -117,6 +118,7 @@ class _Blocks(HTMLParser):
 
 
 def blocks_of(html: str | None) -> list[Block]:
+    """The text blocks of a page in order. Broken markup never stops it: what cannot be read as markup is skipped or text."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -139,46 +141,76 @@ def fit(pages: list[str], steps: int = 300) -> Weights:
     return tuple(map(float, weights))
 
 
-def minimum_cut(content: list[float], other: list[float], ties: list[float]) -> list[bool]:
+def minimum_cut(content: list[float], other: list[float], ties: list[float],
+                links: list[tuple[int, int, float]] | None = None) -> list[bool]:
     """The cheapest labels, True for content, of blocks in a row.
 
     Calling block i content costs ``content[i]`` and otherwise ``other[i]``;
-    neighbours i and i + 1 with different labels cost ``ties[i]``. The source
-    feeds each block with its cost of not being content and the sink takes its
-    cost of being content. Flow is pushed along shortest paths until none is
-    left; blocks that the source still reaches are content.
+    neighbours i and i + 1 with different labels cost ``ties[i]``, and so do the
+    blocks of each further link (i, j, cost). The source feeds each block with
+    its cost of not being content and the sink takes its cost of being content.
+    Blocks are put in layers by their distance from the source, and flow is
+    pushed from layer to layer until none gets through, then layers are drawn
+    anew. In the end, blocks that the source still reaches are content.
     """
-    n = len(content)
-    direct = [min(a, b) for a, b in zip(content, other)]
-    spare = [b - d for b, d in zip(other, direct)]       # from the source
-    drain = [a - d for a, d in zip(content, direct)]     # to the sink
-    right, left = list(ties), list(ties)                 # from i to i + 1 and back
+    spare = [max(b - a, 0.0) for a, b in zip(content, other)]  # from the source
+    drain = [max(a - b, 0.0) for a, b in zip(content, other)]  # to the sink
+    # Edges come in pairs, one for each way: the other way of edge e is e ^ 1.
+    ends, room, edges = [], [], [[] for _ in content]
+    for a, b, cost in [*((i, i + 1, tie) for i, tie in enumerate(ties)), *(links or [])]:
+        edges[a].append(len(ends))
+        edges[b].append(len(ends) + 1)
+        ends += b, a
+        room += cost, cost
     while True:
-        came: dict[int, int] = {i: i for i in range(n) if spare[i] > 1e-9}
-        queue, end = deque(came), None
+        layer = {i: 0 for i, flow in enumerate(spare) if flow > LEAST_FLOW}
+        queue, sources, open_end = deque(layer), list(layer), False
         while queue:
             i = queue.popleft()
-            if drain[i] > 1e-9:
-                end = i
-                break
-            for j, room in ((i + 1, right[i] if i + 1 < n else 0), (i - 1, left[i - 1] if i else 0)):
-                if room > 1e-9 and j not in came:
-                    came[j] = i
-                    queue.append(j)
-        if end is None:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        path.reverse()
-        steps = list(zip(path, path[1:]))
-        flow = min([spare[path[0]], drain[end], *(right[a] if b > a else left[b] for a, b in steps)])
-        spare[path[0]] -= flow
-        drain[end] -= flow
-        for a, b in steps:
-            low, sign = min(a, b), 1 if b > a else -1
-            right[low] -= sign * flow
-            left[low] += sign * flow
+            open_end |= drain[i] > LEAST_FLOW
+            for e in edges[i]:
+                if room[e] > LEAST_FLOW and ends[e] not in layer:
+                    layer[ends[e]] = layer[i] + 1
+                    queue.append(ends[e])
+        if not open_end:
+            return [i in layer for i in range(len(content))]
+        tried = [0] * len(content)  # edges of each block that lead nowhere in these layers
+        for source in sources:
+            path, at = [], source
+            while spare[source] > LEAST_FLOW:
+                if drain[at] > LEAST_FLOW:
+                    flow = min(spare[source], drain[at], *(room[e] for e in path))
+                    spare[source] -= flow
+                    drain[at] -= flow
+                    for e in path:
+                        room[e] -= flow
+                        room[e ^ 1] += flow
+                    full = next((k for k, e in enumerate(path) if room[e] <= LEAST_FLOW), len(path))
+                    at = ends[path[full] ^ 1] if full < len(path) else at
+                    del path[full:]
+                elif tried[at] < len(edges[at]):
+                    e = edges[at][tried[at]]
+                    if room[e] > LEAST_FLOW and layer.get(ends[e]) == layer[at] + 1:
+                        path.append(e)
+                        at = ends[e]
+                    else:
+                        tried[at] += 1
+                elif path:
+                    at = ends[path.pop() ^ 1]
+                    tried[at] += 1
+                else:
+                    break
+
+
+def sibling_links(blocks: list[Block]) -> list[tuple[int, int, float]]:
+    """Links between each block and the one before it in the same element, where others stand between them."""
+    latest, found = {}, []
+    for i, block in enumerate(blocks):
+        parent = block.path[-1] if block.path else None
+        if latest.get(parent, i - 1) < i - 1:
+            found.append((latest[parent], i, SMOOTH))
+        latest[parent] = i
+    return found
 
 
 def text_of(html: str | None, weights: Weights) -> str:
@@ -189,7 +221,7 @@ def text_of(html: str | None, weights: Weights) -> str:
     for a, b in zip(blocks, blocks[1:]):
         shared = sum(x == y for x, y in zip(a.path, b.path))
         ties.append(SMOOTH / (1 + max(len(a.path), len(b.path)) - shared))
-    labels = minimum_cut([max(-s, 0.0) for s in scores], [max(s, 0.0) for s in scores], ties)
+    labels = minimum_cut([max(-s, 0.0) for s in scores], [max(s, 0.0) for s in scores], ties, sibling_links(blocks))
     return "\n".join(b.text for b, content in zip(blocks, labels) if content)
 
 

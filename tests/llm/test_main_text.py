@@ -1,4 +1,6 @@
 import itertools
+import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,3 +71,30 @@ def test_broken_markup_never_raises(parts):
 
 def test_text_around_unknown_declarations_stays():
     assert [b.text for b in mt.blocks_of("<p>before</p><![foo bar]><p>after</p>")] == ["before", "after"]
+
+
+def test_cut_with_links_between_distant_blocks_is_the_cheapest():
+    rnd = random.Random(6)
+    for _ in range(150):
+        n = rnd.randrange(1, 9)
+        content, other, ties = ([rnd.choice([0, rnd.random() * 3]) for _ in range(n)] for _ in range(3))
+        links = [(*sorted(rnd.sample(range(n), 2)), rnd.random() * 2) for _ in range(rnd.randrange(5))] if n > 1 else []
+        every = [*((i, i + 1, t) for i, t in enumerate(ties[:-1])), *links]
+        price = lambda labels: (sum(c if chosen else o for chosen, c, o in zip(labels, content, other))
+                                + sum(t for i, j, t in every if labels[i] != labels[j]))
+        best = min(price(labels) for labels in itertools.product([True, False], repeat=n))
+        assert abs(price(mt.minimum_cut(content, other, ties[:-1], links)) - best) < 1e-6
+
+
+def test_long_pages_take_seconds():
+    rnd, n = random.Random(7), 100_000
+    scores = [rnd.gauss(1 if i // 50 % 2 else -1, 2) for i in range(n)]
+    links = [(i - 7, i, 1.0) for i in range(7, n, 5)]
+    began = time.process_time()
+    labels = mt.minimum_cut([max(-s, 0) for s in scores], [max(s, 0) for s in scores], [1.0] * (n - 1), links)
+    assert len(labels) == n and time.process_time() - began < 60
+
+
+def test_blocks_of_one_element_hold_together_around_others():
+    blocks = mt.blocks_of("<div><p>a</p>one<p>b</p>two<p>c</p><p>d</p>three</div>")
+    assert [(blocks[i].text, blocks[j].text) for i, j, _ in mt.sibling_links(blocks)] == [("one", "two"), ("two", "three")]
