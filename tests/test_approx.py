@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators.forecast import hourly_forecast
 from fleetlens.plans import graph_jobs, meter_jobs, rule_jobs
 from fleetlens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -66,3 +68,17 @@ def test_forecast_is_defined_for_every_vm_with_history(spark):
     hourly = meter_jobs.cpu_hourly_average(spark, ROOT())
     assert fc.count() == hourly.select("resource_id").distinct().count()
     assert fc.where(F.col("forecast_cpu").isNull() | (F.col("forecast_cpu") < 0)).count() == 0
+
+
+def test_forecast_of_held_out_hours_is_no_worse_than_simpler_ones(spark):
+    hourly = meter_jobs.cpu_hourly_average(spark, f"{data_dir()}/sf0.1").persist()
+    first = hourly.agg(F.min("hour_start")).first()[0]
+    for hours in (18, 30, 42):
+        until = first + dt.timedelta(hours=hours)
+        past = hourly.where(F.col("hour_start") < F.lit(until))
+        means = past.groupBy("resource_id").agg(F.avg("cpu_utilization").alias("mean"))
+        error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("cpu_utilization")))
+        both = hourly.where(F.col("hour_start") == F.lit(until)).join(hourly_forecast(past), "resource_id").join(means, "resource_id")
+        ours, last, mean = both.agg(error("forecast_cpu"), error("last_hour_cpu"), error("mean")).first()
+        assert ours < 0.9 * last and ours < 1.005 * mean
+    hourly.unpersist()
