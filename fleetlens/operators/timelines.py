@@ -80,11 +80,13 @@ def host_peaks(samples: DataFrame, vm_info: DataFrame, meter: str = CPU_METER, v
                .groupBy("hostname", "hour", "at").agg(F.sum("change").alias("change"), F.sum("vms").alias("vms"),
                                                       F.max("is_reading").alias("is_reading")))
     so_far = Window.partitionBy("hostname", "hour").orderBy("at")
-    loads = changes.select("hostname", "at", "is_reading", F.sum("change").over(so_far).alias("load"),
+    loads = changes.select("hostname", "hour", "at", "is_reading", F.sum("change").over(so_far).alias("load"),
                            F.sum("vms").over(so_far).alias("vm_count")).where("is_reading")
+    near = lambda peak: F.col("load") >= F.col(peak) - F.abs(peak) * 1e-9
+    # A host's peak is also that of its hour, so only those rows leave the hour's task.
+    loads = loads.withColumn("hour_peak", F.max("load").over(Window.partitionBy("hostname", "hour"))).where(near("hour_peak"))
     peaks = loads.groupBy("hostname").agg(F.max("load").alias("peak_cpu"))
-    near = F.col("load") >= F.col("peak_cpu") - F.abs("peak_cpu") * 1e-9
-    return (loads.join(peaks, "hostname").where(near).groupBy("hostname", "peak_cpu")
+    return (loads.join(peaks, "hostname").where(near("peak_cpu")).groupBy("hostname", "peak_cpu")
             .agg(F.min(F.struct("at", "vm_count")).alias("_first"))
             .select("hostname", "peak_cpu", F.col("_first.at").alias("peak_at"), F.col("_first.vm_count").cast("long").alias("vm_count")))
 
