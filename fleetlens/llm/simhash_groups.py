@@ -81,7 +81,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     unset = variants.where(bit == 0).select(key, F.col("fp").alias("src"))
     present = variants.where((bit != 0) | (F.col("k.deleted") == 0)).select(key, F.col("fp").alias("dst"))
     distance = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    found = unset.join(present, (unset["key"] == present["key"]) & distance.between(1, max_distance))
+    # Either side has dozens of rows for each fingerprint, which the planner's estimate misses: they must not be broadcast.
+    found = unset.join(present.hint("merge"), (unset["key"] == present["key"]) & distance.between(1, max_distance))
     return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
@@ -99,11 +100,11 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = checkpoint(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle).alias("fp")))
     values = rows.groupBy("fp").agg(F.min("id").alias("least"))
     groups = component_labels(fingerprint_links(values, max_distance))
-    labelled = values.join(groups, values["fp"] == groups["id"], "left").select(
+    labelled = values.join(groups.hint("merge"), values["fp"] == groups["id"], "left").select(
         "fp", "least", F.coalesce("component_id", "fp").alias("root"))
     roots = labelled.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = labelled.join(roots, "root").select("fp", "component_id")
-    return rows.join(named, "fp").select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
+    named = labelled.join(roots.hint("merge"), "root").select("fp", "component_id")
+    return rows.join(named.hint("merge"), "fp").select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                                          "component_id")
 
 

@@ -85,3 +85,9 @@ def test_keep_one_per_group(spark):
     assert kept.columns == df.columns
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["3", "7", "9", "None"]
     assert sg.keep_one_per_group(df.limit(0)).count() == 0
+
+
+def test_fingerprint_variants_are_never_broadcast(spark, capsys):
+    values = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    sg.fingerprint_links(values).explain()
+    assert "Broadcast" not in capsys.readouterr().out
