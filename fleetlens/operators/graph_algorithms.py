@@ -3,6 +3,8 @@
 Each is a loop of joins and aggregations. State is one row per vertex (or
 per target and vertex); lineage is cut with reliable checkpoints in the
 session's checkpoint folder so a lost executor only costs the last step.
+Loops that run until they settle ask for merge joins: broadcasts would pass
+the state of all vertices through the driver in every step.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the least vertex of u's closed neighbourhood."""
     both = _both_ways(pairs)
     least = _least_neighbour(both).select("a", F.least("m", "a").alias("m"))
-    out = both.where(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    out = both.where(F.col("b") > F.col("a")).join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -64,7 +66,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the least of them."""
     low = _both_ways(pairs).where(F.col("b") < F.col("a"))
     least = _least_neighbour(low)
-    out = low.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+    out = low.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
         least.select("a", F.col("m").alias("b")))
     return out.where(F.col("a") != F.col("b")).distinct()
 
@@ -97,7 +99,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         seen, current = current, _fingerprint(pairs)
     # A star: every non-centre vertex has one edge to its centre, the least vertex of the component.
     centre = pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component_id"))
-    return ends.join(centre, "id", "left").select(
+    return ends.join(centre.hint("merge"), "id", "left").select(
         "id", F.coalesce("component_id", F.col("id")).alias("component_id"))
 
 

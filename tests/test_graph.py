@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from fleetlens.operators import graph, traffic
+from fleetlens.operators import graph, graph_algorithms, traffic
 from fleetlens.operators.graph_algorithms import connected_components, k_hop, pagerank
 from tests.rows import SCHEMAS, flows, sample, samples, table
 
@@ -224,3 +224,16 @@ def test_pagerank_that_does_not_settle_raises(spark):
     df, _ = _random_edges(spark)
     with pytest.raises(RuntimeError, match="still changes"):
         pagerank(df.withColumn("bandwidth", df.src * 0 + 1.0), tol=1e-300, max_iter=10)
+
+
+def _loop_plans(monkeypatch, run) -> str:
+    """Plans of everything that ``run`` checkpoints on its way."""
+    real, plans = graph_algorithms.checkpoint, []
+    monkeypatch.setattr(graph_algorithms, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or real(df))
+    run().collect()
+    return "\n".join(plans)
+
+
+def test_components_do_not_broadcast_vertices(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "src long, dst long")
+    assert "BroadcastHashJoin" not in _loop_plans(monkeypatch, lambda: graph_algorithms.component_labels(edges))
