@@ -125,18 +125,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
     """
     e = edges.select("src", "dst", F.col("bandwidth").alias("weight"))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    en = _cut(e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
+    en = _cut(e.join(out_w.hint("merge"), "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
     verts = _cut(en.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
     n = verts.count()
     if n == 0:
         return verts.select("id", F.lit(0.0).alias("rank"))
     base = F.lit((1.0 - damping) / n)
     # Vertices nobody links to keep the teleport share in every step.
-    unreached = _cut(verts.join(en.select(F.col("dst").alias("id")).distinct(), "id", "left_anti")
+    unreached = _cut(verts.join(en.select(F.col("dst").alias("id")).distinct().hint("merge"), "id", "left_anti")
                      .select("id", base.alias("r")))
 
     def step(ranks: DataFrame) -> DataFrame:
-        contrib = (en.join(ranks, en["src"] == ranks["id"]).groupBy("dst")
+        contrib = (en.join(ranks.hint("merge"), en["src"] == ranks["id"]).groupBy("dst")
                    .agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         return contrib.select(F.col("dst").alias("id"), (base + F.lit(damping) * F.col("c")).alias("r")) \
                       .unionByName(unreached)
@@ -150,7 +150,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_ite
             ranks = step(ranks)
         ranks = _cut(ranks)
         done += steps_per_check
-        change = (step(ranks).alias("a").join(ranks.alias("b"), "id")
+        change = (step(ranks).alias("a").join(ranks.alias("b").hint("merge"), "id")
                   .agg(F.max(F.abs(F.col("a.r") - F.col("b.r")) / F.col("a.r")).alias("d")).collect()[0]["d"])
     total = ranks.agg(F.sum("r")).collect()[0][0]
     return ranks.select("id", (F.col("r") / F.lit(total)).alias("rank"))

@@ -237,3 +237,8 @@ def _loop_plans(monkeypatch, run) -> str:
 def test_components_do_not_broadcast_vertices(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "src long, dst long")
     assert "BroadcastHashJoin" not in _loop_plans(monkeypatch, lambda: graph_algorithms.component_labels(edges))
+
+
+def test_pagerank_does_not_broadcast_ranks(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0)], "src long, dst long, bandwidth double")
+    assert "BroadcastHashJoin" not in _loop_plans(monkeypatch, lambda: pagerank(edges))
