@@ -2,63 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.operators import rules
 from fleetlens.schemas import PACKETS
 from fleetlens.streaming.common import event_time, read_stream, start_file_sink
 
-ALERT_SCHEMA = "packet_id long, ts timestamp_ntz, src_ip string, sid int, action string"
-SYN_STATE_SCHEMA = "ts_us array<long>, packet_ids array<long>, context array<boolean>"
-
-
-def _syn_bucket_rule(count: int, seconds: float, sid: int, action: str, bucket_us: int):
-    window_us = int(seconds * 1_000_000)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """One (source, bucket): collect its SYNs and the previous bucket's last ``seconds`` as
-        context; once the watermark passes the bucket's end, decide them in (ts, packet_id) order."""
-        src_ip, bucket = key
-        if state.exists:
-            ts_us, ids, ctx = (list(v) for v in state.get)
-        else:
-            ts_us, ids, ctx = [], [], []
-        end_ms = (int(bucket) + 1) * bucket_us // 1000
-        # Packets can arrive one batch after the watermark passed their bucket: they are dropped, and what it held is decided.
-        if not state.hasTimedOut and end_ms > state.getCurrentWatermarkMs():
-            known = set(ids)
-            for pdf in batches:
-                us = pdf["ts"].astype("datetime64[us]").astype("int64").tolist()
-                for t, pid, c in zip(us, pdf["packet_id"].tolist(), pdf["_ctx"].tolist()):
-                    if pid not in known:
-                        known.add(pid)
-                        ts_us.append(t)
-                        ids.append(pid)
-                        ctx.append(bool(c))
-            state.update((ts_us, ids, ctx))
-            state.setTimeoutTimestamp(end_ms)
-            return
-        order = sorted(range(len(ts_us)), key=lambda i: (ts_us[i], ids[i]))
-        flagged_us, flagged_id = [], []
-        for pos, i in enumerate(order):
-            if not ctx[i] and pos >= count and ts_us[i] - ts_us[order[pos - count]] < window_us:
-                flagged_us.append(ts_us[i])
-                flagged_id.append(ids[i])
-        state.remove()
-        if flagged_us:
-            yield pd.DataFrame({
-                "packet_id": flagged_id,
-                "ts": pd.to_datetime(pd.Series(flagged_us, dtype="int64"), unit="us"),
-                "src_ip": src_ip, "sid": sid, "action": action})
-
-    return step
-
 
 def syn_flood_stream(packets: DataFrame, count: int = 10, seconds: float = 2.0,
                      sid: int = rules.SYN_FLOOD_SID, action: str = rules.SYN_FLOOD_ACTION,
@@ -68,18 +19,24 @@ def syn_flood_stream(packets: DataFrame, count: int = 10, seconds: float = 2.0,
     As in the batch rule, each bucket also receives the last ``seconds`` of
     the previous bucket as context, so a bucket can be decided on its own
     once the watermark passes its end; a flooding source is spread over
-    many small groups. Packets behind the watermark are dropped by Spark,
+    many small groups. Packets of decided buckets are dropped by Spark,
     copies within a group are ignored, and a decided group's state is removed.
     """
     bucket_us = int(bucket_seconds * 1_000_000)
     window_us = int(seconds * 1_000_000)
     t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
     syn = rules.syn_packets(packets).select("packet_id", "ts", "src_ip")
-    rows = (rules.with_context_buckets(syn, t, bucket_us, window_us)
-            .withColumn("_event", event_time("ts")).withWatermark("_event", lateness))
-    return rows.groupBy("src_ip", "_b").applyInPandasWithState(
-        _syn_bucket_rule(count, seconds, sid, action, bucket_us), ALERT_SCHEMA, SYN_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    rows = rules.with_context_buckets(syn, t, bucket_us, window_us)
+    # Context counts as the start of its bucket, up to ``seconds`` after the packet, which the watermark allows for.
+    event = F.when(F.col("_ctx"), F.timestamp_micros(F.col("_b") * bucket_us)).otherwise(event_time("ts"))
+    groups = (rows.withColumn("_event", event).withWatermark("_event", f"{lateness} {window_us} microseconds")
+              .groupBy("src_ip", F.window("_event", f"{bucket_us} microseconds"))
+              .agg(F.collect_set(F.struct("ts", "packet_id", "_ctx")).alias("syns")))
+    ordered = groups.where(F.size("syns") > count).select("src_ip", F.sort_array("syns").alias("syns"))
+    since = lambda x, i: F.timestamp_diff("MICROSECOND", F.get(F.col("syns"), i - count)["ts"], x["ts"])
+    flagged = F.filter("syns", lambda x, i: ~x["_ctx"] & (i >= count) & (since(x, i) < window_us))
+    return ordered.select("src_ip", F.inline(flagged)).select(
+        "packet_id", "ts", "src_ip", F.lit(sid).cast("int").alias("sid"), F.lit(action).alias("action"))
 
 
 def _dedup(packets: DataFrame, lateness: str) -> DataFrame:

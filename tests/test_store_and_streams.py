@@ -143,3 +143,11 @@ def test_document_writer_returns_this_runs_rows(spark, scratch):
     assert [r.target_vm for r in got.collect()] == [ids[1]]
     folders = sorted(p for p in os.listdir(f"{scratch}/docs") if p.startswith("target_vm="))
     assert len(folders) == 2
+
+
+def test_flood_rule_keeps_its_state_without_python(spark, scratch, capsys):
+    from fleetlens.schemas import PACKETS
+    from fleetlens.streaming.common import read_stream
+    packet_streams.syn_flood_stream(read_stream(spark, scratch, PACKETS, "packets")).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
