@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Folders that one task writes in turn. Each costs the same however short its text, so rows and not bytes are shared out.
+FOLDERS_PER_TASK = 500
+
+
 def write_per_key_text(df: DataFrame, key: str, value: str, path: str) -> None:
     """One text line per key under ``<path>/<key>=<value>/``; a rerun replaces only its own keys.
 
     Dynamic partition overwrite is Spark's: only the key folders present in
-    ``df`` are replaced, and a key without rows gets no folder.
+    ``df`` are replaced, and a key without rows gets no folder. ``df`` is read
+    twice, the first time to count its rows.
     """
     (df.select(F.col(value).cast("string").alias("value"), F.col(key))
-     .hint("rebalance", key)
+     .repartition(max(1, -(-df.count() // FOLDERS_PER_TASK)), key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     # Tasks move their own files to the staging folder, from where the whole job's folders are put in place.
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy(key).text(path))
 
 

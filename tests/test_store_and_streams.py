@@ -151,3 +151,12 @@ def test_flood_rule_keeps_its_state_without_python(spark, scratch, capsys):
     packet_streams.syn_flood_stream(read_stream(spark, scratch, PACKETS, "packets")).explain()
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
+def test_report_folders_are_shared_out_among_tasks(spark, scratch, monkeypatch):
+    import glob
+    from fleetlens.sources import sinks
+    monkeypatch.setattr(sinks, "FOLDERS_PER_TASK", 5, raising=False)
+    sinks.write_cpu_report(spark.range(40).selectExpr("string(id) AS resource_id", "1.0D AS cpu_utilization"), f"{scratch}/report")
+    files = glob.glob(f"{scratch}/report/*/part-*")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 4
