@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import TimeLike, days_covering, in_closed_range, trailing_bounds
+from fleetlens.operators.common import broadcast_if_small
 from fleetlens.schemas import METER_SAMPLES, conform
+from fleetlens.session import checkpoint
 
 _PARTS = ["_meter", "_yyyy", "_mm", "_dd", "_hh"]
 
@@ -109,15 +111,18 @@ def write_meter_store(samples: DataFrame, root: str) -> None:
         _insert(parts, folders, root, overwrite=True)
 
 
-def insert_new_messages(samples: DataFrame, root: str) -> None:
+def insert_new_messages(samples: DataFrame, root: str, distinct: bool = False) -> None:
     """Append the samples whose message_id is not yet stored in the hour folders they belong to.
 
     Copies of a message share its meter and sample time, hence its folder,
     so only those folders are read for the check. Inserting the same rows
-    twice leaves the store unchanged.
+    twice leaves the store unchanged. ``distinct`` tells that no message_id
+    repeats within ``samples``, which saves a shuffle of all rows. Only ids
+    are compared with the store, and the few that it has are then left out.
     """
     spark = samples.sparkSession
-    parts = _with_folders(samples).dropDuplicates(["message_id"]).persist()
+    parts = _with_folders(samples)
+    parts = (parts if distinct else parts.dropDuplicates(["message_id"])).persist()
     try:
         folders = _folder_stats(parts)
         if not folders:
@@ -127,7 +132,8 @@ def insert_new_messages(samples: DataFrame, root: str) -> None:
         fresh = parts
         if present:
             stored = spark.read.schema(METER_SAMPLES).parquet(*present).select("message_id")
-            fresh = parts.join(stored, "message_id", "left_anti")
+            known = checkpoint(parts.select("message_id").join(stored, "message_id", "left_semi"))
+            fresh = parts.join(broadcast_if_small(known), "message_id", "left_anti")
         _insert(fresh, folders, root, overwrite=False)
     finally:
         parts.unpersist()

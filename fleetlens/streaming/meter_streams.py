@@ -44,7 +44,7 @@ def start_meter_ingest(spark: SparkSession, source: str, store: str, checkpoint:
                .dropDuplicatesWithinWatermark(["message_id"]).drop("_arrival"))
 
     def insert_new(batch: DataFrame, batch_id: int) -> None:
-        meter_store.insert_new_messages(batch, store)
+        meter_store.insert_new_messages(batch, store, distinct=True)
 
     w = deduped.writeStream.foreachBatch(insert_new).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()

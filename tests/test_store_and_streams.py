@@ -160,3 +160,14 @@ def test_report_folders_are_shared_out_among_tasks(spark, scratch, monkeypatch):
     sinks.write_cpu_report(spark.range(40).selectExpr("string(id) AS resource_id", "1.0D AS cpu_utilization"), f"{scratch}/report")
     files = glob.glob(f"{scratch}/report/*/part-*")
     assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 4
+
+
+def test_ingest_compares_ids_without_shuffling_rows(spark, scratch, monkeypatch):
+    rows = samples(spark, [sample("a", "cpu_util", 1.0, f"2024-01-01 00:00:{i:02d}") for i in range(4)])
+    rows = rows.withColumn("message_id", F.col("timestamp").cast("string"))
+    meter_store.insert_new_messages(rows.where("second(timestamp) < 2"), f"{scratch}/store", distinct=True)
+    real, plans = meter_store._insert, []
+    monkeypatch.setattr(meter_store, "_insert", lambda parts, *a, **k: plans.append(parts._jdf.queryExecution().toString()) or real(parts, *a, **k))
+    meter_store.insert_new_messages(rows, f"{scratch}/store", distinct=True)
+    assert meter_store.read_meter_store(spark, f"{scratch}/store").count() == 4
+    assert "hashpartitioning(message_id" not in plans[0]
