@@ -171,3 +171,12 @@ def test_ingest_compares_ids_without_shuffling_rows(spark, scratch, monkeypatch)
     meter_store.insert_new_messages(rows, f"{scratch}/store", distinct=True)
     assert meter_store.read_meter_store(spark, f"{scratch}/store").count() == 4
     assert "hashpartitioning(message_id" not in plans[0]
+
+
+def test_alert_log_keeps_its_state_without_python(spark, scratch, capsys):
+    from fleetlens.schemas import PACKETS
+    from fleetlens.streaming.common import read_stream
+    signatures = spark.createDataFrame([(1, "tcp", 80, "passwd", False, "drop")], "sid int, protocol string, dst_port int, content string, nocase boolean, action string")
+    packet_streams.alert_log_stream(read_stream(spark, scratch, PACKETS, "packets"), signatures).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
