@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import clock_hour, floor_to
-from fleetlens.operators.common import with_previous
+from fleetlens.operators.common import top_k, with_previous
 from fleetlens.operators.meters import CPU_METER, filter_meter
 from fleetlens.session import checkpoint
 
@@ -62,22 +62,45 @@ def device_dependents(flows: DataFrame, vm_info: DataFrame, macs: DataFrame, vms
     return hosts.unionByName(switches.distinct())
 
 
-def maintenance_impact(dependents: DataFrame, edges: DataFrame, vm_info: DataFrame, vms: DataFrame) -> DataFrame:
+def maintenance_impact(dependents: DataFrame, edges: DataFrame, vm_info: DataFrame, vms: DataFrame, hubs: int = 8) -> DataFrame:
     """(device_type, device, vm_count, project_count, peer_count) of every device that VMs depend on.
 
     Peers exchange traffic with a dependent VM without depending on the device
     themselves. ``vm_info`` and ``vms`` have one row per VM.
+
+    A VM that talks to much of the fleet through most switches would pair each
+    of these with all its peers. So the ``hubs`` VMs with the most such pairs
+    are never paired: every VM knows as bits which hubs it talks to, every device
+    which ones depend on it, and VMs are counted by their bits. There are at most
+    2 ** ``hubs`` combinations. The peers of all other VMs are listed.
     """
     device = ["device_type", "device"]
     a, b = (vms.select(F.col("id").alias(end), F.col("resource_id").alias(f"{end}_vm")) for end in ("src", "dst"))
-    links = edges.join(a, "src").join(b, "dst").select(F.inline(F.array(
+    links = checkpoint(edges.join(a, "src").join(b, "dst").select(F.inline(F.array(
         F.struct(F.col("src_vm").alias("resource_id"), F.col("dst_vm").alias("peer")),
-        F.struct(F.col("dst_vm").alias("resource_id"), F.col("src_vm").alias("peer"))))).distinct()
-    reached = dependents.join(links, "resource_id").select(*device, F.col("peer").alias("resource_id")).distinct()
-    peers = reached.join(dependents, [*device, "resource_id"], "left_anti").groupBy(*device).agg(F.count(F.lit(1)).alias("peer_count"))
-    own = dependents.join(vm_info.select("resource_id", "project"), "resource_id", "left").groupBy(*device).agg(
-        F.count(F.lit(1)).alias("vm_count"), F.count_distinct("project").alias("project_count"))
-    return own.join(peers, device, "left").select(*device, "vm_count", "project_count", F.coalesce("peer_count", F.lit(0)).alias("peer_count"))
+        F.struct(F.col("dst_vm").alias("resource_id"), F.col("src_vm").alias("peer"))))).distinct())
+    pairs = dependents.groupBy("resource_id").agg(F.count(F.lit(1)).alias("devices")).join(
+        links.groupBy("resource_id").agg(F.count(F.lit(1)).alias("peers")), "resource_id")
+    busiest = top_k(pairs, [F.desc(F.col("devices") * F.col("peers")), F.asc("resource_id")], hubs)
+    hub = F.broadcast(checkpoint(busiest.select("resource_id", F.pow(F.lit(2), F.col("rank") - 1).cast("long").alias("bit"))))
+
+    near = checkpoint(links.join(hub, "resource_id").groupBy(F.col("peer").alias("resource_id")).agg(F.bit_or("bit").alias("near")))
+    own = checkpoint(dependents.join(vm_info.select("resource_id", "project"), "resource_id", "left").join(hub, "resource_id", "left")
+                     .groupBy(*device).agg(F.count(F.lit(1)).alias("vm_count"), F.count_distinct("project").alias("project_count"),
+                                           F.coalesce(F.bit_or("bit"), F.lit(0)).alias("hubs")))
+    by_hub = F.col("hubs").bitwiseAND(F.coalesce("near", F.lit(0))) != 0
+    alike = near.groupBy("near").agg(F.count(F.lit(1)).alias("vms"))
+    of_hubs = own.select("hubs").distinct().join(F.broadcast(alike), by_hub).groupBy("hubs").agg(F.sum("vms").alias("of_hubs"))
+
+    listed = dependents.join(hub, "resource_id", "left_anti").join(links, "resource_id").select(
+        *device, F.col("peer").alias("resource_id"), F.lit(False).alias("depends"))
+    known = listed.unionByName(dependents.select(*device, "resource_id", F.lit(True).alias("depends"))).groupBy(
+        *device, "resource_id").agg(F.max("depends").alias("depends"))
+    # The hubs' peers include dependent VMs, which are no peers, and lack those that only other VMs talk to.
+    change = known.join(near, "resource_id", "left").join(own.select(*device, "hubs"), device).groupBy(*device).agg(
+        (F.count_if(~F.col("depends") & ~by_hub) - F.count_if(F.col("depends") & by_hub)).alias("change"))
+    return own.join(of_hubs, "hubs", "left").join(change, device).select(
+        *device, "vm_count", "project_count", (F.coalesce("of_hubs", F.lit(0)) + F.col("change")).alias("peer_count"))
 
 
 def exposure(hits: DataFrame, flows: DataFrame, macs: DataFrame) -> DataFrame:

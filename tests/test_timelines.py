@@ -64,3 +64,23 @@ def test_an_attack_lasts_over_minutes_until_a_gap(spark):
     got = sorted(tuple(r) for r in impact.load_around(attacks, samples).collect())
     second = dt.timedelta(seconds=1)
     assert got == [("a", at(1), at(1) + 160 * second, 4, 2, 5.0, 15.0), ("a", at(1) + 221 * second, at(1) + 222 * second, 2, 2, 0.0, 45.0)]
+
+
+def test_peers_of_a_hub_are_counted_without_pairing_them_with_every_device(spark):
+    # VM 0 talks to all others and depends on every switch; the others talk to their next one and depend on one switch each.
+    n, switches = 60, 12
+    names = [f"vm{i:02d}" for i in range(n)]
+    depends = {(f"s{s:02d}", 0) for s in range(switches)} | {(f"s{i % switches:02d}", i) for i in range(1, n)}
+    talks = {(0, i) for i in range(1, n)} | {(i, i + 1) for i in range(1, n - 1)}
+    frame = lambda rows, schema: spark.createDataFrame(list(rows), schema)
+    inputs = (frame((("switch", s, names[i]) for s, i in depends), "device_type string, device string, resource_id string"),
+              frame(talks, "src long, dst long"), frame(((v, "p") for v in names), "resource_id string, project string"),
+              frame(((v, i) for i, v in enumerate(names)), "resource_id string, id long"))
+    both = talks | {(b, a) for a, b in talks}
+    expected = {}
+    for s in {s for s, _ in depends}:
+        own = {i for d, i in depends if d == s}
+        expected[s] = (len(own), 1, len({b for a, b in both if a in own} - own))
+    for hubs in (1, 3, 8):
+        got = impact.maintenance_impact(*inputs, hubs=hubs)
+        assert {r.device: (r.vm_count, r.project_count, r.peer_count) for r in got.collect()} == expected
