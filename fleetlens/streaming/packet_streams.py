@@ -45,8 +45,15 @@ def _dedup(packets: DataFrame, lateness: str) -> DataFrame:
 
 
 def content_alerts_stream(packets: DataFrame, content_rules: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Payload signature alerts on a stream; redeliveries within the allowance raise nothing new."""
-    return rules.content_alerts(_dedup(packets, lateness), content_rules, dedup=False)
+    """Payload signature alerts on a stream; redeliveries within the allowance raise nothing new.
+
+    Copies are removed from the alerts, so that only packets with an alert are shuffled and remembered.
+    """
+    timed = packets.withColumn("_event", event_time("ts")).withWatermark("_event", lateness)
+    # Tied to the event time, so that packets without a payload are filtered out only after they have moved the watermark.
+    timed = timed.withColumn("payload", F.when(F.col("_event").isNotNull(), F.col("payload")))
+    alerts = rules.content_alerts(timed, content_rules, keep=("_event",), dedup=False)
+    return alerts.dropDuplicatesWithinWatermark(["packet_id", "sid"]).drop("_event")
 
 
 def audit_stream(packets: DataFrame, host_groups: DataFrame, group_rules: DataFrame,

@@ -180,3 +180,15 @@ def test_alert_log_keeps_its_state_without_python(spark, scratch, capsys):
     packet_streams.alert_log_stream(read_stream(spark, scratch, PACKETS, "packets"), signatures).explain()
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
+def test_content_rules_remember_only_alerts(spark, scratch):
+    signatures = spark.createDataFrame([(1, "tcp", 80, "passwd", False, "drop")], "sid int, protocol string, dst_port int, content string, nocase boolean, action string")
+    # Made-up packets: two deliveries of one with a signature, many others, and a last one without payload.
+    rows = [packet(i, f"2024-01-01 00:00:{i:02d}", payload="GET /passwd" if i == 7 else "GET /") for i in [7, *range(40)]]
+    packets(spark, [*rows, packet(50, "2024-01-01 05:00:00")]).write.parquet(f"{scratch}/in")
+    query = packet_streams.start(spark, "content", f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", content_rules=signatures)
+    query.awaitTermination()
+    assert [r.packet_id for r in spark.read.parquet(f"{scratch}/out").collect()] == [7]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 1
+    assert max(p["eventTime"].get("watermark", "") for p in query.recentProgress) == "2024-01-01T04:00:00.000Z"
