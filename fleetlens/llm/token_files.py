@@ -10,20 +10,23 @@ column, which ORC run-length encodes, and stripes are read in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Sequence
-from string import punctuation
+from array import array
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Encoded pieces each Python worker remembers, and the longest piece worth remembering.
-KNOWN_PIECES = 1 << 19
+# Encoded pieces that each Python worker remembers, those inside of others, and the longest worth remembering.
+KNOWN_PIECES, KNOWN_INNER = 1 << 20, 1 << 17
 LONGEST_KNOWN = 64
-# Last letter of the Latin blocks, which every Unicode version classes alike.
-LAST_LATIN = "\u024f"
+# Letters of the Latin blocks, which every Unicode version classes alike.
+LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)")
+# What byte-level BPE writes for those UTF-8 bytes of such letters that are no printable Latin-1 characters.
+UNPRINTABLE = {b: 162 + b for b in range(128, 161)} | {173: 323}
 # ORC layout: documents per row group and bytes per stripe.
 ROW_GROUP = 1000
 STRIPE_BYTES = 16 << 20
@@ -31,36 +34,77 @@ STRIPE_BYTES = 16 << 20
 _encoders: dict[str, "_Encoder"] = {}
 
 
-class _Encoder(dict):
-    """Ids (32-bit little-endian bytes) of text pieces that follow a single space."""
+class _Recent(dict):
+    """Values that ``make`` finds for keys. When it is full, the half that was not asked for lately is dropped."""
+
+    def __init__(self, make: Callable[[str], bytes], size: int):
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= LONGEST_KNOWN:
+            if len(self) >= self.size // 2:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class _Encoder:
+    """Ids (32-bit little-endian bytes) of texts."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.endings: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        split = self.tokenizer.pre_tokenizer
+        self.splits_words = (self.tokenizer.normalizer is None and isinstance(split, ByteLevel)
+                             and split.use_regex and not split.add_prefix_space)
+        self.pieces = _Recent(self.piece, KNOWN_PIECES)  # after a single space
+        self.inner = _Recent(self.run, KNOWN_INNER)      # after another character
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
+    def word(self, letters: str, space: str = "") -> bytes:
+        """Ids of Latin letters, which the tokenizer would not split before it looks for tokens."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(UNPRINTABLE)
+        return array("I", [token.id for token in self.model.tokenize(space + letters)]).tobytes()
+
+    def run(self, run: str) -> bytes:
+        """Ids of Latin letters, or of other characters without the letter "a" that may follow them.
+
+        White space is split in another way before a letter than at the end.
+        """
+        if LATIN.match(run):
+            return self.word(run)
+        return self.whole(run)[:-4] if run[-1] == "a" else self.whole(run)
+
+    def piece(self, piece: str) -> bytes:
+        """Ids of a piece and the space before it.
+
+        No token spans a letter and another character after it, or before it
+        unless that is a space or an apostrophe. So words are shared by all
+        pieces that hold them.
+        """
+        if self.splits_words and LATIN.fullmatch(piece):
+            return self.word(piece, "Ġ")
         if not piece or piece[0].isspace():
             raise KeyError(piece)
-        word = piece.rstrip(punctuation)
-        if word != piece and word[-1:].isalpha() and word[-1] <= LAST_LATIN:
-            # A token never spans a letter and the punctuation after it, so words are shared by all their endings.
-            end = piece[len(word):]
-            ids = self[word] + (self.endings.get(end) or self.endings.setdefault(end, self.whole(end)))
-        else:
-            ids = self.whole(" " + piece)
-        if len(piece) <= LONGEST_KNOWN:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
-                self.endings.clear()
-            self[piece] = ids
-        return ids
+        other, *runs = LATIN.split(piece)  # letters are at every second place
+        others = other + "".join(runs[1::2])
+        if not self.splits_words or "'" in others or not others.isascii():
+            return self.whole(" " + piece)
+        runs[1:-1:2] = [run + "a" for run in runs[1:-1:2]]
+        first = self.run(f" {other}a" if runs else f" {other}") if other else self.pieces[runs.pop(0)]
+        return first + b"".join(self.inner[run] for run in runs if run)
 
     def text(self, text: str) -> bytes:
         """Ids of a text, the same as when it is encoded at once.
@@ -75,7 +119,7 @@ class _Encoder(dict):
             return self.whole(text)
         first, *rest = text.split(" ")
         try:
-            return self.whole(first) + b"".join(map(self.__getitem__, rest))
+            return self.whole(first) + b"".join(map(self.pieces.__getitem__, rest))
         except KeyError:
             return self.whole(text)
 

@@ -21,6 +21,42 @@ def test_pieces_give_the_ids_of_the_whole_text(text):
     assert ENCODER.text(text) == ENCODER.whole(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet="aZéßÀɏɐªж\u0301's_.,-\n\x1c1²×", max_size=8), max_size=6))
+def test_runs_of_letters_give_the_ids_of_the_whole_text(pieces):
+    text = " ".join(pieces)
+    assert ENCODER.text(text) == ENCODER.whole(text)
+
+
+def test_every_latin_letter():
+    for letter in map(chr, range(0xA0, 0x260)):
+        text = f"a {letter} b{letter}c.\n{letter}d"
+        assert ENCODER.text(text) == ENCODER.whole(text)
+
+
+def test_new_words_do_not_take_a_call_for_a_whole_text_each():
+    calls = []
+
+    class Counted(tf._Encoder):
+        def whole(self, text):
+            calls.append(text)
+            return super().whole(text)
+
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    text = " ".join(f"{w} {w}, {w}.\n{w.title()}" for w in words)
+    assert Counted(tokenizer_path()).text(text) == ENCODER.whole(text)
+    assert len(calls) < 10
+
+
+def test_a_full_memory_keeps_what_was_asked_for_lately():
+    made = []
+    known = tf._Recent(lambda key: made.append(key) or key.encode(), size=10)
+    for i in range(100):
+        assert known["often"] == b"often" and known[str(i)] == str(i).encode()
+        assert len(known) + len(known.older) <= 10
+    assert made.count("often") == 1
+
+
 def test_special_strings_and_runs_of_spaces():
     for text in ("a <|endoftext|> b", "<|endoftext|>", " a", "  a", "a  b", "a \n b", "a ", " ", "it's we'll 10 000"):
         assert ENCODER.text(text) == ENCODER.whole(text)
